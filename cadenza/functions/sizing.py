@@ -1,0 +1,20 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups (services, measure types) and per-report result sets are far below this; anything larger
+# is left to a shuffle join chosen by adaptive execution.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``row_limit`` rows; otherwise return it unchanged.
+
+    The check runs a count, which is cheap for the small lookups this is meant for and bounded by
+    ``row_limit + 1`` rows read.
+    """
+    n = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if n <= row_limit else df
