@@ -30,15 +30,15 @@ def assign_ids(df: DataFrame, order_cols: list[str | Column], base: int, id_col:
     tagged = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("__ids_part", F.spark_partition_id())
+        .withColumn("__ids_pos", F.monotonically_increasing_id())
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    in_part = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
+    counts = tagged.groupBy("__ids_part").agg(F.count(F.lit(1)).alias("__ids_rows"))
+    before = Window.orderBy("__ids_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__ids_part", F.coalesce(F.sum("__ids_rows").over(before), F.lit(0)).alias("__ids_offset"))
+    in_part = F.col("__ids_pos") - F.shiftleft(F.col("__ids_part").cast("long"), _ROW_BITS)
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, F.lit(base).cast("long") + F.col("_offset") + in_part + 1)
-        .drop("_part", "_pos", "_offset")
+        tagged.join(F.broadcast(offsets), "__ids_part")
+        .withColumn(id_col, F.lit(base).cast("long") + F.col("__ids_offset") + in_part + 1)
+        .drop("__ids_part", "__ids_pos", "__ids_offset")
     )

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming dedupe state can grow with the number of distinct payloads; keep it on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -53,3 +56,11 @@ def cut_lineage(df):
     """Materialise ``df`` into the shared checkpoint folder and return the truncated DataFrame."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def job_output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's outputs inside the shared checkpoint folder, used when the caller
+    names no output location."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{name}-{uuid.uuid4().hex}"
