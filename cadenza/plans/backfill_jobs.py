@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.catalog import load_catalog, load_input
 from cadenza.operators import backfill
+from cadenza.session import job_output_dir
 from cadenza.sources import catalog_store
 
 
@@ -42,9 +43,10 @@ def backfill_metrics(spark: SparkSession, root: str) -> DataFrame:
     return backfill.backfill_metrics(backfill.songs_missing_composer(cat), candidates)
 
 
-def composer_backfill_job(spark: SparkSession, root: str, catalog_root: str) -> DataFrame:
+def composer_backfill_job(spark: SparkSession, root: str, catalog_root: str | None = None) -> DataFrame:
     """Run the backfill, publish the updated catalog as a new version under ``catalog_root`` and
     return the searched/resolved/ambiguous counts."""
+    catalog_root = catalog_root or job_output_dir(spark, "backfill-catalog")
     cat, results = _inputs(spark, root)
     result, metrics = backfill.composer_backfill(cat, results)
     catalog_store.write_catalog(result.catalog, catalog_root, extra={"backfill_applied": result.applied})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.catalog import load_catalog
 from cadenza.operators import resolve
+from cadenza.session import job_output_dir
 from cadenza.sources import catalog_store
 
 
@@ -49,9 +50,10 @@ def dedupe_catalog(spark: SparkSession, root: str) -> DataFrame:
     return resolve.dedupe_catalog(load_catalog(spark, root)).stage_groups
 
 
-def catalog_dedupe_job(spark: SparkSession, root: str, catalog_root: str) -> DataFrame:
+def catalog_dedupe_job(spark: SparkSession, root: str, catalog_root: str | None = None) -> DataFrame:
     """Merge duplicates stage by stage, publish the merged catalog as a new version under
     ``catalog_root`` and return the group count of each stage."""
+    catalog_root = catalog_root or job_output_dir(spark, "dedupe-catalog")
     result = resolve.dedupe_catalog(load_catalog(spark, root))
     catalog_store.write_catalog(result.catalog, catalog_root)
     return result.stage_groups

@@ -39,15 +39,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Lineage is cut with reliable checkpoints into this folder, never with local checkpoints, so a job
-    survives the loss of an executor. The folder must be set by whoever configures the cluster.
+    survives the loss of an executor. On a cluster the folder must be set by whoever configures it;
+    only a single-machine ``local`` session without one gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="cadenza-checkpoints-")
     sc.setCheckpointDir(path)
     return sc._jsc.sc().getCheckpointDir().get()
 
