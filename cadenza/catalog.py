@@ -10,7 +10,7 @@ DataFrames or a new catalog; they never mutate their input. Two storage layouts
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +19,32 @@ from pyspark.sql import types as T
 from cadenza.schema import CATALOG_TABLES, INPUT_TABLES
 
 
-@dataclass(frozen=True)
 class Catalog:
-    composer: DataFrame
-    performer: DataFrame
-    song: DataFrame
-    recording: DataFrame
-    recording_performer: DataFrame
-    recording_source: DataFrame
-    popularity_measure: DataFrame
-    source_service: DataFrame
-    pop_measure_type: DataFrame
+    """The nine catalog tables. Tables given as zero-argument loaders are opened on first use, so an
+    operator touching two tables never lists or validates the other seven."""
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        unknown = set(tables) - set(CATALOG_TABLES)
+        missing = set(CATALOG_TABLES) - set(tables)
+        if unknown or missing:
+            raise TypeError(f"catalog tables: unknown {sorted(unknown)}, missing {sorted(missing)}")
+        self._items = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        items = self.__dict__.get("_items", {})
+        if name not in items:
+            raise AttributeError(name)
+        value = items[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            items[name] = value
+        return value
 
     def replace(self, **tables: DataFrame) -> "Catalog":
-        return replace(self, **tables)
+        return Catalog(**{**self._items, **tables})
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in CATALOG_TABLES}
 
 
 class SchemaMismatch(ValueError):
@@ -67,10 +76,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_VALIDATED: dict[tuple[str, int], T.StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Footer schema of a stored table, remembered per path and modification time."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = (path, fs.getFileStatus(jpath).getModificationTime())
+    if key not in _VALIDATED:
+        _VALIDATED[key] = spark.read.parquet(path).schema  # footer only, no data read
+    return _VALIDATED[key]
+
+
 def load_table(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Typed scan of one table: the footer schema is checked, then the data is read under the declaration."""
     declared = schema or CATALOG_TABLES.get(name) or INPUT_TABLES[name]
-    stored = spark.read.parquet(path).schema  # footer only, no data read
+    stored = _stored_schema(spark, path)
     check_schema(name, declared, stored)
     cols = list(declared.fieldNames())
     extra = [f for f in stored.fields if f.name == "pop_date"] if name == "popularity_measure" else []
@@ -80,7 +103,10 @@ def load_table(spark: SparkSession, path: str, name: str, schema: T.StructType |
 
 def load_catalog(spark: SparkSession, root: str) -> Catalog:
     """Load the nine catalog tables from a flat folder of ``<table>.parquet`` files."""
-    return Catalog(**{name: load_table(spark, table_path(root, name), name) for name in CATALOG_TABLES})
+    def loader(name: str) -> Callable[[], DataFrame]:
+        return lambda: load_table(spark, table_path(root, name), name)
+
+    return Catalog(**{name: loader(name) for name in CATALOG_TABLES})
 
 
 def load_input(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -85,7 +85,10 @@ def read_catalog(spark: SparkSession, root: str, version: int | None = None) ->
     if version is None:
         raise FileNotFoundError(f"no committed catalog version under {root}")
     path = version_path(root, version)
-    return Catalog(**{name: load_table(spark, f"{path}/{name}", name) for name in CATALOG_TABLES})
+    def loader(name: str):
+        return lambda: load_table(spark, f"{path}/{name}", name)
+
+    return Catalog(**{name: loader(name) for name in CATALOG_TABLES})
 
 
 def read_side_table(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
