@@ -43,7 +43,9 @@ def recording_get_or_create(recording: DataFrame, requests: DataFrame) -> DataFr
     matched = distinct_requests.join(existing, ["song_id", "recorded_date"], "left")
     fresh = assign_ids(matched.filter(F.col("_old").isNull()).select("song_id", "recorded_date"),
                        ["song_id", "recorded_date"], max_id(recording, "recording_id"), "_new")
-    return matched.join(fresh, ["song_id", "recorded_date"], "left").select(
+    fresh = fresh.select(F.col("song_id").alias("_s"), F.col("recorded_date").alias("_d"), "_new")
+    same = (F.col("song_id") == F.col("_s")) & F.col("recorded_date").eqNullSafe(F.col("_d"))
+    return matched.join(fresh, same, "left").select(
         "song_id", "recorded_date", F.coalesce("_old", "_new").alias("recording_id"),
         F.col("_old").isNull().alias("is_new"))
 
