@@ -113,11 +113,13 @@ def backfill_apply(cat: Catalog, accepted: DataFrame) -> BackfillResult:
 def backfill_metrics(songs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Songs searched, resolved (one agreed name) and ambiguous (two or more names)."""
     groups = _candidate_groups(candidates)
-    searched = songs.agg(F.count(F.lit(1)).alias("searched"))
-    verdicts = groups.agg(F.count_if(F.col("_names") == 1).alias("resolved"),
-                          F.count_if(F.col("_names") >= 2).alias("ambiguous"))
-    return searched.crossJoin(verdicts).select(
-        "searched", F.coalesce("resolved", F.lit(0)).alias("resolved"), F.coalesce("ambiguous", F.lit(0)).alias("ambiguous"))
+    flags = songs.select(F.lit(1).alias("s"), F.lit(0).alias("r"), F.lit(0).alias("a")).unionByName(
+        groups.select(F.lit(0).alias("s"), (F.col("_names") == 1).cast("int").alias("r"),
+                      (F.col("_names") >= 2).cast("int").alias("a")))
+    return flags.agg(
+        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("searched"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("resolved"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("ambiguous"))
 
 
 def composer_backfill(cat: Catalog, search_results: DataFrame) -> tuple[BackfillResult, DataFrame]:

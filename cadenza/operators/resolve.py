@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog
 from cadenza.functions.names import name_key
+from cadenza.functions.sizing import broadcast_if_small
 from cadenza.session import cut_lineage
 
 
@@ -89,8 +90,13 @@ def name_merge_mapping(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
     )
 
 
+# A mapping of up to this many rows (16 bytes each) is broadcast to the repointed table.
+MAPPING_BROADCAST_ROWS = 2_000_000
+
+
 def _repoint(child: DataFrame, fk: str, mapping: DataFrame, mapping_id: str) -> DataFrame:
-    m = mapping.select(F.col(mapping_id).alias(fk), F.col("keep_id").alias("_keep"))
+    m = broadcast_if_small(mapping.select(F.col(mapping_id).alias(fk), F.col("keep_id").alias("_keep")),
+                           MAPPING_BROADCAST_ROWS)
     cols = [F.coalesce("_keep", fk).alias(fk) if c == fk else F.col(c) for c in child.columns]
     return child.join(m, fk, "left").select(*cols)
 
@@ -246,14 +252,16 @@ def dedupe_catalog(cat: Catalog, checkpoint: bool = True) -> DedupeResult:
 
     With ``checkpoint`` each stage's mapping and the tables it changes are written to the shared
     checkpoint folder before the next stage, which keeps lineage short and lets a lost executor's work
-    be recovered from disk rather than recomputed from the first stage.
+    be recovered from disk rather than recomputed from the first stage. The fact is the exception: only
+    the recording stage repoints it and no later stage reads it, so its lineage stays one scan and one
+    join with the checkpointed mapping, and it is written once, by whoever publishes the result.
     """
     stages = (
         ("composer", dedupe_composers_mapping, apply_composer_merge, ["song", "composer"]),
         ("performer", dedupe_performers_mapping, apply_performer_merge, ["recording_performer", "performer"]),
         ("song", dedupe_songs_mapping, apply_song_merge, ["recording", "song"]),
         ("recording", dedupe_recordings_mapping, apply_recording_merge,
-         ["recording_performer", "recording_source", "popularity_measure", "recording"]),
+         ["recording_performer", "recording_source", "recording"]),
     )
     keep = cut_lineage if checkpoint else (lambda df: df)
     counts, mappings = [], {}

@@ -157,16 +157,16 @@ def change_all_measures(cat: Catalog, entity: str = "composer") -> DataFrame:
 
 
 def top_bottom_movers(changes: DataFrame, n: int = 10) -> DataFrame:
-    """Per measure, the n largest rises and the n largest falls; a row in both appears once."""
+    """Per measure, the n largest rises and the n largest falls; a row in both appears once.
+
+    Each side is its own rank filter, so Spark limits every group to n rows map-side before the
+    shuffle instead of sorting all of a measure's rows in one task.
+    """
     head = Window.partitionBy("pop_measure_type").orderBy(F.col("avg_change").desc(), F.col("entity_id").asc())
     tail = Window.partitionBy("pop_measure_type").orderBy(F.col("avg_change").asc(), F.col("entity_id").desc())
-    return (
-        changes.withColumn("_h", F.row_number().over(head))
-        .withColumn("_t", F.row_number().over(tail))
-        .filter((F.col("_h") <= n) | (F.col("_t") <= n))
-        .drop("_h", "_t")
-        .orderBy("pop_measure_type", F.col("avg_change").desc(), "entity_id")
-    )
+    rises = changes.withColumn("_r", F.row_number().over(head)).filter(F.col("_r") <= n).drop("_r")
+    falls = changes.withColumn("_r", F.row_number().over(tail)).filter(F.col("_r") <= n).drop("_r")
+    return rises.unionByName(falls).distinct().orderBy("pop_measure_type", F.col("avg_change").desc(), "entity_id")
 
 
 def popularity_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:

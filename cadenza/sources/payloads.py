@@ -116,12 +116,14 @@ def payload_scan(landed: DataFrame) -> DataFrame:
 
 def payload_scan_report(landed: DataFrame) -> DataFrame:
     """Rows dropped by reason: 'duplicate' (identical redelivered copies), 'unparsable', 'error', 'empty'."""
-    distinct = landed.distinct()
-    dupes = landed.groupBy().count().crossJoin(distinct.groupBy().count().withColumnRenamed("count", "_d")).select(
-        F.lit("duplicate").alias("reason"), (F.col("count") - F.col("_d")).alias("rows"))
-    reasons = distinct.withColumn("reason", problem(envelope())).filter(F.col("reason").isNotNull()).groupBy(
-        "reason").agg(F.count(F.lit(1)).alias("rows"))
-    return dupes.unionByName(reasons)
+    copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    reasons = copies.select(
+        F.explode(F.array(
+            F.struct(F.lit("duplicate").alias("reason"), (F.col("_n") - 1).alias("rows")),
+            F.struct(problem(envelope()).alias("reason"), F.lit(1).cast("long").alias("rows")),
+        )).alias("_x")).select("_x.*")
+    return reasons.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.sum("rows").alias("rows")).filter(
+        F.col("rows") > 0)
 
 
 # Reference SQL (DuckDB): a body is kept when it is valid JSON, an object, without a top-level error or
