@@ -5,6 +5,10 @@ is the largest existing id. The rank is computed without a single-task global wi
 partitioned and sorted on the key, each partition counts its rows, a prefix sum over the per-partition
 counts (one row per partition) gives each partition's offset, and the row's position inside its
 partition completes the rank. The key must be unique for the ids to be reproducible.
+
+The sorted partitions are checkpointed once before they are counted and numbered. Range bounds come
+from a sample of the input, so two separate evaluations could cut the rows differently; reading both the
+counts and the rows from one materialisation keeps every id unique and dense.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import cut_lineage
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -27,10 +33,9 @@ def assign_ids(df: DataFrame, order_cols: list[str | Column], base: int, id_col:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    ranged = cut_lineage(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
     tagged = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("__ids_part", F.spark_partition_id())
+        ranged.withColumn("__ids_part", F.spark_partition_id())
         .withColumn("__ids_pos", F.monotonically_increasing_id())
     )
     counts = tagged.groupBy("__ids_part").agg(F.count(F.lit(1)).alias("__ids_rows"))
