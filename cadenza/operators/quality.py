@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog
+from cadenza.functions.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -32,24 +33,29 @@ def _checks(cat: Catalog) -> list[tuple[str, DataFrame, str, DataFrame, str]]:
 
 
 def catalog_orphans(cat: Catalog) -> OrphanCheck:
-    """Per check, rows whose reference is absent (anti join) and the distinct missing ids.
+    """Per check, rows whose reference is absent and the distinct missing ids.
 
-    Failing rows go to ``quarantine`` so they can be written to a side table; the report has one row
-    per check, with zeros when nothing fails.
+    Rows are first counted per referenced id (combined map-side), and only the distinct ids meet the
+    parent table, so an id referenced by a large share of the rows never reaches one task whole.
+    Failing rows go to ``quarantine`` for a side table; the report has one row per check, zeros included.
     """
     spark = cat.song.sparkSession
     names = [c[0] for c in _checks(cat)]
-    bad = []
+    counts, bad = [], []
     for name, child, fk, parent, pk in _checks(cat):
-        orphans = child.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
-        bad.append(orphans.select(F.lit(name).alias("check_name"), F.col(fk).alias("bad_id"),
-                                  F.to_json(F.struct(*child.columns)).alias("row")))
+        per_id = child.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
+        missing = per_id.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
+        counts.append(missing.select(F.lit(name).alias("check_name"), F.col("_rows"), F.col(fk).alias("bad_id")))
+        rows = child.join(broadcast_if_small(missing.select(fk)), fk, "left_semi")
+        bad.append(rows.select(F.lit(name).alias("check_name"), F.col(fk).alias("bad_id"),
+                               F.to_json(F.struct(*child.columns)).alias("row")))
     quarantine = reduce(DataFrame.unionByName, bad)
-    counts = quarantine.groupBy("check_name").agg(
-        F.count(F.lit(1)).alias("bad_rows"), F.count_distinct("bad_id").alias("bad_ids"))
+    totals = reduce(DataFrame.unionByName, counts).groupBy("check_name").agg(
+        F.sum("_rows").alias("bad_rows"), F.count(F.lit(1)).alias("bad_ids"))
     all_checks = spark.createDataFrame([(n,) for n in names], "check_name string")
-    report = all_checks.join(counts, "check_name", "left").select(
-        "check_name", F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"), F.coalesce("bad_ids", F.lit(0)).alias("bad_ids"))
+    report = all_checks.join(totals, "check_name", "left").select(
+        "check_name", F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
+        F.coalesce("bad_ids", F.lit(0)).cast("long").alias("bad_ids"))
     return OrphanCheck(report, quarantine)
 
 

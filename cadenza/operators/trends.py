@@ -269,6 +269,12 @@ CHANGE_ALL_MEASURES_SQL = "SELECT * FROM (" + " UNION ALL ".join(
 ) + ") WHERE pop_measure_type IS NOT NULL AND entity_id IS NOT NULL AND entity_name IS NOT NULL " \
     "AND min_date IS NOT NULL AND max_date IS NOT NULL AND avg_change IS NOT NULL AND num_recordings IS NOT NULL"
 
+PERFORMER_CHANGE_ALL_MEASURES_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT pop_measure_type, performer_id AS entity_id, performer_name AS entity_name, min_date, max_date, "
+    f"avg_change, num_recordings FROM ({performer_change_sql(t)})" for t in MEASURE_TYPES
+) + ") WHERE pop_measure_type IS NOT NULL AND entity_id IS NOT NULL AND entity_name IS NOT NULL " \
+    "AND min_date IS NOT NULL AND max_date IS NOT NULL AND avg_change IS NOT NULL AND num_recordings IS NOT NULL"
+
 TOP_BOTTOM_MOVERS_SQL = f"""
 WITH c AS ({CHANGE_ALL_MEASURES_SQL}),
 h AS (SELECT *, row_number() OVER (PARTITION BY pop_measure_type ORDER BY avg_change DESC, entity_id) AS hr,

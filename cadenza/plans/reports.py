@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadenza.catalog import load_catalog, load_table, table_path
 from cadenza.operators import quality, rankings, trends
+from cadenza.session import job_output_dir
 from cadenza.sources import catalog_store, seeds
 
 # Parameters of the standing reports. Leaderboards require more than one song or recording and keep
@@ -109,8 +110,16 @@ def daily_measured_recordings(spark: SparkSession, root: str) -> DataFrame:
     return trends.daily_measured_recordings(load_catalog(spark, root).popularity_measure)
 
 
-def catalog_orphans(spark: SparkSession, root: str) -> DataFrame:
-    return quality.catalog_orphans(load_catalog(spark, root)).report
+def catalog_orphans(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Per reference check, failing rows and ids; the failing rows are written to ``quarantine_dir``."""
+    check = quality.catalog_orphans(load_catalog(spark, root))
+    check.quarantine.write.mode("errorifexists").parquet(quarantine_dir or job_output_dir(spark, "orphans"))
+    return check.report
+
+
+def performer_change_all_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Performer popularity changes for all five measures, complete rows only, sorted by change."""
+    return trends.change_all_measures(load_catalog(spark, root), "performer")
 
 
 def popularity_reports(spark: SparkSession, root: str) -> DataFrame:

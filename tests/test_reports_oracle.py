@@ -38,3 +38,7 @@ def test_report_matches_reference_sql(spark, sf001, name):
 def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
     run, sql = CASES[name]
     assert_same_rows(run(spark, odd), odd, sql)
+
+
+def test_performer_changes_for_all_measures_match_reference_sql(spark, sf001):
+    assert_same_rows(reports.performer_change_all_measures(spark, sf001), sf001, trends.PERFORMER_CHANGE_ALL_MEASURES_SQL)
