@@ -93,8 +93,14 @@ def _spotify_track_rows(landed: DataFrame) -> DataFrame:
     return usable(parsed(landed.distinct(), SPOTIFY, "track"))
 
 
+def _parsable(df: DataFrame) -> DataFrame:
+    """Rows whose body is a JSON object, error bodies included."""
+    return df.filter(F.col("problem").isNull() | (F.col("problem") != "unparsable"))
+
+
 def artist_split(landed: DataFrame) -> DataFrame:
-    rows = _spotify_track_rows(landed).filter(F.col("doc.artists").isNotNull())
+    """Per distinct Spotify track row whose body carries an artists list: the split artist names."""
+    rows = _parsable(parsed(landed.distinct(), SPOTIFY, "track")).filter(F.col("doc.artists").isNotNull())
     return rows.select("request_key", "fetched_at", split_artist_names(F.col("doc.artists")).alias("names"))
 
 
@@ -106,8 +112,9 @@ def credit_roles(landed: DataFrame) -> DataFrame:
 
 
 def release_date_parse(landed: DataFrame) -> DataFrame:
+    """Per distinct Spotify track row whose body parses: the release date at its precision."""
     value, precision = F.col("doc.album.release_date"), F.col("doc.album.release_date_precision")
-    return _spotify_track_rows(landed).select(
+    return _parsable(parsed(landed.distinct(), SPOTIFY, "track")).select(
         "request_key", "fetched_at", value.alias("release_date"), precision.alias("precision"),
         parse_release_date(value, precision).alias("recorded_date"))
 
@@ -256,3 +263,93 @@ SELECT CAST(4 AS BIGINT) AS source_id, CAST(it.id AS VARCHAR) AS source_song_id,
        'day' AS date_precision
 FROM t
 """
+
+_OBJECT = "json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'"
+_DATE_AT_PRECISION = """CASE
+    WHEN {p} = 'year' AND regexp_full_match({d}, '[0-9]{{4}}') THEN TRY_CAST({d} || '-01-01' AS DATE)
+    WHEN {p} = 'month' AND regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}') THEN TRY_CAST({d} || '-01' AS DATE)
+    WHEN {p} = 'day' AND regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({d} AS DATE) END"""
+_ORDERED_DISTINCT = "list_filter({l}, lambda x, i: list_position({l}, x) = i)"
+_SPLIT_ARTISTS = ("coalesce(flatten(list_transform(list_filter(artists, lambda a: a.name IS NOT NULL), "
+                  "lambda a: string_split(a.name, '/'))), [])")
+
+RELEASE_DATE_PARSE_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM landed_payload WHERE source_id = 2 AND kind = 'track'),
+j AS (SELECT request_key, fetched_at, json_extract_string(body, '$.album.release_date') AS release_date,
+             json_extract_string(body, '$.album.release_date_precision') AS precision
+      FROM p WHERE {_OBJECT})
+SELECT request_key, fetched_at, release_date, precision,
+       {_DATE_AT_PRECISION.format(p='precision', d='release_date')} AS recorded_date
+FROM j
+"""
+
+ARTIST_SPLIT_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM landed_payload WHERE source_id = 2 AND kind = 'track'),
+j AS (SELECT request_key, fetched_at, from_json(json_extract(body, '$.artists'), '[{{"name": "VARCHAR"}}]') AS artists
+      FROM p WHERE {_OBJECT}),
+f AS (SELECT request_key, fetched_at, {_SPLIT_ARTISTS} AS pieces FROM j WHERE artists IS NOT NULL)
+SELECT request_key, fetched_at, {_ORDERED_DISTINCT.format(l='pieces')} AS names FROM f
+"""
+
+CREDIT_ROLES_SQL = f"""
+SELECT request_key, fetched_at, CASE WHEN len(names) >= 2 THEN names[1] END AS composer_name,
+       CASE WHEN len(names) >= 2 THEN names[2:] ELSE names END AS performers, len(names) = 0 AS rejected
+FROM ({ARTIST_SPLIT_SQL})
+"""
+
+PERFORMER_SPLIT_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM landed_payload WHERE source_id = 1 AND kind = 'track'),
+j AS (SELECT request_key, fetched_at, json_extract_string(body, '$.artist.name') AS credit
+      FROM p WHERE {_USABLE}),
+s AS (SELECT *, regexp_split_to_array(credit, ', | and |/') AS pieces FROM j WHERE credit IS NOT NULL)
+SELECT request_key, fetched_at, credit, {_ORDERED_DISTINCT.format(l='pieces')} AS names FROM s
+"""
+
+_LATEST = """(SELECT request_key, body FROM (SELECT DISTINCT * FROM landed_payload
+               WHERE source_id = {s} AND kind = '{k}') x WHERE {usable}
+             QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, body) = 1)"""
+
+DEEZER_CHART_TRACKS_SQL = f"""
+WITH chart AS (SELECT body FROM (SELECT DISTINCT * FROM landed_payload WHERE source_id = 1 AND kind = 'chart') c
+               WHERE {_USABLE} ORDER BY fetched_at DESC, body LIMIT 1),
+chart_tracks AS (SELECT u.id AS track_id, CAST(NULL AS BIGINT) AS album_id FROM (
+    SELECT unnest(from_json(json_extract(body, '$.tracks.data'), '[{{"id": "BIGINT"}}]')) AS u FROM chart)),
+album_ids AS (SELECT u.id AS album_id FROM (
+    SELECT unnest(from_json(json_extract(body, '$.albums.data'), '[{{"id": "BIGINT"}}]')) AS u FROM chart)),
+albums AS {_LATEST.format(s=1, k='album', usable=_USABLE)},
+album_tracks AS (SELECT u.id AS track_id, album_id FROM (
+    SELECT unnest(from_json(json_extract(al.body, '$.tracks.data'), '[{{"id": "BIGINT"}}]')) AS u, a.album_id
+    FROM album_ids a JOIN albums al ON al.request_key = CAST(a.album_id AS VARCHAR)))
+SELECT track_id, album_id FROM chart_tracks UNION ALL SELECT track_id, album_id FROM album_tracks
+"""
+
+DEEZER_TRACKS_SQL = f"""
+WITH ids AS ({DEEZER_CHART_TRACKS_SQL}),
+lt AS {_LATEST.format(s=1, k='track', usable=_USABLE)},
+x AS (SELECT CAST(ids.track_id AS VARCHAR) AS source_song_id, json_extract_string(lt.body, '$.title') AS title,
+             regexp_split_to_array(json_extract_string(lt.body, '$.artist.name'), ', | and |/') AS pieces,
+             json_extract_string(lt.body, '$.release_date') AS rd
+      FROM ids JOIN lt ON lt.request_key = CAST(ids.track_id AS VARCHAR))
+SELECT CAST(1 AS BIGINT) AS source_id, source_song_id, title, CAST(NULL AS VARCHAR) AS composer_name,
+       coalesce({_ORDERED_DISTINCT.format(l='pieces')}, []) AS performers,
+       CASE WHEN regexp_full_match(rd, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(rd AS DATE) END AS recorded_date,
+       'day' AS date_precision
+FROM x
+"""
+
+SPOTIFY_TRACKS_SQL = f"""
+WITH ids AS ({PLAYLIST_TRACK_IDS_SQL}),
+lt AS {_LATEST.format(s=2, k='track', usable=_USABLE)},
+j AS (SELECT request_key AS source_song_id, json_extract_string(body, '$.name') AS title,
+             from_json(json_extract(body, '$.artists'), '[{{"name": "VARCHAR"}}]') AS artists,
+             json_extract_string(body, '$.album.release_date') AS rd,
+             json_extract_string(body, '$.album.release_date_precision') AS p
+      FROM lt WHERE request_key IN (SELECT track_id FROM ids)),
+f AS (SELECT *, {_SPLIT_ARTISTS} AS pieces FROM j),
+n AS (SELECT *, {_ORDERED_DISTINCT.format(l='pieces')} AS names FROM f)
+SELECT CAST(2 AS BIGINT) AS source_id, source_song_id, title,
+       CASE WHEN len(names) >= 2 THEN names[1] END AS composer_name,
+       CASE WHEN len(names) >= 2 THEN names[2:] ELSE names END AS performers,
+       {_DATE_AT_PRECISION.format(p='p', d='rd')} AS recorded_date, p AS date_precision
+FROM n WHERE len(names) > 0
+"""

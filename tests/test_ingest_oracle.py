@@ -14,6 +14,13 @@ CASES = {
     "playlist_track_ids": (ingest_jobs.playlist_track_ids, ingest.PLAYLIST_TRACK_IDS_SQL),
     "lastfm_tracks": (ingest_jobs.lastfm_tracks, ingest.LASTFM_TRACKS_SQL),
     "tidal_tracks": (ingest_jobs.tidal_tracks, ingest.TIDAL_TRACKS_SQL),
+    "release_date_parse": (ingest_jobs.release_date_parse, ingest.RELEASE_DATE_PARSE_SQL),
+    "artist_split": (ingest_jobs.artist_split, ingest.ARTIST_SPLIT_SQL),
+    "credit_roles": (ingest_jobs.credit_roles, ingest.CREDIT_ROLES_SQL),
+    "performer_split": (ingest_jobs.performer_split, ingest.PERFORMER_SPLIT_SQL),
+    "deezer_chart_tracks": (ingest_jobs.deezer_chart_tracks, ingest.DEEZER_CHART_TRACKS_SQL),
+    "deezer_tracks": (ingest_jobs.deezer_tracks, ingest.DEEZER_TRACKS_SQL),
+    "spotify_tracks": (ingest_jobs.spotify_tracks, ingest.SPOTIFY_TRACKS_SQL),
     "snapshot_worklist": (snapshot_jobs.snapshot_worklist, snapshots.SNAPSHOT_WORKLIST_SQL),
     "snapshot_extract": (snapshot_jobs.snapshot_extract, snapshots.SNAPSHOT_EXTRACT_SQL),
 }
@@ -25,7 +32,8 @@ def test_load_matches_reference_sql(spark, sf001, name):
     assert_same_rows(run(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["payload_scan", "snapshot_extract", "lastfm_tracks"])
+@pytest.mark.parametrize("name", ["payload_scan", "snapshot_extract", "lastfm_tracks", "spotify_tracks",
+                                  "deezer_tracks", "artist_split", "release_date_parse"])
 def test_load_matches_reference_sql_on_odd_rows(spark, odd, name):
     run, sql = CASES[name]
     assert_same_rows(run(spark, odd), odd, sql)
