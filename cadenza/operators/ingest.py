@@ -337,7 +337,7 @@ SELECT CAST(1 AS BIGINT) AS source_id, source_song_id, title, CAST(NULL AS VARCH
 FROM x
 """
 
-SPOTIFY_TRACKS_SQL = f"""
+_SPOTIFY_NAMES_SQL = f"""
 WITH ids AS ({PLAYLIST_TRACK_IDS_SQL}),
 lt AS {_LATEST.format(s=2, k='track', usable=_USABLE)},
 j AS (SELECT request_key AS source_song_id, json_extract_string(body, '$.name') AS title,
@@ -347,9 +347,48 @@ j AS (SELECT request_key AS source_song_id, json_extract_string(body, '$.name')
       FROM lt WHERE request_key IN (SELECT track_id FROM ids)),
 f AS (SELECT *, {_SPLIT_ARTISTS} AS pieces FROM j),
 n AS (SELECT *, {_ORDERED_DISTINCT.format(l='pieces')} AS names FROM f)
+"""
+
+SPOTIFY_TRACKS_SQL = _SPOTIFY_NAMES_SQL + f"""
 SELECT CAST(2 AS BIGINT) AS source_id, source_song_id, title,
        CASE WHEN len(names) >= 2 THEN names[1] END AS composer_name,
        CASE WHEN len(names) >= 2 THEN names[2:] ELSE names END AS performers,
        {_DATE_AT_PRECISION.format(p='p', d='rd')} AS recorded_date, p AS date_precision
 FROM n WHERE len(names) > 0
 """
+
+CATALOG_INGEST_ALL_SQL = f"""
+WITH staged AS (
+  SELECT source_id FROM ({SPOTIFY_TRACKS_SQL}) UNION ALL SELECT source_id FROM ({DEEZER_TRACKS_SQL})
+  UNION ALL SELECT source_id FROM ({LASTFM_TRACKS_SQL}) UNION ALL SELECT source_id FROM ({TIDAL_TRACKS_SQL})),
+rejected AS ({_SPOTIFY_NAMES_SQL} SELECT CAST(2 AS BIGINT) AS source_id FROM n WHERE len(names) = 0)
+SELECT s.source_id,
+       (SELECT count(*) FROM staged WHERE staged.source_id = s.source_id) AS staged,
+       (SELECT count(*) FROM rejected WHERE rejected.source_id = s.source_id) AS rejected
+FROM (VALUES (CAST(1 AS BIGINT)), (2), (3), (4)) s(source_id)
+"""
+
+_NAME_KEY = "lower(strip_accents(nfc_normalize({c})))"
+
+PERFORMER_GET_OR_CREATE_SQL = f"""
+WITH names AS (SELECT DISTINCT unnest(performers) AS performer_name FROM ({DEEZER_TRACKS_SQL})),
+k AS (SELECT performer_name, {_NAME_KEY.format(c='performer_name')} AS k FROM names WHERE performer_name IS NOT NULL),
+ex AS (SELECT {_NAME_KEY.format(c='performer_name')} AS k, min(performer_id) AS pid FROM performer GROUP BY 1),
+m AS (SELECT k.performer_name, k.k, ex.pid FROM k LEFT JOIN ex ON ex.k = k.k),
+g AS (SELECT k, min(performer_name) AS spelling FROM m WHERE pid IS NULL GROUP BY k),
+n AS (SELECT k, (SELECT max(performer_id) FROM performer) + row_number() OVER (ORDER BY spelling) AS nid FROM g)
+SELECT m.performer_name, coalesce(m.pid, n.nid) AS performer_id, m.pid IS NULL AS is_new
+FROM m LEFT JOIN n ON n.k = m.k
+"""
+
+RECORDING_GET_OR_CREATE_SQL = """
+WITH req AS (SELECT DISTINCT song_id, recorded_date FROM recording),
+ex AS (SELECT song_id, recorded_date, min(recording_id) AS rid FROM recording WHERE recorded_date IS NOT NULL
+       GROUP BY song_id, recorded_date),
+m AS (SELECT req.song_id, req.recorded_date, ex.rid FROM req
+      LEFT JOIN ex ON ex.song_id = req.song_id AND ex.recorded_date = req.recorded_date),
+n AS (SELECT song_id, recorded_date, (SELECT max(recording_id) FROM recording)
+             + row_number() OVER (ORDER BY song_id, recorded_date NULLS FIRST) AS nid FROM m WHERE rid IS NULL)
+SELECT m.song_id, m.recorded_date, coalesce(m.rid, n.nid) AS recording_id, m.rid IS NULL AS is_new
+FROM m LEFT JOIN n ON n.song_id = m.song_id AND n.recorded_date IS NOT DISTINCT FROM m.recorded_date
+"""

@@ -338,3 +338,22 @@ SELECT recording_id, keep_id, song_id FROM pairs WHERE rn = 1 AND keep_id <> rec
 """
 
 DEDUPE_RECORDING_SOURCES_SQL = "SELECT DISTINCT recording_id, source_id, source_song_id FROM recording_source"
+
+MERGE_RECORDING_CHILDREN_SQL = f"""
+WITH m AS ({DEDUPE_RECORDINGS_SQL}),
+remaining AS (SELECT recording_id FROM recording WHERE recording_id NOT IN (SELECT recording_id FROM m)),
+target AS (SELECT recording_id AS src, recording_id AS dst FROM remaining
+           UNION ALL SELECT recording_id, keep_id FROM m),
+perf AS (SELECT t.dst AS recording_id, list_sort(list(DISTINCT rp.performer_id)) AS performers
+         FROM recording_performer rp JOIN target t ON t.src = rp.recording_id GROUP BY t.dst),
+links AS (SELECT coalesce(m.keep_id, rs.recording_id) AS recording_id, count(*) AS links
+          FROM recording_source rs LEFT JOIN m ON m.recording_id = rs.recording_id GROUP BY 1),
+meas AS (SELECT coalesce(m.keep_id, pm.recording_id) AS recording_id, count(*) AS measurements
+         FROM popularity_measure pm LEFT JOIN m ON m.recording_id = pm.recording_id GROUP BY 1)
+SELECT x.recording_id, coalesce(perf.performers, []) AS performers, coalesce(links.links, 0) AS links,
+       coalesce(meas.measurements, 0) AS measurements
+FROM remaining x
+LEFT JOIN perf ON perf.recording_id = x.recording_id
+LEFT JOIN links ON links.recording_id = x.recording_id
+LEFT JOIN meas ON meas.recording_id = x.recording_id
+"""

@@ -171,3 +171,34 @@ JOIN complete c ON c.source_id = v.source_id AND c.request_key = v.request_key A
 JOIN recording_source r ON r.source_id = v.source_id AND r.source_song_id = v.request_key
 JOIN source_service s ON s.source_id = r.source_id
 """
+
+SNAPSHOT_REJECTS_SQL = """
+WITH lk AS (SELECT DISTINCT * FROM landed_payload
+            WHERE (kind = 'track' AND source_id IN (1, 2, 4)) OR (kind = 'track_info' AND source_id = 3)),
+v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS valid_body FROM lk),
+r AS (SELECT source_id, kind, request_key, fetched_at, body,
+             CASE WHEN valid_body IS NULL OR json_type(valid_body) <> 'OBJECT' THEN 'unparsable'
+                  WHEN json_extract(valid_body, '$.error') IS NOT NULL OR json_extract(valid_body, '$.status') IS NOT NULL
+                  THEN 'error' END AS r0
+      FROM v),
+ok AS (SELECT * FROM r WHERE r0 IS NULL),
+raws AS (SELECT source_id, request_key, fetched_at, body,
+                CASE source_id WHEN 1 THEN [json_extract_string(body, '$.rank')]
+                               WHEN 2 THEN [json_extract_string(body, '$.popularity')]
+                               WHEN 3 THEN [json_extract_string(body, '$.track.playcount'),
+                                            json_extract_string(body, '$.track.listeners')]
+                               ELSE [json_extract_string(body, '$.popularity')] END AS vs
+         FROM ok),
+missing AS (SELECT source_id, request_key, fetched_at, body FROM raws
+            WHERE len(list_filter(vs, lambda v: NOT coalesce(regexp_full_match(v, '-?[0-9]+')
+                                                             AND TRY_CAST(v AS BIGINT) IS NOT NULL, false))) > 0),
+failed AS (SELECT source_id, request_key, fetched_at, r0 AS reason FROM r WHERE r0 IS NOT NULL
+           UNION ALL SELECT source_id, request_key, fetched_at, 'missing_value' FROM missing),
+links AS (SELECT DISTINCT rs.recording_id, rs.source_id, rs.source_song_id
+          FROM recording_source rs JOIN source_service s ON s.source_id = rs.source_id)
+SELECT DISTINCT l.recording_id, l.source_id, l.source_song_id, f.fetched_at, f.reason
+FROM failed f JOIN links l ON l.source_id = f.source_id AND l.source_song_id = f.request_key
+UNION
+SELECT l.recording_id, l.source_id, l.source_song_id, CAST(NULL AS TIMESTAMPTZ), 'not_fetched'
+FROM links l WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.source_id = l.source_id AND lk.request_key = l.source_song_id)
+"""

@@ -107,3 +107,8 @@ def catalog_write_report(cat: Catalog, root: str) -> DataFrame:
         for name, df in back.tables().items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB): rows per catalog table.
+CATALOG_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in CATALOG_TABLES)
