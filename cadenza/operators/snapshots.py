@@ -135,11 +135,13 @@ def snapshot_append(fact: DataFrame, worklist: DataFrame, landed: DataFrame, led
     ledger = ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
     measured = snapshot_extract(worklist, landed, with_key=True)
     fresh = measured.join(ledger.select(F.col("payload_key").alias("_payload")), "_payload", "left_anti")
+    ledger = ledger.select("payload_key")
     base = base_id if base_id is not None else max_id(fact, "popularity_measure_id")
     appended = assign_ids(fresh, ["_payload", "recording_id", "pop_measure_type_id", "_copy"], base,
                           "popularity_measure_id").select(
         "popularity_measure_id", "pop_measure_type_id", "date", "value", "recording_id")
     applied = parsed_lookups(landed).select(payload_key().alias("payload_key")).distinct()
+    ledger = ledger.select("payload_key")
     new_ledger = ledger.unionByName(applied.join(ledger, "payload_key", "left_anti"))
     whole = fact.select("popularity_measure_id", "pop_measure_type_id", "date", "value", "recording_id").unionByName(appended)
     return AppendResult(whole, appended, new_ledger)

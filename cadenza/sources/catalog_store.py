@@ -67,9 +67,12 @@ def write_catalog(cat: Catalog, root: str, extra: dict[str, DataFrame] | None =
     for name, df in cat.tables().items():
         target = f"{path}/{name}"
         if name == "popularity_measure":
-            fact_columns(df).withColumn("pop_date", F.to_date("date")).write.mode("errorifexists").partitionBy(
-                "pop_date"
-            ).parquet(target)
+            # Range partitioning on (day, recording) gives each task a contiguous run of days, so a task
+            # writes a few day folders instead of one file per day it happens to hold.
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            fact = fact_columns(df).withColumn("pop_date", F.to_date("date"))
+            fact.repartitionByRange(n, "pop_date", "recording_id").write.mode("errorifexists").partitionBy(
+                "pop_date").parquet(target)
         else:
             df.write.mode("errorifexists").parquet(target)
     for name, df in (extra or {}).items():

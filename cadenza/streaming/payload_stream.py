@@ -63,23 +63,35 @@ REJECT_SCHEMA = "recording_id bigint, source_id bigint, source_song_id string, f
 
 
 def append_run(spark: SparkSession, store: str, run: int, landed: DataFrame, worklist: DataFrame,
-               fact_max_id: int) -> None:
+               fact_max_id: int, check_ledger: bool = True) -> None:
     """Append one run's measurements to the store under ``run``; rewriting the same run is idempotent.
 
-    Ids continue after the largest id of the original fact and of every earlier run, and payloads any
-    earlier run applied append nothing.
+    Ids continue after the largest id of the original fact and of every earlier run, read from a
+    one-row-per-run high-water table rather than from the appended rows. With ``check_ledger``, payloads
+    an earlier run applied append nothing; only ledger entries of the days being appended are read.
     """
-    ledger = _read_runs(spark, f"{store}/ledger", snapshots.LEDGER_SCHEMA, run)
-    earlier = _read_runs(spark, f"{store}/appended", FACT_SCHEMA, run)
-    earlier_max = earlier.agg(F.max("popularity_measure_id")).first()[0]
-    base = max(fact_max_id, earlier_max or 0)
+    marks = _read_runs(spark, f"{store}/runs", "max_id bigint", run).agg(F.max("max_id")).first()[0]
+    base = max(fact_max_id, marks or 0)
+    ledger = spark.createDataFrame([], snapshots.LEDGER_SCHEMA)
+    if check_ledger:
+        days = landed.select(F.to_date("fetched_at").alias("fetched_day")).distinct()
+        ledger = _read_runs(spark, f"{store}/ledger", "payload_key string, fetched_day date", run).join(
+            F.broadcast(days), "fetched_day", "left_semi").select("payload_key")
     empty_fact = spark.createDataFrame([], FACT_SCHEMA)
     result = snapshots.snapshot_append(empty_fact, worklist, landed, ledger, base_id=base)
-    new_keys = result.ledger.join(ledger, "payload_key", "left_anti")
-    result.appended.write.mode("overwrite").parquet(f"{store}/appended/run={run}")
+    appended = result.appended.persist()
+    try:
+        appended.write.mode("overwrite").parquet(f"{store}/appended/run={run}")
+        top = appended.agg(F.max("popularity_measure_id")).first()[0]
+        spark.createDataFrame([(top if top is not None else base,)], "max_id bigint").write.mode("overwrite").parquet(
+            f"{store}/runs/run={run}")
+    finally:
+        appended.unpersist()
     snapshots.snapshot_rejects(worklist, landed).filter(F.col("reason") != "not_fetched").write.mode(
         "overwrite").parquet(f"{store}/rejects/run={run}")
-    new_keys.write.mode("overwrite").parquet(f"{store}/ledger/run={run}")
+    applied = snapshots.parsed_lookups(landed).select(
+        snapshots.payload_key().alias("payload_key"), F.to_date("fetched_at").alias("fetched_day")).distinct()
+    applied.join(ledger, "payload_key", "left_anti").write.mode("overwrite").parquet(f"{store}/ledger/run={run}")
 
 
 def read_appended(spark: SparkSession, store: str) -> DataFrame:
@@ -97,7 +109,8 @@ def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: Dat
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            append_run(spark, store, batch_id, batch, worklist, fact_max_id)
+            # The stream's checkpointed dedupe state already passes each payload on once.
+            append_run(spark, store, batch_id, batch, worklist, fact_max_id, check_ledger=False)
         finally:
             batch.unpersist()
 
