@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog
-from cadenza.functions.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,7 @@ def catalog_orphans(cat: Catalog) -> OrphanCheck:
         per_id = child.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
         missing = per_id.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
         counts.append(missing.select(F.lit(name).alias("check_name"), F.col("_rows"), F.col(fk).alias("bad_id")))
-        rows = child.join(broadcast_if_small(missing.select(fk)), fk, "left_semi")
+        rows = child.join(missing.select(fk), fk, "left_semi")
         bad.append(rows.select(F.lit(name).alias("check_name"), F.col(fk).alias("bad_id"),
                                F.to_json(F.struct(*child.columns)).alias("row")))
     quarantine = reduce(DataFrame.unionByName, bad)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog
 from cadenza.functions.names import name_key
-from cadenza.functions.sizing import broadcast_if_small
 from cadenza.session import cut_lineage
 
 
@@ -90,13 +89,10 @@ def name_merge_mapping(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
     )
 
 
-# A mapping of up to this many rows (16 bytes each) is broadcast to the repointed table.
-MAPPING_BROADCAST_ROWS = 2_000_000
-
-
 def _repoint(child: DataFrame, fk: str, mapping: DataFrame, mapping_id: str) -> DataFrame:
-    m = broadcast_if_small(mapping.select(F.col(mapping_id).alias(fk), F.col("keep_id").alias("_keep")),
-                           MAPPING_BROADCAST_ROWS)
+    # Adaptive execution broadcasts the mapping when its materialised size is below the broadcast
+    # threshold and keeps a (skew-split) shuffle join otherwise.
+    m = mapping.select(F.col(mapping_id).alias(fk), F.col("keep_id").alias("_keep"))
     cols = [F.coalesce("_keep", fk).alias(fk) if c == fk else F.col(c) for c in child.columns]
     return child.join(m, fk, "left").select(*cols)
 
