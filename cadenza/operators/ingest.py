@@ -368,7 +368,7 @@ SELECT s.source_id,
 FROM (VALUES (CAST(1 AS BIGINT)), (2), (3), (4)) s(source_id)
 """
 
-_NAME_KEY = "lower(strip_accents(nfc_normalize({c})))"
+_NAME_KEY = "lower(strip_accents(nfc_normalize(translate({c}, 'ØøŁłĐđ', 'OoLlDd'))))"
 
 PERFORMER_GET_OR_CREATE_SQL = f"""
 WITH names AS (SELECT DISTINCT unnest(performers) AS performer_name FROM ({DEEZER_TRACKS_SQL})),

@@ -276,9 +276,10 @@ def _stage_count(cat: Catalog, stage: str) -> DataFrame:
         F.lit(stage).alias("stage"), F.col("count").alias("groups"))
 
 
-# Reference SQL (DuckDB). Name equality is approximated by lower-casing and stripping accents after
-# Unicode composition, which agrees with the collation on Latin names.
-_NAME_KEY = "lower(strip_accents(nfc_normalize({c})))"
+# Reference SQL (DuckDB). Name equality is approximated by folding the stroke letters (which have no
+# Unicode decomposition), then lower-casing and stripping accents after Unicode composition; this agrees
+# with the collation on Latin names.
+_NAME_KEY = "lower(strip_accents(nfc_normalize(translate({c}, 'ØøŁłĐđ', 'OoLlDd'))))"
 
 DUPLICATE_GROUPS_SQL = f"""
 SELECT 'composer' AS kind, arg_min(composer_name, composer_id) AS group_key, count(*) AS members
