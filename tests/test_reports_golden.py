@@ -135,3 +135,14 @@ def test_versioned_write_publishes_all_tables_at_once(spark, tiny, scratch):
     assert catalog_store.latest_version(spark, root) == 2
     again = catalog_store.read_catalog(spark, root, 1)
     assert again.popularity_measure.count() == cat.popularity_measure.count()
+
+
+def test_latest_day_of_a_day_partitioned_fact_comes_from_partition_values(spark, tiny, scratch):
+    cat = load_catalog(spark, tiny)
+    root = f"{scratch}/catalog"
+    catalog_store.write_catalog(cat, root)
+    stored = catalog_store.read_catalog(spark, root)
+    assert rankings.latest_day(stored.popularity_measure) == rankings.latest_day(cat.popularity_measure)
+    assert spark.conf.get("spark.sql.optimizer.metadataOnly", "false") == "false"
+    assert [tuple(r) for r in rankings.top_recordings(stored).collect()] == [
+        tuple(r) for r in rankings.top_recordings(cat).collect()]
