@@ -35,18 +35,18 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
-def payload_key(cols: list[str] | None = None) -> Column:
-    cols = cols or ["source_id", "kind", "request_key", "fetched_at", "body"]
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+def payload_key() -> Column:
+    """Identity of a landed payload: a SHA-256 over its key columns and the SHA-256 of its body."""
+    return F.sha2(F.concat_ws("\u0001", F.col("source_id").cast("string"), "kind", "request_key",
+                              F.unix_micros("fetched_at").cast("string"), F.sha2("body", 256)), 256)
 
 
 def _number(raw: Column) -> Column:
     return F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast("bigint"))
 
 
-def _values(source_id: int) -> Column:
+def _values(source_id: int, doc: Column) -> Column:
     """array<struct<pop_measure_type_id, value>> read from a parsed lookup of this service."""
-    doc = F.col("_doc")
     if source_id == DEEZER:
         pairs = [(1, doc["rank"])]
     elif source_id == SPOTIFY:
@@ -60,24 +60,30 @@ def _values(source_id: int) -> Column:
 
 
 def parsed_lookups(landed: DataFrame) -> DataFrame:
-    """Distinct lookup payloads with their measurements (``_values``) and a failure ``reason`` or null."""
+    """Distinct lookup payloads with their measurements (``_values``), a failure ``reason`` or null, and
+    their ``_payload`` key.
+
+    Bodies are parsed where they land and only the extracted values travel: identical redelivered rows
+    collapse on (key columns, body hash), so no JSON body is shuffled.
+    """
     lookups = landed.filter(
         ((F.col("kind") == "track") & F.col("source_id").isin(DEEZER, SPOTIFY, TIDAL))
         | ((F.col("kind") == "track_info") & (F.col("source_id") == LASTFM))
-    ).distinct()
-    parts = []
+    )
+    values = None
     for source_id in (DEEZER, SPOTIFY, LASTFM, TIDAL):
         kind = LOOKUP_KIND[source_id]
-        rows = lookups.filter(F.col("source_id") == source_id).withColumn("_doc", parse_body(source_id, kind))
-        values = _values(source_id)
-        missing = F.exists(values, lambda v: v["value"].isNull())
-        reason = problem(envelope()).when(missing, F.lit("missing_value"))
-        parts.append(rows.select("source_id", "kind", "request_key", "fetched_at", "body",
-                                 values.alias("_values"), reason.alias("reason")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        branch = _values(source_id, parse_body(source_id, kind))
+        cond = F.col("source_id") == source_id
+        values = F.when(cond, branch) if values is None else values.when(cond, branch)
+    missing = F.exists(F.col("_values"), lambda v: v["value"].isNull())
+    return (
+        lookups.select("source_id", "kind", "request_key", "fetched_at", payload_key().alias("_payload"),
+                       values.alias("_values"), problem(envelope()).alias("_problem"))
+        .withColumn("reason", F.coalesce(F.col("_problem"), F.when(missing, F.lit("missing_value"))))
+        .drop("_problem")
+        .dropDuplicates(["_payload"])
+    )
 
 
 def _links_with_copies(worklist: DataFrame) -> DataFrame:
@@ -87,16 +93,17 @@ def _links_with_copies(worklist: DataFrame) -> DataFrame:
 
 def snapshot_extract(worklist: DataFrame, landed: DataFrame, with_key: bool = False) -> DataFrame:
     """Measurements (type, date, value, recording) for every usable lookup of every link row."""
-    ok = parsed_lookups(landed).filter(F.col("reason").isNull())
-    if with_key:
-        ok = ok.withColumn("_payload", payload_key())
+    return extract_from_lookups(worklist, parsed_lookups(landed), with_key)
+
+
+def extract_from_lookups(worklist: DataFrame, lookups: DataFrame, with_key: bool = False) -> DataFrame:
+    ok = lookups.filter(F.col("reason").isNull())
     links = _links_with_copies(worklist)
     matched = ok.join(links, (ok.source_id == links.source_id) & (ok.request_key == links.source_song_id)
                       & (ok.kind == links.kind)).drop(links.source_id).drop(links.kind)
     rows = matched.select(
         "recording_id", utc_wall_clock(F.col("fetched_at")).alias("date"), F.explode("_values").alias("_v"),
-        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
-        *(["_payload"] if with_key else []))
+        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"), "_payload")
     cols = [F.col("_v.pop_measure_type_id").alias("pop_measure_type_id"), "date",
             F.col("_v.value").alias("value"), "recording_id"]
     return rows.select(*cols, *(["_copy", "_payload"] if with_key else []))
@@ -104,11 +111,16 @@ def snapshot_extract(worklist: DataFrame, landed: DataFrame, with_key: bool = Fa
 
 def snapshot_rejects(worklist: DataFrame, landed: DataFrame) -> DataFrame:
     """Failed lookups with a reason, and links with no lookup at all ('not_fetched')."""
-    lookups = parsed_lookups(landed)
+    return rejects_from_lookups(worklist, parsed_lookups(landed))
+
+
+def rejects_from_lookups(worklist: DataFrame, lookups: DataFrame, include_unfetched: bool = True) -> DataFrame:
     links = worklist.select("recording_id", "source_id", "source_song_id", "kind").distinct()
     cond = (lookups.source_id == links.source_id) & (lookups.request_key == links.source_song_id) & (lookups.kind == links.kind)
     failed = lookups.filter(F.col("reason").isNotNull()).join(links, cond).select(
         links.recording_id, links.source_id, links.source_song_id, lookups.fetched_at, lookups.reason)
+    if not include_unfetched:
+        return failed.distinct()
     fetched = lookups.select(F.col("source_id").alias("_s"), F.col("request_key").alias("_k"), F.col("kind").alias("_kind")).distinct()
     unfetched = links.join(fetched, (links.source_id == fetched._s) & (links.source_song_id == fetched._k)
                            & (links.kind == fetched._kind), "left_anti").select(
@@ -127,21 +139,21 @@ class AppendResult:
 LEDGER_SCHEMA = "payload_key string"
 
 
-def snapshot_append(fact: DataFrame, worklist: DataFrame, landed: DataFrame, ledger: DataFrame | None = None,
-                    base_id: int | None = None) -> AppendResult:
+def snapshot_append(fact: DataFrame, worklist: DataFrame, landed: DataFrame | None, ledger: DataFrame | None = None,
+                    base_id: int | None = None, lookups: DataFrame | None = None) -> AppendResult:
     """Append the measurements of payloads not yet in ``ledger``; new ids continue after the largest
-    existing id in a stable order of (payload, recording, type, copy). Existing rows are untouched."""
+    existing id in a stable order of (payload, recording, type, copy). Existing rows are untouched.
+    ``lookups`` may be given instead of ``landed`` when the payloads are already parsed."""
     spark = fact.sparkSession
-    ledger = ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-    measured = snapshot_extract(worklist, landed, with_key=True)
+    lookups = lookups if lookups is not None else parsed_lookups(landed)
+    ledger = (ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)).select("payload_key")
+    measured = extract_from_lookups(worklist, lookups, with_key=True)
     fresh = measured.join(ledger.select(F.col("payload_key").alias("_payload")), "_payload", "left_anti")
-    ledger = ledger.select("payload_key")
     base = base_id if base_id is not None else max_id(fact, "popularity_measure_id")
     appended = assign_ids(fresh, ["_payload", "recording_id", "pop_measure_type_id", "_copy"], base,
                           "popularity_measure_id").select(
         "popularity_measure_id", "pop_measure_type_id", "date", "value", "recording_id")
-    applied = parsed_lookups(landed).select(payload_key().alias("payload_key")).distinct()
-    ledger = ledger.select("payload_key")
+    applied = lookups.select(F.col("_payload").alias("payload_key"))
     new_ledger = ledger.unionByName(applied.join(ledger, "payload_key", "left_anti"))
     whole = fact.select("popularity_measure_id", "pop_measure_type_id", "date", "value", "recording_id").unionByName(appended)
     return AppendResult(whole, appended, new_ledger)

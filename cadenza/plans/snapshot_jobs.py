@@ -45,7 +45,8 @@ def popularity_snapshot_batch(spark: SparkSession, root: str, store: str | None
     store = store or job_output_dir(spark, "snapshot-store")
     cat, landed, worklist = _inputs(spark, root)
     run = _next_run(spark, store)
-    payload_stream.append_run(spark, store, run, landed, worklist, max_id(cat.popularity_measure, "popularity_measure_id"))
+    payload_stream.append_run(spark, store, run, snapshots.parsed_lookups(landed), worklist,
+                              max_id(cat.popularity_measure, "popularity_measure_id"))
     return spark.read.parquet(f"{store}/appended/run={run}").select(*APPENDED_COLUMNS)
 
 

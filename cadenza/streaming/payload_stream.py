@@ -62,23 +62,24 @@ FACT_SCHEMA = "popularity_measure_id bigint, pop_measure_type_id bigint, date ti
 REJECT_SCHEMA = "recording_id bigint, source_id bigint, source_song_id string, fetched_at timestamp, reason string"
 
 
-def append_run(spark: SparkSession, store: str, run: int, landed: DataFrame, worklist: DataFrame,
+def append_run(spark: SparkSession, store: str, run: int, lookups: DataFrame, worklist: DataFrame,
                fact_max_id: int, check_ledger: bool = True) -> None:
     """Append one run's measurements to the store under ``run``; rewriting the same run is idempotent.
 
     Ids continue after the largest id of the original fact and of every earlier run, read from a
     one-row-per-run high-water table rather than from the appended rows. With ``check_ledger``, payloads
     an earlier run applied append nothing; only ledger entries of the days being appended are read.
+    ``lookups`` are parsed lookup payloads (``snapshots.parsed_lookups``).
     """
     marks = _read_runs(spark, f"{store}/runs", "max_id bigint", run).agg(F.max("max_id")).first()[0]
     base = max(fact_max_id, marks or 0)
     ledger = spark.createDataFrame([], snapshots.LEDGER_SCHEMA)
     if check_ledger:
-        days = landed.select(F.to_date("fetched_at").alias("fetched_day")).distinct()
+        days = lookups.select(F.to_date("fetched_at").alias("fetched_day")).distinct()
         ledger = _read_runs(spark, f"{store}/ledger", "payload_key string, fetched_day date", run).join(
             F.broadcast(days), "fetched_day", "left_semi").select("payload_key")
     empty_fact = spark.createDataFrame([], FACT_SCHEMA)
-    result = snapshots.snapshot_append(empty_fact, worklist, landed, ledger, base_id=base)
+    result = snapshots.snapshot_append(empty_fact, worklist, None, ledger, base_id=base, lookups=lookups)
     appended = result.appended.persist()
     try:
         appended.write.mode("overwrite").parquet(f"{store}/appended/run={run}")
@@ -87,10 +88,10 @@ def append_run(spark: SparkSession, store: str, run: int, landed: DataFrame, wor
             f"{store}/runs/run={run}")
     finally:
         appended.unpersist()
-    snapshots.snapshot_rejects(worklist, landed).filter(F.col("reason") != "not_fetched").write.mode(
+    snapshots.rejects_from_lookups(worklist, lookups, include_unfetched=False).write.mode(
         "overwrite").parquet(f"{store}/rejects/run={run}")
-    applied = snapshots.parsed_lookups(landed).select(
-        snapshots.payload_key().alias("payload_key"), F.to_date("fetched_at").alias("fetched_day")).distinct()
+    applied = lookups.select(
+        F.col("_payload").alias("payload_key"), F.to_date("fetched_at").alias("fetched_day"))
     applied.join(ledger, "payload_key", "left_anti").write.mode("overwrite").parquet(f"{store}/ledger/run={run}")
 
 
@@ -103,8 +104,10 @@ def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: Dat
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Append measurements as payloads land; returns every row appended so far.
 
-    Each micro-batch is written under its batch id with overwrite, so a batch replayed after a failure
-    replaces its own partial output instead of adding to it (exactly-once together with the checkpoint).
+    Bodies are parsed as they stream in, and the stateful dedupe keys on the payload hash, so neither
+    the shuffle into the state store nor the state holds JSON bodies. Each micro-batch is written under
+    its batch id with overwrite, so a batch replayed after a failure replaces its own partial output
+    instead of adding to it (exactly-once together with the checkpoint).
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -115,7 +118,7 @@ def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: Dat
             batch.unpersist()
 
     query = (
-        drop_redeliveries(landed_stream(spark, source_dir, glob, max_files_per_trigger))
+        snapshots.parsed_lookups(landed_stream(spark, source_dir, glob, max_files_per_trigger))
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
