@@ -90,7 +90,8 @@ def playlist_track_ids(landed: DataFrame, playlists: DataFrame) -> DataFrame:
 
 
 def _spotify_track_rows(landed: DataFrame) -> DataFrame:
-    return usable(parsed(landed.distinct(), SPOTIFY, "track"))
+    """Usable Spotify track lookups (repeats included; callers keep one per id)."""
+    return usable(parsed(landed, SPOTIFY, "track"))
 
 
 def _parsable(df: DataFrame) -> DataFrame:
@@ -98,10 +99,17 @@ def _parsable(df: DataFrame) -> DataFrame:
     return df.filter(F.col("problem").isNull() | (F.col("problem") != "unparsable"))
 
 
+def _once_per_landed_row(rows: DataFrame, *cols: Column | str) -> DataFrame:
+    """Project ``cols`` and keep one result per distinct landed row, deduplicating on the key columns and
+    the body's hash so that only the small projected columns are shuffled."""
+    keyed = rows.select("request_key", "fetched_at", F.sha2("body", 256).alias("_body_sha"), *cols)
+    return keyed.dropDuplicates(["request_key", "fetched_at", "_body_sha"]).drop("_body_sha")
+
+
 def artist_split(landed: DataFrame) -> DataFrame:
     """Per distinct Spotify track row whose body carries an artists list: the split artist names."""
-    rows = _parsable(parsed(landed.distinct(), SPOTIFY, "track")).filter(F.col("doc.artists").isNotNull())
-    return rows.select("request_key", "fetched_at", split_artist_names(F.col("doc.artists")).alias("names"))
+    rows = _parsable(parsed(landed, SPOTIFY, "track")).filter(F.col("doc.artists").isNotNull())
+    return _once_per_landed_row(rows, split_artist_names(F.col("doc.artists")).alias("names"))
 
 
 def credit_roles(landed: DataFrame) -> DataFrame:
@@ -114,8 +122,8 @@ def credit_roles(landed: DataFrame) -> DataFrame:
 def release_date_parse(landed: DataFrame) -> DataFrame:
     """Per distinct Spotify track row whose body parses: the release date at its precision."""
     value, precision = F.col("doc.album.release_date"), F.col("doc.album.release_date_precision")
-    return _parsable(parsed(landed.distinct(), SPOTIFY, "track")).select(
-        "request_key", "fetched_at", value.alias("release_date"), precision.alias("precision"),
+    return _once_per_landed_row(
+        _parsable(parsed(landed, SPOTIFY, "track")), value.alias("release_date"), precision.alias("precision"),
         parse_release_date(value, precision).alias("recorded_date"))
 
 
@@ -144,13 +152,12 @@ def spotify_tracks(landed: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------------------- Deezer
 def deezer_chart_tracks(landed: DataFrame) -> DataFrame:
     """Track ids of the latest chart (album_id null) plus each track of its charted albums, repeats kept."""
-    charts = usable(parsed(landed.distinct(), DEEZER, "chart")).filter(F.col("problem").isNull() | (F.col("problem") == "empty"))
-    chart = charts.withColumn("_one", F.lit(1))
+    chart = usable(parsed(landed, DEEZER, "chart")).withColumn("_one", F.lit(1))
     latest = latest_per_key(chart, "_one")
     chart_tracks = latest.select(F.explode("doc.tracks.data").alias("_t")).select(
         F.col("_t.id").alias("track_id"), F.lit(None).cast("long").alias("album_id"))
     album_ids = latest.select(F.explode("doc.albums.data").alias("_a")).select(F.col("_a.id").alias("album_id"))
-    albums = latest_per_key(usable(parsed(landed.distinct(), DEEZER, "album")))
+    albums = latest_per_key(usable(parsed(landed, DEEZER, "album")))
     album_tracks = (
         album_ids.join(albums.withColumn("album_id", F.col("request_key").cast("long")), "album_id")
         .select("album_id", F.explode("doc.tracks.data").alias("_t"))
@@ -160,13 +167,15 @@ def deezer_chart_tracks(landed: DataFrame) -> DataFrame:
 
 
 def _deezer_track_rows(landed: DataFrame) -> DataFrame:
-    return usable(parsed(landed.distinct(), DEEZER, "track"))
+    """Usable Deezer track lookups (repeats included; callers keep one per id)."""
+    return usable(parsed(landed, DEEZER, "track"))
 
 
 def performer_split(landed: DataFrame) -> DataFrame:
+    """Per distinct Deezer track row with a credit: the credit and its performer names."""
     rows = _deezer_track_rows(landed).filter(F.col("doc.artist.name").isNotNull())
     credit = F.col("doc.artist.name")
-    return rows.select("request_key", "fetched_at", credit.alias("credit"), split_credit(credit).alias("names"))
+    return _once_per_landed_row(rows, credit.alias("credit"), split_credit(credit).alias("names"))
 
 
 def deezer_tracks(landed: DataFrame) -> DataFrame:
