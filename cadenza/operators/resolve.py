@@ -317,16 +317,21 @@ keep AS (SELECT k, coalesce(min(CASE WHEN composer_id IS NOT NULL THEN song_id E
 SELECT g.song_id, keep.keep_id FROM g JOIN keep USING (k) WHERE g.song_id <> keep.keep_id
 """
 
-RECORDING_PERFORMER_SETS_SQL = """
+def _performer_sets_sql(recording: str = "recording", bridge: str = "recording_performer",
+                        links: str = "recording_source") -> str:
+    return f"""
 SELECT rp.recording_id, r.song_id, list_sort(list(DISTINCT rp.performer_id)) AS performer_ids
-FROM recording_performer rp JOIN recording r ON r.recording_id = rp.recording_id
-WHERE rp.recording_id IN (SELECT recording_id FROM recording_source)
+FROM {bridge} rp JOIN {recording} r ON r.recording_id = rp.recording_id
+WHERE rp.recording_id IN (SELECT recording_id FROM {links})
 GROUP BY rp.recording_id, r.song_id
 """
 
-# The direct statement: pair every two recordings of a song and keep the first containing one.
-DEDUPE_RECORDINGS_SQL = f"""
-WITH s AS ({RECORDING_PERFORMER_SETS_SQL}),
+
+def _dedupe_recordings_sql(recording: str = "recording", bridge: str = "recording_performer",
+                           links: str = "recording_source") -> str:
+    """The direct statement: pair every two recordings of a song and keep the first containing one."""
+    return f"""
+WITH s AS ({_performer_sets_sql(recording, bridge, links)}),
 pairs AS (
   SELECT a.recording_id, b.recording_id AS keep_id, a.song_id,
          row_number() OVER (PARTITION BY a.recording_id ORDER BY len(b.performer_ids) DESC, b.recording_id) AS rn
@@ -334,6 +339,10 @@ pairs AS (
 SELECT recording_id, keep_id, song_id FROM pairs WHERE rn = 1 AND keep_id <> recording_id
 """
 
+
+RECORDING_PERFORMER_SETS_SQL = _performer_sets_sql()
+DEDUPE_RECORDINGS_SQL = _dedupe_recordings_sql()
+
 DEDUPE_RECORDING_SOURCES_SQL = "SELECT DISTINCT recording_id, source_id, source_song_id FROM recording_source"
 
 MERGE_RECORDING_CHILDREN_SQL = f"""
@@ -354,3 +363,24 @@ LEFT JOIN perf ON perf.recording_id = x.recording_id
 LEFT JOIN links ON links.recording_id = x.recording_id
 LEFT JOIN meas ON meas.recording_id = x.recording_id
 """
+
+# The chained merge, stage by stage on the tables the earlier stages left.
+DEDUPE_CATALOG_SQL = f"""
+WITH pm AS (SELECT performer_id, min(performer_id) OVER (PARTITION BY {_NAME_KEY.format(c='performer_name')}) AS keep_id
+            FROM performer),
+bridge2 AS (SELECT DISTINCT rp.recording_id, coalesce(pm.keep_id, rp.performer_id) AS performer_id
+            FROM recording_performer rp LEFT JOIN pm ON pm.performer_id = rp.performer_id),
+sm AS ({DEDUPE_SONGS_SQL}),
+recording2 AS (SELECT r.recording_id, coalesce(sm.keep_id, r.song_id) AS song_id, r.recorded_date
+               FROM recording r LEFT JOIN sm ON sm.song_id = r.song_id),
+rm AS ({_dedupe_recordings_sql('recording2', 'bridge2', 'recording_source')}),
+links3 AS (SELECT coalesce(rm.keep_id, l.recording_id) AS recording_id, l.source_id, l.source_song_id
+           FROM recording_source l LEFT JOIN rm ON rm.recording_id = l.recording_id),
+g AS ({DUPLICATE_GROUPS_SQL})
+SELECT 'composer' AS stage, (SELECT count(*) FROM g WHERE kind = 'composer') AS groups
+UNION ALL SELECT 'performer', (SELECT count(*) FROM g WHERE kind = 'performer')
+UNION ALL SELECT 'song', (SELECT count(*) FROM g WHERE kind = 'song')
+UNION ALL SELECT 'recording', (SELECT count(*) FROM (SELECT song_id FROM recording2 GROUP BY song_id HAVING count(*) > 1))
+UNION ALL SELECT 'recording_source', (SELECT count(*) FROM (SELECT recording_id, source_id, source_song_id FROM links3
+                                                            GROUP BY ALL HAVING count(*) > 1))
+"""

@@ -1,5 +1,7 @@
 """Merges against reference SQL run in DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from cadenza.operators import resolve
@@ -21,3 +23,9 @@ CASES = {
 def test_merge_matches_reference_sql(spark, sf001, name):
     run, sql = CASES[name]
     assert_same_rows(run(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chained_merge_counts_match_reference_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(resolve_jobs.dedupe_catalog(spark, root), root, resolve.DEDUPE_CATALOG_SQL)
