@@ -216,3 +216,37 @@ UNION
 SELECT l.recording_id, l.source_id, l.source_song_id, CAST(NULL AS TIMESTAMPTZ), 'not_fetched'
 FROM links l WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.source_id = l.source_id AND lk.request_key = l.source_song_id)
 """
+
+# The append stated directly: every existing row, plus each extracted measurement under the next id in
+# (payload key, recording, type, copy) order, the payload key being SHA-256 over the key columns and the
+# body's SHA-256.
+SNAPSHOT_APPEND_SQL = """
+WITH lk AS (SELECT DISTINCT * FROM landed_payload
+            WHERE (kind = 'track' AND source_id IN (1, 2, 4)) OR (kind = 'track_info' AND source_id = 3)),
+ok AS (SELECT * FROM lk WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+       AND json_extract(body, '$.error') IS NULL AND json_extract(body, '$.status') IS NULL),
+raw AS (
+  SELECT source_id, kind, request_key, fetched_at, body, 1 AS t, json_extract_string(body, '$.rank') AS v FROM ok WHERE source_id = 1
+  UNION ALL SELECT source_id, kind, request_key, fetched_at, body, 2, json_extract_string(body, '$.popularity') FROM ok WHERE source_id = 2
+  UNION ALL SELECT source_id, kind, request_key, fetched_at, body, 3, json_extract_string(body, '$.track.playcount') FROM ok WHERE source_id = 3
+  UNION ALL SELECT source_id, kind, request_key, fetched_at, body, 4, json_extract_string(body, '$.track.listeners') FROM ok WHERE source_id = 3
+  UNION ALL SELECT source_id, kind, request_key, fetched_at, body, 5, json_extract_string(body, '$.popularity') FROM ok WHERE source_id = 4),
+vals AS (SELECT *, CASE WHEN regexp_full_match(v, '-?[0-9]+') THEN TRY_CAST(v AS BIGINT) END AS value FROM raw),
+complete AS (SELECT source_id, kind, request_key, fetched_at, body FROM vals GROUP BY ALL HAVING count(value) = count(*)),
+links AS (SELECT rs.recording_id, rs.source_id, rs.source_song_id, count(*) AS copies
+          FROM recording_source rs JOIN source_service s ON s.source_id = rs.source_id GROUP BY ALL),
+m AS (SELECT CAST(v.t AS BIGINT) AS pop_measure_type_id, CAST(v.fetched_at AS TIMESTAMP) AS date, v.value, l.recording_id,
+             sha256(concat_ws(chr(1), CAST(v.source_id AS VARCHAR), v.kind, v.request_key,
+                              CAST(epoch_us(v.fetched_at) AS VARCHAR), sha256(v.body))) AS payload_key,
+             unnest(generate_series(1, l.copies)) AS copy
+      FROM vals v
+      JOIN complete c ON c.source_id = v.source_id AND c.kind = v.kind AND c.request_key = v.request_key
+                     AND c.fetched_at = v.fetched_at AND c.body = v.body
+      JOIN links l ON l.source_id = v.source_id AND l.source_song_id = v.request_key)
+SELECT popularity_measure_id, pop_measure_type_id, date, value, recording_id FROM popularity_measure
+UNION ALL
+SELECT (SELECT max(popularity_measure_id) FROM popularity_measure)
+       + row_number() OVER (ORDER BY payload_key, recording_id, pop_measure_type_id, copy),
+       pop_measure_type_id, date, value, recording_id
+FROM m
+"""

@@ -1,5 +1,7 @@
 """More queries against reference SQL run in DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from cadenza.operators import ingest, rankings, resolve, snapshots
@@ -28,3 +30,9 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     run, sql = CASES[name]
     assert_same_rows(run(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_append_with_its_new_ids_matches_reference_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(snapshot_jobs.snapshot_append(spark, root), root, snapshots.SNAPSHOT_APPEND_SQL)
