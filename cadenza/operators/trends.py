@@ -159,14 +159,22 @@ def change_all_measures(cat: Catalog, entity: str = "composer") -> DataFrame:
 def top_bottom_movers(changes: DataFrame, n: int = 10) -> DataFrame:
     """Per measure, the n largest rises and the n largest falls; a row in both appears once.
 
-    Each side is its own rank filter, so Spark limits every group to n rows map-side before the
-    shuffle instead of sorting all of a measure's rows in one task.
+    Rises order by change descending then id ascending; falls use the exact reverse. Each row is paired
+    with both directions and ranked within (measure, direction) by a signed key, so one rank filter covers
+    both lists: the input is computed once and Spark limits every group to n rows map-side before the
+    shuffle, instead of sorting all of a measure's rows in one task.
     """
-    head = Window.partitionBy("pop_measure_type").orderBy(F.col("avg_change").desc(), F.col("entity_id").asc())
-    tail = Window.partitionBy("pop_measure_type").orderBy(F.col("avg_change").asc(), F.col("entity_id").desc())
-    rises = changes.withColumn("_r", F.row_number().over(head)).filter(F.col("_r") <= n).drop("_r")
-    falls = changes.withColumn("_r", F.row_number().over(tail)).filter(F.col("_r") <= n).drop("_r")
-    return rises.unionByName(falls).distinct().orderBy("pop_measure_type", F.col("avg_change").desc(), "entity_id")
+    direction = F.col("_dir")
+    paired = changes.withColumn("_dir", F.explode(F.array(F.lit(1), F.lit(-1))))
+    w = Window.partitionBy("pop_measure_type", "_dir").orderBy(
+        (-F.col("avg_change") * direction).asc(), (F.col("entity_id") * direction).asc())
+    return (
+        paired.withColumn("_r", F.row_number().over(w))
+        .filter(F.col("_r") <= n)
+        .drop("_r", "_dir")
+        .distinct()
+        .orderBy("pop_measure_type", F.col("avg_change").desc(), "entity_id")
+    )
 
 
 def popularity_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
