@@ -122,38 +122,36 @@ def _cols(entity_id: str, entity_name: str) -> list[str]:
     return [c.format(id=entity_id, name=entity_name) for c in CHANGE_COLUMNS]
 
 
-def composer_change(cat: Catalog, measure: int | None) -> DataFrame:
+def composer_change(cat: Catalog, measure: int | None, ordered: bool = True) -> DataFrame:
     """Mean change of each composer's recordings on ``measure`` (all measures when None); a recording
     counts once per qualifying source, null changes are counted but not averaged."""
     changes = recording_change_all(cat.popularity_measure, cat.recording_source, measure)
-    return _entity_change(changes, _composer_of_recording(cat), "composer_id", "composer_name").select(
-        *_cols("composer_id", "composer_name")
-    ).orderBy(F.col("avg_change").desc_nulls_last(), "composer_id")
+    out = _entity_change(changes, _composer_of_recording(cat), "composer_id", "composer_name").select(
+        *_cols("composer_id", "composer_name"))
+    return out.orderBy(F.col("avg_change").desc_nulls_last(), "composer_id") if ordered else out
 
 
-def performer_change(cat: Catalog, measure: int | None) -> DataFrame:
+def performer_change(cat: Catalog, measure: int | None, ordered: bool = True) -> DataFrame:
     """Mean change of each performer's recordings on ``measure`` (all measures when None)."""
     changes = recording_change_all(cat.popularity_measure, cat.recording_source, measure)
-    return _entity_change(changes, _performer_of_recording(cat), "performer_id", "performer_name").select(
-        *_cols("performer_id", "performer_name")
-    ).orderBy(F.col("avg_change").desc_nulls_last(), "performer_id")
+    out = _entity_change(changes, _performer_of_recording(cat), "performer_id", "performer_name").select(
+        *_cols("performer_id", "performer_name"))
+    return out.orderBy(F.col("avg_change").desc_nulls_last(), "performer_id") if ordered else out
 
 
-def change_all_measures(cat: Catalog, entity: str = "composer") -> DataFrame:
-    """Composer (or performer) changes for all five measures in one aggregation, complete rows only."""
+def change_all_measures(cat: Catalog, entity: str = "composer", ordered: bool = True) -> DataFrame:
+    """Composer (or performer) changes for all five measures in one aggregation, complete rows only.
+    ``ordered=False`` leaves out the final sort when another step consumes the rows."""
     if entity == "composer":
-        df = composer_change(cat, None).withColumnRenamed("composer_id", "entity_id").withColumnRenamed(
+        df = composer_change(cat, None, ordered=False).withColumnRenamed("composer_id", "entity_id").withColumnRenamed(
             "composer_name", "entity_name")
     elif entity == "performer":
-        df = performer_change(cat, None).withColumnRenamed("performer_id", "entity_id").withColumnRenamed(
+        df = performer_change(cat, None, ordered=False).withColumnRenamed("performer_id", "entity_id").withColumnRenamed(
             "performer_name", "entity_name")
     else:
         raise ValueError(f"entity must be 'composer' or 'performer', not {entity!r}")
-    return (
-        df.filter(F.col("pop_measure_type").isin(*MEASURE_TYPES))
-        .dropna(how="any")
-        .orderBy(F.col("avg_change").desc(), "pop_measure_type", "entity_id")
-    )
+    out = df.filter(F.col("pop_measure_type").isin(*MEASURE_TYPES)).dropna(how="any")
+    return out.orderBy(F.col("avg_change").desc(), "pop_measure_type", "entity_id") if ordered else out
 
 
 def top_bottom_movers(changes: DataFrame, n: int = 10) -> DataFrame:

@@ -99,7 +99,7 @@ def change_all_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_bottom_movers(spark: SparkSession, root: str) -> DataFrame:
-    return trends.top_bottom_movers(change_all_measures(spark, root), TOP_N)
+    return trends.top_bottom_movers(trends.change_all_measures(load_catalog(spark, root), "composer", ordered=False), TOP_N)
 
 
 def popularity_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -138,9 +138,9 @@ def popularity_reports(spark: SparkSession, root: str) -> DataFrame:
             "_m", F.col("pop_measure_type_id").cast("string")),
         "song_history": rankings.song_history(cat, HISTORY_TITLE).withColumn(
             "_m", F.col("pop_measure_type_id").cast("string")),
-        "composer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "composer"), TOP_N).withColumn(
+        "composer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "composer", False), TOP_N).withColumn(
             "_m", F.col("pop_measure_type").cast("string")),
-        "performer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "performer"), TOP_N).withColumn(
+        "performer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "performer", False), TOP_N).withColumn(
             "_m", F.col("pop_measure_type").cast("string")),
     }
     framed = [

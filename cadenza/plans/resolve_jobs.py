@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.catalog import load_catalog
 from cadenza.operators import resolve
-from cadenza.session import job_output_dir
+from cadenza.session import cut_lineage, job_output_dir
 from cadenza.sources import catalog_store
 
 
@@ -38,7 +38,8 @@ def dedupe_recordings(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_recording_children(spark: SparkSession, root: str) -> DataFrame:
     cat = load_catalog(spark, root)
-    merged = resolve.apply_recording_merge(cat, resolve.dedupe_recordings_mapping(cat))
+    # The mapping feeds four repoints; materialise it once instead of recomputing its shuffles.
+    merged = resolve.apply_recording_merge(cat, cut_lineage(resolve.dedupe_recordings_mapping(cat)))
     return resolve.merged_recording_summary(merged)
 
 
