@@ -131,8 +131,10 @@ def spotify_staging(landed: DataFrame, keyword: str = PLAYLIST_KEYWORD) -> tuple
     """(staged, rejects): one staged track per chosen id with a usable lookup; tracks without artists
     go to rejects with reason 'no_artists'."""
     ids = playlist_track_ids(landed, playlist_filter(landed, keyword))
-    lookups = latest_per_key(_spotify_track_rows(landed).filter(F.col("problem").isNull()))
-    found = lookups.join(ids.withColumnRenamed("track_id", "request_key"), "request_key", "left_semi")
+    # Keep only lookups of chosen tracks before picking the latest one per track.
+    wanted = _spotify_track_rows(landed).filter(F.col("problem").isNull()).join(
+        ids.withColumnRenamed("track_id", "request_key"), "request_key", "left_semi")
+    found = latest_per_key(wanted)
     names = split_artist_names(F.col("doc.artists"))
     with_names = found.withColumn("_names", names)
     staged = with_names.filter(F.size("_names") > 0).select(*_staged(
@@ -181,7 +183,9 @@ def performer_split(landed: DataFrame) -> DataFrame:
 def deezer_tracks(landed: DataFrame) -> DataFrame:
     """One staged track per chart or album occurrence whose track lookup is usable."""
     ids = deezer_chart_tracks(landed).select(F.col("track_id").cast("string").alias("request_key"))
-    lookups = latest_per_key(_deezer_track_rows(landed).filter(F.col("problem").isNull()))
+    # Keep only lookups of listed tracks before picking the latest one per track.
+    lookups = latest_per_key(_deezer_track_rows(landed).filter(F.col("problem").isNull()).join(
+        ids.distinct(), "request_key", "left_semi"))
     credit = F.col("doc.artist.name")
     return ids.join(lookups, "request_key").select(*_staged(
         DEEZER, F.col("request_key"), F.col("doc.title"), F.lit(None),
