@@ -281,8 +281,8 @@ PERFORMER_CHANGE_ALL_MEASURES_SQL = "SELECT * FROM (" + " UNION ALL ".join(
 ) + ") WHERE pop_measure_type IS NOT NULL AND entity_id IS NOT NULL AND entity_name IS NOT NULL " \
     "AND min_date IS NOT NULL AND max_date IS NOT NULL AND avg_change IS NOT NULL AND num_recordings IS NOT NULL"
 
-TOP_BOTTOM_MOVERS_SQL = f"""
-WITH c AS ({CHANGE_ALL_MEASURES_SQL}),
+_MOVERS_SQL = """
+WITH c AS ({changes}),
 h AS (SELECT *, row_number() OVER (PARTITION BY pop_measure_type ORDER BY avg_change DESC, entity_id) AS hr,
              row_number() OVER (PARTITION BY pop_measure_type ORDER BY avg_change ASC, entity_id DESC) AS tr FROM c)
 SELECT pop_measure_type, entity_id, entity_name, min_date, max_date, avg_change, num_recordings
@@ -290,3 +290,6 @@ FROM h WHERE hr <= 10 UNION
 SELECT pop_measure_type, entity_id, entity_name, min_date, max_date, avg_change, num_recordings
 FROM h WHERE tr <= 10
 """
+
+TOP_BOTTOM_MOVERS_SQL = _MOVERS_SQL.format(changes=CHANGE_ALL_MEASURES_SQL)
+PERFORMER_MOVERS_SQL = _MOVERS_SQL.format(changes=PERFORMER_CHANGE_ALL_MEASURES_SQL)

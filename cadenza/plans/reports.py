@@ -117,6 +117,11 @@ def catalog_orphans(spark: SparkSession, root: str, quarantine_dir: str | None =
     return check.report
 
 
+def performer_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Per measure, the performers with the largest rise and the largest fall in popularity."""
+    return trends.top_bottom_movers(trends.change_all_measures(load_catalog(spark, root), "performer", ordered=False), TOP_N)
+
+
 def performer_change_all_measures(spark: SparkSession, root: str) -> DataFrame:
     """Performer popularity changes for all five measures, complete rows only, sorted by change."""
     return trends.change_all_measures(load_catalog(spark, root), "performer")

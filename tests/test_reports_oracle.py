@@ -42,3 +42,7 @@ def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
 
 def test_performer_changes_for_all_measures_match_reference_sql(spark, sf001):
     assert_same_rows(reports.performer_change_all_measures(spark, sf001), sf001, trends.PERFORMER_CHANGE_ALL_MEASURES_SQL)
+
+
+def test_performer_movers_match_reference_sql(spark, sf001):
+    assert_same_rows(reports.performer_movers(spark, sf001), sf001, trends.PERFORMER_MOVERS_SQL)
