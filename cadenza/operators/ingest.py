@@ -405,3 +405,32 @@ n AS (SELECT song_id, recorded_date, (SELECT max(recording_id) FROM recording)
 SELECT m.song_id, m.recorded_date, coalesce(m.rid, n.nid) AS recording_id, m.rid IS NULL AS is_new
 FROM m LEFT JOIN n ON n.song_id = m.song_id AND n.recorded_date IS NOT DISTINCT FROM m.recorded_date
 """
+
+# The shred stated directly: staged rows numbered in column order; new songs, recordings and composers
+# follow that order; Deezer names reuse or share ids as in PERFORMER_GET_OR_CREATE_SQL; every other
+# credited name gets the next id after those, in (row, position) order.
+CATALOG_SHRED_SQL = f"""
+WITH staged AS (
+  SELECT * FROM ({SPOTIFY_TRACKS_SQL}) UNION ALL SELECT * FROM ({DEEZER_TRACKS_SQL})
+  UNION ALL SELECT * FROM ({LASTFM_TRACKS_SQL}) UNION ALL SELECT * FROM ({TIDAL_TRACKS_SQL})),
+numbered AS (SELECT *, row_number() OVER (ORDER BY source_id NULLS FIRST, source_song_id NULLS FIRST,
+                title NULLS FIRST, composer_name NULLS FIRST, performers NULLS FIRST, recorded_date NULLS FIRST,
+                date_precision NULLS FIRST) AS rn FROM staged),
+composers AS (SELECT rn, (SELECT max(composer_id) FROM composer) + row_number() OVER (ORDER BY rn) AS composer_id
+              FROM numbered WHERE composer_name IS NOT NULL),
+credits AS (SELECT rn, source_id, unnest(performers) AS performer_name, unnest(range(1, len(performers) + 1)) AS pos
+            FROM numbered),
+deezer_ids AS ({PERFORMER_GET_OR_CREATE_SQL}),
+new_deezer AS (SELECT count(DISTINCT performer_id) AS n FROM deezer_ids WHERE is_new),
+others AS (SELECT rn, pos, (SELECT max(performer_id) FROM performer) + (SELECT n FROM new_deezer)
+                           + row_number() OVER (ORDER BY rn, pos) AS performer_id
+           FROM credits WHERE source_id <> 1),
+credited AS (SELECT c.rn, c.pos, d.performer_id FROM credits c JOIN deezer_ids d ON d.performer_name = c.performer_name
+             WHERE c.source_id = 1
+             UNION ALL SELECT rn, pos, performer_id FROM others),
+ids AS (SELECT rn, list(performer_id ORDER BY pos) AS performer_ids FROM credited GROUP BY rn)
+SELECT n.source_id, n.source_song_id, n.title, n.composer_name, n.performers, n.recorded_date,
+       (SELECT max(song_id) FROM song) + n.rn AS song_id, (SELECT max(recording_id) FROM recording) + n.rn AS recording_id,
+       c.composer_id, coalesce(i.performer_ids, []) AS performer_ids
+FROM numbered n LEFT JOIN composers c ON c.rn = n.rn LEFT JOIN ids i ON i.rn = n.rn
+"""
