@@ -141,3 +141,22 @@ WHERE doc IS NOT NULL AND json_type(doc) = 'OBJECT'
   AND NOT (kind = 'chart' AND coalesce(json_array_length(doc, '$.tracks.data'), 0) = 0
            AND coalesce(json_array_length(doc, '$.albums.data'), 0) = 0)
 """
+
+# Reference SQL (DuckDB): dropped rows by reason, counting identical copies beyond the first as duplicates.
+PAYLOAD_SCAN_REPORT_SQL = """
+WITH c AS (SELECT source_id, kind, request_key, fetched_at, body, count(*) AS n FROM landed_payload GROUP BY ALL),
+v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM c),
+r AS (SELECT CASE
+        WHEN vb IS NULL OR json_type(vb) <> 'OBJECT' THEN 'unparsable'
+        WHEN json_extract(vb, '$.error') IS NOT NULL OR json_extract(vb, '$.status') IS NOT NULL THEN 'error'
+        WHEN kind IN ('user_playlists', 'playlist_items', 'playlist_tracks') AND coalesce(json_array_length(vb, '$.items'), 0) = 0
+          THEN 'empty'
+        WHEN kind = 'tag_page' AND coalesce(json_array_length(vb, '$.tracks.track'), 0) = 0 THEN 'empty'
+        WHEN kind = 'album' AND coalesce(json_array_length(vb, '$.tracks.data'), 0) = 0 THEN 'empty'
+        WHEN kind = 'chart' AND coalesce(json_array_length(vb, '$.tracks.data'), 0) = 0
+             AND coalesce(json_array_length(vb, '$.albums.data'), 0) = 0 THEN 'empty' END AS reason
+      FROM v)
+SELECT 'duplicate' AS reason, CAST(sum(n - 1) AS BIGINT) AS rows FROM c HAVING sum(n - 1) > 0
+UNION ALL
+SELECT reason, count(*) FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""

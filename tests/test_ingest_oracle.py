@@ -1,5 +1,7 @@
 """Service loads and snapshots against reference SQL run in DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from cadenza.operators import ingest, snapshots
@@ -42,3 +44,9 @@ def test_load_matches_reference_sql_on_odd_rows(spark, odd, name):
 def test_redelivery_dedupe_stream_equals_distinct(spark, sf001, scratch):
     out = snapshot_jobs.payload_redelivery_dedupe(spark, sf001, f"{scratch}/out", f"{scratch}/ck")
     assert_same_rows(out, sf001, payload_stream.PAYLOAD_REDELIVERY_DEDUPE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drop_report_matches_reference_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(ingest_jobs.payload_scan_report(spark, root), root, payloads.PAYLOAD_SCAN_REPORT_SQL)
