@@ -60,6 +60,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
             results.append(sorted(map(tuple, resolve_jobs.dedupe_recordings(spark, sf001).collect())))
             results.append(sorted(map(tuple, backfill_jobs.backfill_apply(spark, sf001).collect())))
-        assert results[0] == results[2] and results[1] == results[3]
+            results.append(sorted(map(repr, ingest_jobs.catalog_shred(spark, sf001).collect())))
+        assert results[0] == results[3] and results[1] == results[4] and results[2] == results[5]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
