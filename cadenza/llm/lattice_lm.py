@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.texts import batch_texts, in_fold, map_texts
+from cadenza.llm.texts import batch_texts, in_fold, map_texts, small_batches
 from cadenza.session import cut_lineage
 
 OWN = 2000.0  # tokens of a text that weigh as much as the whole corpus in its probabilities
@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, vocabulary: str, parts: int = 5, part: int = 1,
     def rare(batches):
         pieces, common = shared.value
         lattice, spelled = Lattice(pieces.pieces), {}
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [Counter(w for w in t.lower().split() if w not in common) for t in batch_texts(batch.column(2))]
             if len(spelled) > 500_000:
                 spelled.clear()

@@ -1,13 +1,16 @@
 """Packing of documents into training sequences of fixed length, beside their lexical neighbours.
 
-Documents become token ids and are dealt into shards by their most telling token. Each shard is one BM25
-inverted index. Starting from a seed document, its best unused neighbours fill the window; the document that
+Documents become token ids and are dealt into shards by their rarest token: vocabularies of merged pairs number
+frequent tokens first, so that is the highest id. Each shard is one BM25 inverted index. Starting from a seed document, its best unused neighbours fill the window; the document that
 does not fit is cut, and its rest is the seed of the next window. Document frequencies cover the whole corpus.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -17,47 +20,60 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.texts import batch_texts
+from cadenza.llm.texts import batch_texts, small_batches
 from cadenza.session import cut_lineage
 
 SHARD_TOKENS = 2_000_000  # of a shard on average; tasks hold one shard each
 K1, B = 1.2, 0.75  # how BM25 damps repeated tokens and long documents
+# A word of Latin letters and the punctuation after it, without apostrophes, which may belong to a word.
+PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!#-&(-/:;=?@\[-`{-~]*)")
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class Statistics(NamedTuple):
-    """Inverse document frequency of every token id, and the mean document length."""
+    """Inverse document frequency of every token id, at most zero for those of half the documents or more, and the mean document length."""
 
     rarity: np.ndarray
     mean_length: float
 
 
+@lru_cache(maxsize=1)  # a worker process keeps what it has looked up for its next tasks
 def text_tokenizer(spec: str, end_id: int):
-    """A function from texts to token ids as little-endian 32-bit bytes, each ended by ``end_id``.
+    """A function from texts to arrays of token ids, each ended by ``end_id``, in the smallest unsigned type.
 
-    The tokenizer must drop white space, so that the parts of a text between spaces can be looked up one by one.
+    The tokenizer must drop white space and case and part letters from ASCII punctuation, so that the parts of a
+    text between spaces, and plain words with their punctuation, can be looked up one by one.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_str(spec), {}
-    end = np.array([end_id], dtype="<u4").tobytes()
+    kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+    end = np.array([end_id], dtype=kind).tobytes()
 
-    def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > 400_000:
+    def learn(parts: set[str]) -> None:
+        new = list(parts.difference(known))
+        for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[part] = array(kind.char, found.ids).tobytes()
+
+    def encode(texts: list[bytes]) -> list[np.ndarray]:
+        if len(known) > 800_000:
             known.clear()
         split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
-        if new := list({w for words in split for w in words}.difference(known)):
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) + end for words in split]
+        new = {part for parts in split for part in parts}.difference(known)
+        plain = {part: (m[1].lower(), m[2]) for part in new if (m := PLAIN.fullmatch(part))}
+        learn({half for halves in plain.values() for half in halves} | new.difference(plain))
+        known.update({part: known[word] + known[signs] for part, (word, signs) in plain.items()})
+        return [np.frombuffer(b"".join(map(known.__getitem__, parts)) + end, dtype=kind) for parts in split]
 
     return encode
 
 
 def bm25_weights(ids: np.ndarray, statistics: Statistics) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens of a document and their BM25 weights."""
+    """The distinct tokens of a document that under half of all documents hold, and their BM25 weights."""
     tokens, times = np.unique(ids, return_counts=True)
+    telling = statistics.rarity[tokens] > 0
+    tokens, times = tokens[telling], times[telling]
     damped = times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / statistics.mean_length))
     return tokens, statistics.rarity[tokens] * damped
 
@@ -122,16 +138,23 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, id_co
 
     def encode(batches):
         run = text_tokenizer(shared.value, end_id)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(run(batch_texts(batch.column(1))), type=pa.binary())], ["id", "ids"])
+        for batch in small_batches(batches):
+            found = run(batch_texts(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([x.tobytes() for x in found], type=pa.binary()),
+                pa.array([x.itemsize for x in found], type=pa.int32()), pa.array([int(x.max()) for x in found], type=pa.int64()),
+            ], ["id", "ids", "width", "rarest"])
+
+    encoded = cut_lineage(docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, ids binary, width int, rarest long"))
 
-    encoded = cut_lineage(docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, ids binary"))
+    def read(batch):
+        kinds = {2: "<u2", 4: "<u4"}
+        return [np.frombuffer(x, dtype=kinds[w]) for x, w in zip(*(batch.column(c).to_pylist() for c in ("ids", "width")), strict=True)]
 
     def frequencies(batches):
         counts, total, rows = np.zeros(0, dtype=np.int64), 0, 0
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                found = np.frombuffer(ids, dtype="<u4")
+            for found in read(batch):
                 distinct = np.unique(found)
                 counts = np.pad(counts, (0, max(int(distinct[-1]) + 1 - len(counts), 0)))
                 counts[distinct] += 1
@@ -139,38 +162,29 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, id_co
         used = np.flatnonzero(counts)
         yield pa.record_batch({"token": np.concatenate([used, [-1, -2]]), "n": np.concatenate([counts[used], [total, rows]])})
 
-    sums = dict(encoded.select("ids").mapInArrow(frequencies, "token long, n long").groupBy("token").agg(F.sum("n")).collect())
+    sums = dict(encoded.select("ids", "width").mapInArrow(frequencies, "token long, n long").groupBy("token").agg(F.sum("n")).collect())
     total, rows = sums.pop(-1, 0), sums.pop(-2, 0)
     rarity = np.zeros(max(sums, default=0) + 1)
-    rarity[list(sums)] = [np.log(1 + (rows - n + 0.5) / (n + 0.5)) for n in sums.values()]
+    rarity[list(sums)] = [np.log((rows - n + 0.5) / (n + 0.5)) for n in sums.values()]
     statistics = spark.sparkContext.broadcast(Statistics(rarity, total / max(rows, 1)))
 
-    def place(batches):
-        for batch in batches:
-            telling = []
-            for ids in batch.column(1).to_pylist():
-                tokens, weights = bm25_weights(np.frombuffer(ids, dtype="<u4"), statistics.value)
-                telling.append(int(tokens[weights.argmax()]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(telling, type=pa.int64())], ["id", "ids", "telling"])
-
     def fill(batches):
         ids, documents = [], []
         for batch in batches:
             ids.append(batch.column(0))
-            documents += [np.frombuffer(x, dtype="<u4") for x in batch.column(1).to_pylist()]
+            documents += read(batch)
         if not documents:
             return
         found = np.array(arrange(documents, statistics.value, window), dtype=np.int64)
         document, start, length, sequence, offset = found.T
-        sums = [crc32(documents[d][a : a + n]) for d, a, n, *_ in found.tolist()]
+        sums = [crc32(documents[d][a : a + n].astype("<u4")) for d, a, n, *_ in found.tolist()]
         first = TaskContext.get().partitionId() << 33
         owners = pa.chunked_array(ids).combine_chunks().take(pa.array(document))
         sizes = np.array([len(d) for d in documents], dtype=np.int64)
         columns = [owners, *map(pa.array, (start, length, np.array(sums, dtype=np.int64), sizes[document], first + sequence, offset))]
         yield pa.RecordBatch.from_arrays(columns, names=[id_col, *(p.split()[0] for p in PIECES.split(", "))])
 
-    # The hash spreads documents that share their most telling token, such as copies, over several shards.
-    order = ["telling", F.xxhash64("ids", "id")]
-    placed = encoded.mapInArrow(place, f"id {kind}, ids binary, telling long")
-    shards = placed.repartitionByRange(total // SHARD_TOKENS + 1, *order).sortWithinPartitions(*order)
-    return shards.select("id", "ids").mapInArrow(fill, f"`{id_col}` {kind}, {PIECES}")
+    # The hash spreads documents that share their rarest token, such as copies, over several shards.
+    order = ["rarest", F.xxhash64("ids", "id")]
+    shards = encoded.repartitionByRange(total // SHARD_TOKENS + 1, *order).sortWithinPartitions(*order)
+    return shards.select("id", "ids", "width").mapInArrow(fill, f"`{id_col}` {kind}, {PIECES}")

@@ -27,6 +27,13 @@ def batch_texts(column: pa.Array) -> Texts:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that the words of few texts are in memory together."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_texts(docs: DataFrame, keep: list[str], text_col: str, results: str,
               start: Callable[[], Callable[[Texts], list]]) -> DataFrame:
     """One row per document: the ``keep`` columns and the ``results`` columns (a DDL string).
@@ -40,7 +47,7 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, results: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = compute(batch_texts(batch.column(len(keep))))
             arrays = [pa.array(c, type=k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *arrays], names=schema.names)
