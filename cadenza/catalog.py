@@ -29,6 +29,7 @@ class Catalog:
         if unknown or missing:
             raise TypeError(f"catalog tables: unknown {sorted(unknown)}, missing {sorted(missing)}")
         self._items = dict(tables)
+        self.stored: dict[str, str] = {}  # where the tables lie that are just as they were read
 
     def __getattr__(self, name: str) -> DataFrame:
         items = self.__dict__.get("_items", {})
@@ -41,7 +42,9 @@ class Catalog:
         return value
 
     def replace(self, **tables: DataFrame) -> "Catalog":
-        return Catalog(**{**self._items, **tables})
+        changed = Catalog(**{**self._items, **tables})
+        changed.stored = {name: path for name, path in self.stored.items() if name not in tables}
+        return changed
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in CATALOG_TABLES}
@@ -103,10 +106,17 @@ def load_table(spark: SparkSession, path: str, name: str, schema: T.StructType |
 
 def load_catalog(spark: SparkSession, root: str) -> Catalog:
     """Load the nine catalog tables from a flat folder of ``<table>.parquet`` files."""
+    return open_catalog(spark, {name: table_path(root, name) for name in CATALOG_TABLES})
+
+
+def open_catalog(spark: SparkSession, paths: dict[str, str]) -> Catalog:
+    """A catalog whose tables lie at ``paths``."""
     def loader(name: str) -> Callable[[], DataFrame]:
-        return lambda: load_table(spark, table_path(root, name), name)
+        return lambda: load_table(spark, paths[name], name)
 
-    return Catalog(**{name: loader(name) for name in CATALOG_TABLES})
+    cat = Catalog(**{name: loader(name) for name in CATALOG_TABLES})
+    cat.stored = dict(paths)
+    return cat
 
 
 def load_input(spark: SparkSession, root: str, name: str) -> DataFrame:

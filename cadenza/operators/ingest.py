@@ -161,7 +161,7 @@ def deezer_chart_tracks(landed: DataFrame) -> DataFrame:
     album_ids = latest.select(F.explode("doc.albums.data").alias("_a")).select(F.col("_a.id").alias("album_id"))
     albums = latest_per_key(usable(parsed(landed, DEEZER, "album")))
     album_tracks = (
-        album_ids.join(albums.withColumn("album_id", F.col("request_key").cast("long")), "album_id")
+        album_ids.join(albums, F.col("album_id").cast("string") == albums["request_key"])
         .select("album_id", F.explode("doc.tracks.data").alias("_t"))
         .select(F.col("_t.id").alias("track_id"), "album_id")
     )
@@ -175,7 +175,8 @@ def _deezer_track_rows(landed: DataFrame) -> DataFrame:
 
 def performer_split(landed: DataFrame) -> DataFrame:
     """Per distinct Deezer track row with a credit: the credit and its performer names."""
-    rows = _deezer_track_rows(landed).filter(F.col("doc.artist.name").isNotNull())
+    parses = F.col("problem").isNull() | (F.col("problem") != "unparsable")
+    rows = parsed(landed, DEEZER, "track").filter(parses & F.col("doc.artist.name").isNotNull())
     credit = F.col("doc.artist.name")
     return _once_per_landed_row(rows, credit.alias("credit"), split_credit(credit).alias("names"))
 

@@ -75,7 +75,8 @@ def catalog_shred(cat: Catalog, staged: DataFrame) -> ShredResult:
                            ["_row"], composer_base, "composer_id")
     rows = rows.join(composers.select("_row", "composer_id"), "_row", "left")
 
-    credits = rows.select("_row", "source_id", F.posexplode("performers").alias("_pos", "performer_name"))
+    credits = rows.select("_row", "source_id", F.posexplode("performers").alias("_pos", "performer_name")).filter(
+        F.col("performer_name").isNotNull())
     deezer = credits.filter(F.col("source_id") == DEEZER)
     reused = cut_lineage(performer_get_or_create(cat.performer, deezer))
     n_new_deezer = reused.filter("is_new").select("performer_id").distinct().count()

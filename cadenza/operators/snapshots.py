@@ -41,22 +41,24 @@ def payload_key() -> Column:
                               F.unix_micros("fetched_at").cast("string"), F.sha2("body", 256)), 256)
 
 
-def _number(raw: Column) -> Column:
-    return F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast("bigint"))
+def _number(raw: Column, name: str) -> Column:
+    """A JSON integer or a string of decimal digits; only the former may be negative."""
+    negative = raw.rlike(r"^-[0-9]+\z") & F.col("body").rlike(rf'"{name}"\s*:\s*-[0-9]')
+    return F.when(raw.rlike(r"^[0-9]+\z") | negative, raw.try_cast("bigint"))
 
 
 def _values(source_id: int, doc: Column) -> Column:
     """array<struct<pop_measure_type_id, value>> read from a parsed lookup of this service."""
     if source_id == DEEZER:
-        pairs = [(1, doc["rank"])]
+        pairs = [(1, "rank", doc["rank"])]
     elif source_id == SPOTIFY:
-        pairs = [(2, doc["popularity"])]
+        pairs = [(2, "popularity", doc["popularity"])]
     elif source_id == LASTFM:
-        pairs = [(3, doc["track"]["playcount"]), (4, doc["track"]["listeners"])]
+        pairs = [(3, "playcount", doc["track"]["playcount"]), (4, "listeners", doc["track"]["listeners"])]
     else:
-        pairs = [(5, doc["popularity"])]
-    return F.array(*[F.struct(F.lit(t).cast("long").alias("pop_measure_type_id"), _number(v).alias("value"))
-                     for t, v in pairs])
+        pairs = [(5, "popularity", doc["popularity"])]
+    return F.array(*[F.struct(F.lit(t).cast("long").alias("pop_measure_type_id"), _number(v, name).alias("value"))
+                     for t, name, v in pairs])
 
 
 def parsed_lookups(landed: DataFrame) -> DataFrame:
@@ -133,28 +135,27 @@ def rejects_from_lookups(worklist: DataFrame, lookups: DataFrame, include_unfetc
 class AppendResult:
     fact: DataFrame  # the whole fact after the append
     appended: DataFrame  # the new rows, with their ids
-    ledger: DataFrame  # payload keys applied so far
+    ledger: DataFrame  # payloads applied so far, for each recording
 
 
-LEDGER_SCHEMA = "payload_key string"
+LEDGER_SCHEMA = "payload_key string, recording_id bigint"
 
 
 def snapshot_append(fact: DataFrame, worklist: DataFrame, landed: DataFrame | None, ledger: DataFrame | None = None,
                     base_id: int | None = None, lookups: DataFrame | None = None) -> AppendResult:
-    """Append the measurements of payloads not yet in ``ledger``; new ids continue after the largest
+    """Append the measurements of payloads not yet in ``ledger`` for a recording; new ids continue after the largest
     existing id in a stable order of (payload, recording, type, copy). Existing rows are untouched.
     ``lookups`` may be given instead of ``landed`` when the payloads are already parsed."""
     spark = fact.sparkSession
     lookups = lookups if lookups is not None else parsed_lookups(landed)
-    ledger = (ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)).select("payload_key")
+    ledger = (ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)).select("payload_key", "recording_id")
     measured = extract_from_lookups(worklist, lookups, with_key=True)
-    fresh = measured.join(ledger.select(F.col("payload_key").alias("_payload")), "_payload", "left_anti")
+    fresh = measured.join(ledger.withColumnRenamed("payload_key", "_payload"), ["_payload", "recording_id"], "left_anti")
     base = base_id if base_id is not None else max_id(fact, "popularity_measure_id")
     appended = assign_ids(fresh, ["_payload", "recording_id", "pop_measure_type_id", "_copy"], base,
                           "popularity_measure_id").select(
         "popularity_measure_id", "pop_measure_type_id", "date", "value", "recording_id")
-    applied = lookups.select(F.col("_payload").alias("payload_key"))
-    new_ledger = ledger.unionByName(applied.join(ledger, "payload_key", "left_anti"))
+    new_ledger = ledger.unionByName(fresh.select(F.col("_payload").alias("payload_key"), "recording_id").distinct())
     whole = fact.select("popularity_measure_id", "pop_measure_type_id", "date", "value", "recording_id").unionByName(appended)
     return AppendResult(whole, appended, new_ledger)
 

@@ -49,5 +49,5 @@ def composer_backfill_job(spark: SparkSession, root: str, catalog_root: str | No
     catalog_root = catalog_root or job_output_dir(spark, "backfill-catalog")
     cat, results = _inputs(spark, root)
     result, metrics = backfill.composer_backfill(cat, results)
-    catalog_store.write_catalog(result.catalog, catalog_root, extra={"backfill_applied": result.applied})
+    catalog_store.write_catalog(result.catalog, catalog_root, extra={"backfill_applied": result.applied}, reuse=True)
     return metrics

@@ -93,7 +93,7 @@ def _load_service(spark: SparkSession, root: str, catalog_root: str | None, name
     catalog_root = catalog_root or job_output_dir(spark, f"{name}-catalog")
     result = shred.catalog_shred(_seeded(load_catalog(spark, root)), staged)
     extra = {"ingest_rejects": rejects} if rejects is not None else {}
-    catalog_store.write_catalog(result.catalog, catalog_root, extra=extra)
+    catalog_store.write_catalog(result.catalog, catalog_root, extra=extra, reuse=True)
     return staged
 
 
@@ -127,7 +127,7 @@ def catalog_ingest_all(spark: SparkSession, root: str, catalog_root: str | None
     """Stage all four services into one new catalog version with one rejects table; per-service counts."""
     catalog_root = catalog_root or job_output_dir(spark, "ingest-all-catalog")
     cat, counts, rejects = ingest_all(spark, root)
-    catalog_store.write_catalog(cat, catalog_root, extra={"ingest_rejects": rejects})
+    catalog_store.write_catalog(cat, catalog_root, extra={"ingest_rejects": rejects}, reuse=True)
     return counts
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
-from cadenza.catalog import load_catalog, load_input
+from cadenza.catalog import Catalog, fact_columns, load_catalog, load_input, table_path
 from cadenza.functions.ids import max_id
 from cadenza.operators import snapshots
-from cadenza.session import job_output_dir
+from cadenza.session import cut_lineage, job_output_dir
+from cadenza.sources.catalog_store import is_folder, list_names
 from cadenza.streaming import payload_stream
 
 APPENDED_COLUMNS = ["pop_measure_type_id", "date", "value", "recording_id"]
@@ -45,17 +45,28 @@ def popularity_snapshot_batch(spark: SparkSession, root: str, store: str | None
     store = store or job_output_dir(spark, "snapshot-store")
     cat, landed, worklist = _inputs(spark, root)
     run = _next_run(spark, store)
-    payload_stream.append_run(spark, store, run, snapshots.parsed_lookups(landed), worklist,
-                              max_id(cat.popularity_measure, "popularity_measure_id"))
-    return spark.read.parquet(f"{store}/appended/run={run}").select(*APPENDED_COLUMNS)
+    lookups = cut_lineage(snapshots.parsed_lookups(landed))  # parsed once for measurements, rejects and ledger
+    payload_stream.append_run(spark, store, run, lookups, worklist, max_id(cat.popularity_measure, "popularity_measure_id"))
+    return spark.read.schema(payload_stream.FACT_SCHEMA).parquet(f"{store}/appended/run={run}").select(*APPENDED_COLUMNS)
 
 
-def _next_run(spark: SparkSession, store: str) -> int:
-    try:
-        last = spark.read.parquet(f"{store}/ledger").agg({"run": "max"}).first()[0]
-    except AnalysisException:
-        last = None
-    return 0 if last is None else int(last) + 1
+def catalog_with_snapshots(spark: SparkSession, root: str, store: str) -> Catalog:
+    """The catalog whose fact also holds what batch and streaming runs appended to ``store``, for reports, merges
+    and the next published version."""
+    cat = load_catalog(spark, root)
+    return cat.replace(popularity_measure=fact_columns(cat.popularity_measure).unionByName(payload_stream.read_appended(spark, store)))
+
+
+def _next_run(spark: SparkSession, store: str) -> str:
+    """The name of the next batch run; one that ended before its ledger was written is repeated."""
+    done = [int(n.rsplit("-", 1)[1]) for n in list_names(spark, f"{store}/ledger") if n.startswith("run=batch-")]
+    return f"batch-{max(done, default=-1) + 1}"
+
+
+def _landed_source(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """Where a stream finds the landed payloads: the table's own folder, or its single file in ``root``."""
+    path = table_path(root, "landed_payload")
+    return {"source_dir": path, "glob": None} if is_folder(spark, path) else {"source_dir": root, "glob": path.rsplit("/", 1)[1]}
 
 
 def popularity_snapshot_incremental(spark: SparkSession, root: str, store: str | None = None,
@@ -66,8 +77,8 @@ def popularity_snapshot_incremental(spark: SparkSession, root: str, store: str |
     cat = load_catalog(spark, root)
     worklist = snapshots.snapshot_worklist(cat.recording_source, cat.source_service)
     appended = payload_stream.run_incremental_snapshot(
-        spark, root, worklist, max_id(cat.popularity_measure, "popularity_measure_id"), store, checkpoint,
-        glob="landed_payload.parquet")
+        spark, worklist=worklist, fact_max_id=max_id(cat.popularity_measure, "popularity_measure_id"), store=store,
+        checkpoint=checkpoint, **_landed_source(spark, root))
     return appended.select(*APPENDED_COLUMNS)
 
 
@@ -76,4 +87,4 @@ def payload_redelivery_dedupe(spark: SparkSession, root: str, out_dir: str | Non
     """Read landed_payload as a stream and pass each distinct delivery on once."""
     out_dir = out_dir or job_output_dir(spark, "landed-deduped")
     checkpoint = checkpoint or f"{out_dir}_checkpoint"
-    return payload_stream.run_redelivery_dedupe(spark, root, out_dir, checkpoint, glob="landed_payload.parquet")
+    return payload_stream.run_redelivery_dedupe(spark, out_dir=out_dir, checkpoint=checkpoint, **_landed_source(spark, root))

@@ -1,20 +1,21 @@
 """Typed catalog scans and versioned catalog writes.
 
 A multi-table change (an ingest, a merge, a backfill) is published as a new version folder under a
-catalog root: ``<root>/v<NNNNNNNN>/<table>``. All nine tables are written first; a ``_COMMITTED``
-marker is created last. Readers open the highest committed version, so they see either the old catalog
+catalog root: ``<root>/v<NNNNNNNN>/<table>``. Its tables are written first; a ``_COMMITTED`` marker, which
+names the places of tables taken over unchanged, is created last. Readers open the highest committed version, so they see either the old catalog
 or the complete new one, never a mix, and the previous version stays readable and unchanged. The fact
 table is partitioned by calendar day (``pop_date``) so day filters prune folders.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.catalog import Catalog, fact_columns, load_table, table_path
+from cadenza.catalog import Catalog, fact_columns, load_table, open_catalog, table_path
 from cadenza.schema import CATALOG_TABLES
 
 MARKER = "_COMMITTED"
@@ -36,6 +37,22 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if there is no such folder."""
+    fs, jpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
@@ -58,27 +75,35 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return committed[-1] if committed else None
 
 
-def write_catalog(cat: Catalog, root: str, extra: dict[str, DataFrame] | None = None) -> str:
-    """Write every table of ``cat`` (plus ``extra`` side tables) as a new version; return its path."""
+def write_catalog(cat: Catalog, root: str, extra: dict[str, DataFrame] | None = None, reuse: bool = False) -> str:
+    """Write the tables of ``cat`` (plus ``extra`` side tables) as a new version; return its path.
+
+    With ``reuse``, tables that are unchanged since they were read stay where they lie, and the version's marker
+    names that place; it must then be kept as long as the version.
+    """
     spark = cat.composer.sparkSession
     known = _versions(spark, root)
     version = (known[-1][0] + 1) if known else 1
     path = version_path(root, version)
-    for name, df in cat.tables().items():
+    kept = dict(cat.stored) if reuse else {}
+    for name in (n for n in CATALOG_TABLES if n not in kept):
+        df = getattr(cat, name)
         target = f"{path}/{name}"
         if name == "popularity_measure":
-            # Range partitioning on (day, recording) gives each task a contiguous run of days, so a task
-            # writes a few day folders instead of one file per day it happens to hold.
+            # Range partitioning on the day gives each task a contiguous run of days, so a task writes a few day
+            # folders instead of one file per day it happens to hold. The id splits days of a busy recording.
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
             fact = fact_columns(df).withColumn("pop_date", F.to_date("date"))
-            fact.repartitionByRange(n, "pop_date", "recording_id").write.mode("errorifexists").partitionBy(
+            fact.repartitionByRange(n, "pop_date", "recording_id", "popularity_measure_id").write.mode("errorifexists").partitionBy(
                 "pop_date").parquet(target)
         else:
             df.write.mode("errorifexists").parquet(target)
     for name, df in (extra or {}).items():
         df.write.mode("errorifexists").parquet(f"{path}/_side/{name}")
     fs, jpath = _fs(spark, f"{path}/{MARKER}")
-    fs.create(jpath, False).close()
+    marker = fs.create(jpath, False)
+    marker.writeBytes(json.dumps(kept))
+    marker.close()
     return path
 
 
@@ -88,10 +113,11 @@ def read_catalog(spark: SparkSession, root: str, version: int | None = None) ->
     if version is None:
         raise FileNotFoundError(f"no committed catalog version under {root}")
     path = version_path(root, version)
-    def loader(name: str):
-        return lambda: load_table(spark, f"{path}/{name}", name)
-
-    return Catalog(**{name: loader(name) for name in CATALOG_TABLES})
+    fs, jpath = _fs(spark, f"{path}/{MARKER}")
+    marker = fs.open(jpath)
+    kept = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(marker, "UTF-8") or "{}")
+    marker.close()
+    return open_catalog(spark, {name: kept.get(name, f"{path}/{name}") for name in CATALOG_TABLES})
 
 
 def read_side_table(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 DEEZER, SPOTIFY, LASTFM, TIDAL = 1, 2, 3, 4
 
 S, L = T.StringType(), T.LongType()
-CORRUPT = "_corrupt_record"
 
 
 def _s(*fields) -> T.StructType:
@@ -43,13 +42,10 @@ SCHEMAS: dict[tuple[int, str], T.StructType] = {
     (TIDAL, "track"): _s(("id", L), ("name", S), ("popularity", S), ("artists", _ARTISTS), ("album", _s(("release_date", S)))),
 }
 
-# Read from every body, whatever its kind: the members that decide whether a body is usable. List
-# elements stay raw JSON text, so a body whose content does not fit its kind's schema still counts as
-# the valid JSON object it is.
+# Read from every body, whatever its kind: the lists that decide whether a page is empty.
 ENVELOPE = _s(
-    ("error", S), ("status", S), ("items", T.ArrayType(S)),
-    ("tracks", _s(("track", T.ArrayType(S)), ("data", T.ArrayType(S)))), ("albums", _s(("data", T.ArrayType(S)))),
-    (CORRUPT, S),
+    ("items", T.ArrayType(S)), ("tracks", _s(("track", T.ArrayType(S)), ("data", T.ArrayType(S)))),
+    ("albums", _s(("data", T.ArrayType(S)))),
 )
 
 
@@ -63,7 +59,14 @@ def parse_body(source_id: int, kind: str) -> Column:
 
 
 def envelope() -> Column:
-    return F.from_json(F.col("body"), ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(F.col("body"), ENVELOPE)
+
+
+def _is_one_object() -> Column:
+    """Whether the body is one JSON object and nothing else: in brackets it must make a list of one, in strict
+    JSON. ``json_object_keys`` is null for truncated bodies and for values that are no object."""
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(S), {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False)) & F.json_object_keys("body").isNotNull()
 
 
 def _empty(c: Column) -> Column:
@@ -80,9 +83,10 @@ def problem(env: Column) -> Column:
         | ((kind == "album") & _empty(env["tracks"]["data"]))
         | ((kind == "chart") & _empty(env["tracks"]["data"]) & _empty(env["albums"]["data"]))
     )
+    failed = F.arrays_overlap(F.json_object_keys("body"), F.array(F.lit("error"), F.lit("status")))
     return (
-        F.when(env.isNull() | env[CORRUPT].isNotNull(), F.lit("unparsable"))
-        .when(env["error"].isNotNull() | env["status"].isNotNull(), F.lit("error"))
+        F.when(~_is_one_object(), F.lit("unparsable"))
+        .when(failed, F.lit("error"))  # whatever the member's value, null included
         .when(empty_page, F.lit("empty"))
     )
 
@@ -116,11 +120,13 @@ def payload_scan(landed: DataFrame) -> DataFrame:
 
 def payload_scan_report(landed: DataFrame) -> DataFrame:
     """Rows dropped by reason: 'duplicate' (identical redelivered copies), 'unparsable', 'error', 'empty'."""
-    copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Bodies are judged where they lie and grouped by their hash, so none is shuffled.
+    judged = landed.select("source_id", "kind", "request_key", "fetched_at", F.sha2("body", 256).alias("_sha"), problem(envelope()).alias("_why"))
+    copies = judged.groupBy("source_id", "kind", "request_key", "fetched_at", "_sha").agg(F.count(F.lit(1)).alias("_n"), F.first("_why").alias("_why"))
     reasons = copies.select(
         F.explode(F.array(
             F.struct(F.lit("duplicate").alias("reason"), (F.col("_n") - 1).alias("rows")),
-            F.struct(problem(envelope()).alias("reason"), F.lit(1).cast("long").alias("rows")),
+            F.struct(F.col("_why").alias("reason"), F.lit(1).cast("long").alias("rows")),
         )).alias("_x")).select("_x.*")
     return reasons.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.sum("rows").alias("rows")).filter(
         F.col("rows") > 0)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from cadenza.catalog import fact_columns
 from cadenza.operators import snapshots
 from cadenza.schema import LANDED_PAYLOAD
+from cadenza.sources.catalog_store import path_exists
 
 KEY_COLUMNS = ["source_id", "kind", "request_key", "fetched_at", "_body_sha"]
 
@@ -50,39 +51,36 @@ def run_redelivery_dedupe(spark: SparkSession, source_dir: str, out_dir: str, ch
     return spark.read.schema(LANDED_PAYLOAD).parquet(out_dir)
 
 
-def _read_runs(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+def _read_runs(spark: SparkSession, path: str, schema: str, without: str | None = None) -> DataFrame:
+    """Rows of all runs but one; none if no run has written there yet. Any other fault is raised."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.filter(F.col("run") < before).drop("run")
+    df = spark.read.schema(f"{schema}, run string").parquet(path)
+    return (df.filter(F.col("run") != without) if without else df).drop("run")
 
 
 FACT_SCHEMA = "popularity_measure_id bigint, pop_measure_type_id bigint, date timestamp_ntz, value bigint, recording_id bigint"
 REJECT_SCHEMA = "recording_id bigint, source_id bigint, source_song_id string, fetched_at timestamp, reason string"
 
 
-def append_run(spark: SparkSession, store: str, run: int, lookups: DataFrame, worklist: DataFrame,
-               fact_max_id: int, check_ledger: bool = True) -> None:
-    """Append one run's measurements to the store under ``run``; rewriting the same run is idempotent.
+def append_run(spark: SparkSession, store: str, run: str, lookups: DataFrame, worklist: DataFrame, fact_max_id: int) -> None:
+    """Append one run's measurements to the store, by calendar day; rewriting the same run is idempotent.
 
-    Ids continue after the largest id of the original fact and of every earlier run, read from a
-    one-row-per-run high-water table rather than from the appended rows. With ``check_ledger``, payloads
-    an earlier run applied append nothing; only ledger entries of the days being appended are read.
-    ``lookups`` are parsed lookup payloads (``snapshots.parsed_lookups``).
+    Batch and streaming runs share the store. Ids continue after the largest id of the original fact and of
+    every other run, read from a one-row-per-run high-water table. The ledger holds which payload was applied
+    to which recording, so a link added later still gets its measurements; only entries of the days being
+    appended are read. ``lookups`` are parsed lookup payloads (``snapshots.parsed_lookups``), read several times.
     """
     marks = _read_runs(spark, f"{store}/runs", "max_id bigint", run).agg(F.max("max_id")).first()[0]
     base = max(fact_max_id, marks or 0)
-    ledger = spark.createDataFrame([], snapshots.LEDGER_SCHEMA)
-    if check_ledger:
-        days = lookups.select(F.to_date("fetched_at").alias("fetched_day")).distinct()
-        ledger = _read_runs(spark, f"{store}/ledger", "payload_key string, fetched_day date", run).join(
-            F.broadcast(days), "fetched_day", "left_semi").select("payload_key")
-    empty_fact = spark.createDataFrame([], FACT_SCHEMA)
-    result = snapshots.snapshot_append(empty_fact, worklist, None, ledger, base_id=base, lookups=lookups)
+    day = F.to_date("fetched_at").alias("fetched_day")
+    ledger = _read_runs(spark, f"{store}/ledger", f"{snapshots.LEDGER_SCHEMA}, fetched_day date", run).join(
+        F.broadcast(lookups.select(day).distinct()), "fetched_day", "left_semi").select("payload_key", "recording_id")
+    result = snapshots.snapshot_append(spark.createDataFrame([], FACT_SCHEMA), worklist, None, ledger, base_id=base, lookups=lookups)
     appended = result.appended.persist()
     try:
-        appended.write.mode("overwrite").parquet(f"{store}/appended/run={run}")
+        appended.withColumn("pop_date", F.to_date("date")).write.mode("overwrite").partitionBy("pop_date").parquet(
+            f"{store}/appended/run={run}")
         top = appended.agg(F.max("popularity_measure_id")).first()[0]
         spark.createDataFrame([(top if top is not None else base,)], "max_id bigint").write.mode("overwrite").parquet(
             f"{store}/runs/run={run}")
@@ -90,13 +88,14 @@ def append_run(spark: SparkSession, store: str, run: int, lookups: DataFrame, wo
         appended.unpersist()
     snapshots.rejects_from_lookups(worklist, lookups, include_unfetched=False).write.mode(
         "overwrite").parquet(f"{store}/rejects/run={run}")
-    applied = lookups.select(
-        F.col("_payload").alias("payload_key"), F.to_date("fetched_at").alias("fetched_day"))
-    applied.join(ledger, "payload_key", "left_anti").write.mode("overwrite").parquet(f"{store}/ledger/run={run}")
+    applied = result.ledger.join(ledger, ["payload_key", "recording_id"], "left_anti")
+    applied.join(lookups.select(F.col("_payload").alias("payload_key"), day), "payload_key").write.mode(
+        "overwrite").parquet(f"{store}/ledger/run={run}")
 
 
 def read_appended(spark: SparkSession, store: str) -> DataFrame:
-    return _read_runs(spark, f"{store}/appended", FACT_SCHEMA, 1 << 62)
+    """The measurements that all runs have appended."""
+    return fact_columns(_read_runs(spark, f"{store}/appended", FACT_SCHEMA))
 
 
 def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: DataFrame, fact_max_id: int,
@@ -112,8 +111,7 @@ def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: Dat
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            # The stream's checkpointed dedupe state already passes each payload on once.
-            append_run(spark, store, batch_id, batch, worklist, fact_max_id, check_ledger=False)
+            append_run(spark, store, f"stream-{batch_id}", batch, worklist, fact_max_id)
         finally:
             batch.unpersist()
 
