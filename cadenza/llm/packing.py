@@ -31,7 +31,8 @@ PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 
 class Statistics(NamedTuple):
-    """Inverse document frequency of every token id, at most zero for those of half the documents or more, and the mean document length."""
+    """Inverse document frequency of every token id, at most zero for those of half the documents or more, and
+    the mean document length."""
 
     rarity: np.ndarray
     mean_length: float
