@@ -1,16 +1,19 @@
 """Packing of documents into training sequences of fixed length, beside their lexical neighbours.
 
 Documents become token ids and are dealt into shards by their rarest token: vocabularies of merged pairs number
-frequent tokens first, so that is the highest id. Each shard is one BM25 inverted index. Starting from a seed document, its best unused neighbours fill the window; the document that
-does not fit is cut, and its rest is the seed of the next window. Document frequencies cover the whole corpus.
+frequent tokens first, so that is the highest id. Each shard is one BM25 inverted index. Starting from a seed
+document, its best unused neighbours fill the window; the document that does not fit is cut, and its rest is the
+seed of the next window. Document frequencies cover the whole corpus.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -19,8 +22,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from cadenza.llm.texts import batch_texts, small_batches
+from cadenza.llm.token_counts import byte_alphabet
 from cadenza.session import cut_lineage
 
 SHARD_TOKENS = 2_000_000  # of a shard on average; tasks hold one shard each
@@ -38,6 +43,27 @@ class Statistics(NamedTuple):
     mean_length: float
 
 
+def word_tokenizer(spec: str):
+    """A function from words to their token ids on end, and an array that tells the ids that end a word.
+
+    Merging by rank needs no more than the vocabulary if its pairs are numbered in order of merging. A zero byte
+    takes the place of the end mark ``</w>``; words can't hold one.
+    """
+    model, byte = json.loads(spec)["model"], byte_alphabet()
+    vocabulary = model["vocab"]
+    made = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if model.get("end_of_word_suffix") != "</w>" or made != sorted(made):
+        raise ValueError("the tokenizer must mark word ends with </w> and number its pairs in order of merging")
+    ends, ranks = np.zeros(max(vocabulary.values()) + 1, dtype=bool), {}
+    for token, number in vocabulary.items():
+        letters = token.removesuffix("</w>")
+        if all(c in byte for c in letters):
+            ends[number] = letters != token
+            ranks[bytes(byte[c] for c in letters) + b"\0" * int(ends[number])] = number
+    encoding = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+    return lambda words: encoding.encode_to_numpy("\0".join([*words, ""])), ends
+
+
 @lru_cache(maxsize=1)  # a worker process keeps what it has looked up for its next tasks
 def text_tokenizer(spec: str, end_id: int):
     """A function from texts to arrays of token ids, each ended by ``end_id``, in the smallest unsigned type.
@@ -49,6 +75,7 @@ def text_tokenizer(spec: str, end_id: int):
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_str(spec), {}
+    encode_words, ends_word = word_tokenizer(spec)
     kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
     end = np.array([end_id], dtype=kind).tobytes()
 
@@ -57,13 +84,20 @@ def text_tokenizer(spec: str, end_id: int):
         for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[part] = array(kind.char, found.ids).tobytes()
 
+    def learn_words(words: set[str]) -> None:
+        new = list(words.difference(known))
+        found = encode_words(new)
+        data, ends = found.astype(kind).tobytes(), ((np.flatnonzero(ends_word[found]) + 1) * kind.itemsize).tolist()
+        known.update(zip(new, (data[a:b] for a, b in pairwise([0, *ends])), strict=True))
+
     def encode(texts: list[bytes]) -> list[np.ndarray]:
         if len(known) > 800_000:
             known.clear()
         split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
         new = {part for parts in split for part in parts}.difference(known)
         plain = {part: (m[1].lower(), m[2]) for part in new if (m := PLAIN.fullmatch(part))}
-        learn({half for halves in plain.values() for half in halves} | new.difference(plain))
+        learn_words({word for word, _ in plain.values()})
+        learn({signs for _, signs in plain.values()} | new.difference(plain))
         known.update({part: known[word] + known[signs] for part, (word, signs) in plain.items()})
         return [np.frombuffer(b"".join(map(known.__getitem__, parts)) + end, dtype=kind) for parts in split]
 
@@ -125,7 +159,7 @@ def arrange(documents: list[np.ndarray], statistics: Statistics, window: int) ->
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens; one row per piece of a document.
 
-    ``tokenizer`` is the path of a ``.json`` file, read here. Columns: id, ``start`` (tokens of the document
+    ``tokenizer`` is the path of a ``.json`` file of byte pairs with word ends, read here. Columns: id, ``start`` (tokens of the document
     before the piece), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit numbers), ``doc_tokens``
     (with the end token), ``sequence_id`` and ``offset`` (place in the sequence). Each token of each row lies in
     one piece. Null and empty texts are a single end token; repeated rows are packed each; an empty table gives

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -33,6 +34,17 @@ def test_pieces_hold_every_token_once_and_fill_sequences(spark):
         assert ends[-1] == 1024 or ends[-1].bit_count() == 1
 
 
+def test_texts_have_the_ids_of_the_tokenizer_library():
+    parts = ["the", "Straße", "ÀÉÿ", "naïve", "zzzzzz", "a", "x" * 700, "aaa", "ing", ",", "!?", "'s", "'", " ", " ", "\n", "12", "中", "\u0301", "\0"]
+    rng, tokenizer = random.Random(0), Tokenizer.from_file(TOKENIZER)
+    words = ["".join(rng.choices("abcdeéßinorstuæ", k=rng.randint(1, 14))) for _ in range(20_000)]
+    texts = [" ".join(words), "", *("".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(5000))]
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encode = packing.text_tokenizer(file.read(), 2)
+    for text, found in zip(texts, encode([t.encode() for t in texts]), strict=True):
+        assert found.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_neighbours_share_words():
     statistics = packing.Statistics(np.ones(100), 10.0)
     near, far = np.arange(10, 20), np.arange(50, 60)
