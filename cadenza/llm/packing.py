@@ -94,7 +94,7 @@ def text_tokenizer(spec: str, end_id: int):
         if len(known) > 800_000:
             known.clear()
         split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
-        new = {part for parts in split for part in parts}.difference(known)
+        new = set().union(*split).difference(known)
         plain = {part: (m[1].lower(), m[2]) for part in new if (m := PLAIN.fullmatch(part))}
         learn_words({word for word, _ in plain.values()})
         learn({signs for _, signs in plain.values()} | new.difference(plain))
@@ -190,9 +190,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, id_co
         counts, total, rows = np.zeros(0, dtype=np.int64), 0, 0
         for batch in batches:
             for found in read(batch):
-                distinct = np.unique(found)
-                counts = np.pad(counts, (0, max(int(distinct[-1]) + 1 - len(counts), 0)))
-                counts[distinct] += 1
+                if (lacking := int(found.max()) + 1 - len(counts)) > 0:
+                    counts = np.pad(counts, (0, lacking))
+                counts[found] += 1  # once for each distinct token: numpy reads all before it writes
                 total, rows = total + len(found), rows + 1
         used = np.flatnonzero(counts)
         yield pa.record_batch({"token": np.concatenate([used, [-1, -2]]), "n": np.concatenate([counts[used], [total, rows]])})
