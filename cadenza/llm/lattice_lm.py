@@ -251,7 +251,7 @@ def score_texts(docs: DataFrame, vocabulary: str, parts: int = 5, part: int = 1,
             if len(spelled) > 500_000:
                 spelled.clear()
             if new := list({w for c in found for w in c}.difference(spelled)):
-                spelled.update(zip(new, np.exp(word_scores([b" " + w for w in new], lattice, pieces.weights)).tolist(), strict=True))
+                spelled.update(zip(new, word_scores([b" " + w for w in new], lattice, pieces.weights).tolist(), strict=True))
             at = np.repeat(np.arange(batch.num_rows), [len(c) for c in found])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
@@ -266,10 +266,12 @@ def score_texts(docs: DataFrame, vocabulary: str, parts: int = 5, part: int = 1,
     kind = rows.schema["id"].dataType.simpleString()
     uses = hashed.mapInArrow(rare, f"id {kind}, text_hash long, word binary, times long, spelled double, copies long")
     n = F.coalesce("n", F.lit(0))
-    weight = OWN * (F.greatest(n - F.lit(discount), F.lit(0.0)) + freed * F.col("spelled")) / (tokens + 1)
-    weight = F.greatest(weight, F.lit(1e-300))  # very long words fall below the smallest number
-    repeats = F.when(F.col("times") == 1, F.log10("weight")).otherwise(
-        F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("times") - 1), F.lit(0.0), lambda total, i: total + F.log10(i + F.col("weight"))))
+    # Long words are less likely than the smallest number, so weights are added as logarithms.
+    seen, cut = F.log(n - F.lit(discount)), F.col("spelled") + log(freed)
+    both = F.greatest(seen, cut) + F.log1p(F.exp(-F.abs(seen - cut)))
+    weight = F.when(n > discount, both).otherwise(cut) + log(OWN / (tokens + 1))
+    repeats = F.col("weight") / log(10) + F.when(F.col("times") == 1, 0.0).otherwise(
+        F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("times") - 1), F.lit(0.0), lambda total, i: total + F.log10(i + F.exp("weight"))))
     rated = uses.join(words, "word", "left").select(
         "id", "text_hash", "copies", F.when(n > 0, F.col("times")).otherwise(0).alias("known"),
         (F.col("times") * (F.log10(n + 0.5) - bottom)).alias("base"), weight.alias("weight"), "times").withColumn("score", repeats)

@@ -60,3 +60,14 @@ def test_likelier_texts_score_higher_and_an_empty_table_works(spark):
     scores = {r.doc_id: r.score for r in lattice_lm.score_texts(odd_documents(spark, known + strange), VOCABULARY).collect()}
     assert scores[201] > scores[200]
     assert lattice_lm.score_texts(no_documents(spark), VOCABULARY).count() == 0
+
+
+def test_every_letter_of_a_long_word_counts(spark, vocabulary):
+    # Runs without white space, made up for the test; no training text holds them.
+    held = [i for i in range(300, 400) if zlib.crc32(str(i).encode()) % 5 == 1][:4]
+    texts = ["語学" * 50, "語学" * 500, "語学" * 5000, "語学" * 500 + " " + "語学" * 500]
+    rows = [(i, text, None, None, 1, None) for i, text in zip(held, texts, strict=True)]
+    scores = {r.doc_id: r.score for r in lattice_lm.score_texts(odd_documents(spark, rows), VOCABULARY).collect()}
+    short, long, longest, twice = (scores[i] for i in held)
+    assert long < 8 * short and longest == pytest.approx(10 * long, rel=0.02)
+    assert long - 10 < twice < long  # a text's own words become likely
