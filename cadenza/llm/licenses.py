@@ -1,14 +1,15 @@
 """Licence notices in documents, found by a trained paragraph classifier and confirmed against templates.
 
-A paragraph is a line of text. Its words and pairs of words weigh for each licence family in a sparse logistic
-regression, trained on variations of known notices against paragraphs of the corpus. Probabilities are calibrated
-by a temperature on paragraphs left out of the training; below a threshold the paragraph's licence is unknown. A
-prediction counts only if the paragraph also holds most of the words of one of the family's templates, in order.
+A paragraph is a line of text. Windows of about a notice's length run over it, whatever its own length. Their words and pairs of words weigh for each licence
+family in a sparse logistic regression, trained on variations of known notices against passages of the corpus.
+Probabilities are calibrated by a temperature on passages left out of the training; below a threshold the licence is
+unknown. A prediction counts only if the window also holds most of the words of one of the family's templates, in order.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.texts import batch_texts, mix, word_hashes
+from cadenza.llm.texts import Texts, batch_texts, mix, word_hashes
 
 BUCKETS = 1 << 16
 SAMPLE = 200  # documents whose paragraphs serve as examples without a licence, at most
+PASSAGES = 5000  # of these documents, at most
 UNKNOWN = "unknown"
 
 # Usual notices of common licences.
@@ -50,6 +52,8 @@ TEMPLATES = {
     "CC0": ("Released under CC0 1.0 Universal.", "Dedicated to the public domain under CC0."),
 }
 FAMILIES = (UNKNOWN, *TEMPLATES)
+WINDOWS = (5, 8, 12, 18)  # words; each template fits one of them with at most five other words
+GROUP = 1 << 18  # bytes of short texts that are searched together
 
 # Bytes of words: letters, digits and all of other scripts. Everything else parts them.
 _WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
@@ -64,8 +68,19 @@ class Model(NamedTuple):
     bias: np.ndarray
 
 
-def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all words and adjacent pairs of words of a line, and the number of the line for each."""
+class Words(NamedTuple):
+    """The words of a text: bounds, number of the line, buckets of each word and of each pair of adjacent words, and
+    the bounds of paragraphs, counted in words."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    line: np.ndarray
+    single: np.ndarray
+    pairs: np.ndarray
+    paragraphs: np.ndarray
+
+
+def split_words(text: bytes) -> Words:
     data = _LOWER[np.frombuffer(text, dtype=np.uint8)]
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = _WORD[data]
@@ -73,20 +88,33 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     words = word_hashes(data, starts, ends)
     line = np.searchsorted(np.flatnonzero(data == 10), starts)
-    together = line[1:] == line[:-1]
-    pairs = mix(words[:-1] * np.uint64(3) + words[1:])[together]
-    return (np.concatenate([words, pairs]) >> np.uint64(48)).astype(np.int64), np.concatenate([line, line[1:][together]])
+    single, pairs = ((x >> np.uint64(48)).astype(np.int64) for x in (words, mix(words[:-1] * np.uint64(3) + words[1:])))
+    return Words(starts, ends, line, single, pairs, np.array([0, *(np.flatnonzero(np.diff(line) > 0) + 1), len(words)]))
 
 
-def line_odds(text: bytes, model: Model) -> np.ndarray:
-    """Log odds of each family for each line; a line's features count by their mean."""
-    buckets, line = features(text)
-    count = text.count(b"\n") + 1
-    sizes = np.maximum(np.bincount(line, minlength=count), 1)
-    # Few features weigh for any family, so only lines with one of these are summed.
-    weights = model.weights[buckets]
-    sums = np.stack([np.bincount(line, column, count) for column in weights.T], axis=1)
-    return sums / sizes[:, None] + model.bias
+def likely_windows(words: Words, model: Model) -> Iterator[tuple[int, int, int, float]]:
+    """Windows that are likelier a notice than not: first word, word after the last, family and its probability.
+
+    A window's features count by their mean. A paragraph shorter than a window is one as a whole.
+    """
+    count = len(words.single)
+    if not count:
+        return
+    single = np.cumsum(model.weights[words.single], axis=0)
+    pairs = np.zeros_like(single)
+    np.cumsum(model.weights[words.pairs], axis=0, out=pairs[1:])
+    upto, before = single + pairs, pairs - model.weights[words.single] + single
+    first, after = words.paragraphs[:-1], words.paragraphs[1:]
+    last = np.repeat(after, after - first)
+    for shorter, size in zip((0, *WINDOWS), WINDOWS, strict=False):
+        whole = (after - first > shorter) & (after - first < size)
+        full = np.flatnonzero(np.arange(count) + size <= last)
+        begin, end = np.concatenate([full, first[whole]]), np.concatenate([full + size, after[whole]])
+        odds = (upto[end - 1] - before[begin]) / (2 * (end - begin) - 1)[:, None] + model.bias
+        some = np.flatnonzero(odds[:, 1:].max(axis=1) > odds[:, 0] - np.log(len(FAMILIES)))
+        chances = softmax(odds[some])
+        some, chances = some[chances[:, 0] < 0.5], chances[chances[:, 0] < 0.5, 1:]
+        yield from zip(begin[some].tolist(), end[some].tolist(), (chances.argmax(axis=1) + 1).tolist(), chances.max(axis=1).tolist(), strict=True)
 
 
 def softmax(odds: np.ndarray) -> np.ndarray:
@@ -95,10 +123,17 @@ def softmax(odds: np.ndarray) -> np.ndarray:
 
 
 def train(plain: list[bytes], copies: int = 60, epochs: int = 30, rate: float = 20.0, seed: int = 5) -> Model:
-    """Fit to variations of the templates and to ``plain`` paragraphs, which hold no licence notice."""
+    """Fit to variations of the templates and to passages of ``plain`` lines, which hold no licence notice."""
     random = np.random.default_rng(seed)
     filler = [w for text in plain[:2000] for w in text.split()[:8]] or [b"text"]
-    examples = [(text, 0) for text in plain]
+    passages = []
+    for words in map(bytes.split, plain):
+        at = 0
+        while at < len(words):
+            size = int(random.integers(WINDOWS[0], WINDOWS[-1] + 1))
+            passages.append(b" ".join(words[at : at + size]))
+            at += size
+    examples = [(passages[i], 0) for i in random.permutation(len(passages))[:PASSAGES]]
     for family, templates in enumerate(TEMPLATES.values(), 1):
         for words in (t.encode().split() for t in templates):
             for n in range(copies):
@@ -107,7 +142,7 @@ def train(plain: list[bytes], copies: int = 60, epochs: int = 30, rate: float =
                 examples.append((b" ".join([*kept, *more] if random.random() < 0.5 else [*more, *kept]), family))
             # The same words out of order are no notice.
             examples += [(b" ".join(random.permutation(words).tolist()), 0) for _ in range(copies // 10)]
-    rows = [(np.unique(features(text)[0]), family) for text, family in examples]
+    rows = [(np.unique(np.concatenate(split_words(text)[3:5])), family) for text, family in examples]
     rows = [r for r in rows if len(r[0])]
     apart = random.random(len(rows)) < 0.2
     weights, bias = np.zeros((BUCKETS, len(FAMILIES))), np.zeros(len(FAMILIES))
@@ -134,37 +169,85 @@ def plain_words(text: str) -> list[str]:
 _TEMPLATE_WORDS = {family: [plain_words(t) for t in templates] for family, templates in TEMPLATES.items()}
 
 
-def template_share(line: str, family: str) -> float:
-    """The largest share of a template's words, of the family, that the line holds in their order."""
-    words, best = plain_words(line), 0.0
+def template_share(words: list[str], family: str, least: float = 0.0) -> tuple[float, int, int]:
+    """The largest share of a template's words, of the family, that ``words`` hold in their order, and the bounds of
+    these words. Templates of which they hold less than ``least`` in any order are passed over."""
+    best, held, unit = (0.0, 0, 0), set(words), len(words) + 1
     for template in _TEMPLATE_WORDS[family]:
-        lengths = [0] * (len(template) + 1)  # longest common subsequence, a row at a time
-        for word in words:
-            corner = 0
+        if sum(w in held for w in template) < least * len(template):
+            continue
+        # Longest common subsequence, a row at a time; each entry is its length in units, plus where it starts.
+        lengths, end = [0] * (len(template) + 1), 0
+        for at, word in enumerate(words):
+            corner, full = at, lengths[-1]
             for i, expected in enumerate(template, 1):
-                corner, lengths[i] = lengths[i], corner + 1 if word == expected else max(lengths[i], lengths[i - 1])
-        best = max(best, lengths[-1] / len(template))
+                corner, lengths[i] = lengths[i], (corner if corner >= unit else at) + unit if word == expected else max(lengths[i], lengths[i - 1])
+            if lengths[-1] > full:
+                end = at + 1
+        length, start = divmod(lengths[-1], unit)
+        best = max(best, (length / len(template), start, end))
     return best
 
 
+def find_notices(texts: Texts, model: Model, threshold: float, share: float) -> list[tuple[int, int, str, float, float]]:
+    """Number of the text, line, family, probability and template share of each notice, in order.
+
+    Of overlapping windows the one that holds most of a template counts.
+    """
+    text = b"\n\n".join(texts)  # an empty line parts the texts
+    words, found = split_words(text), []
+    for begin, end, family, chance in likely_windows(words, model):
+        # Signs of other scripts may part a word further.
+        parts = [(part, at) for at in range(begin, end)
+                 for part in plain_words(text[words.starts[at] : words.ends[at]].decode("utf-8", "replace"))]
+        held, start, stop = template_share([part for part, _ in parts], FAMILIES[family], share / 2)
+        if held and held >= share / 2:
+            found.append((chance >= threshold and held >= share, held, chance, parts[start][1], parts[stop - 1][1] + 1, family))
+    taken, notices = np.zeros(len(words.line), dtype=bool), []
+    first_lines = np.cumsum([0, *(t.count(b"\n") + 2 for t in texts[:-1])])
+    for sure, held, chance, start, stop, family in sorted(found, key=lambda f: (-f[0], -f[1], -f[2], f[3])):
+        low, high = start, stop
+        if not sure:  # what surrounds a notice belongs to it
+            paragraph = np.searchsorted(words.paragraphs, start, side="right")
+            low = max(start - WINDOWS[-1], words.paragraphs[paragraph - 1])
+            high = min(stop + WINDOWS[-1], words.paragraphs[paragraph])
+        if not taken[low:high].any():
+            taken[start:stop] = True
+            at = int(np.searchsorted(first_lines, words.line[start], side="right")) - 1
+            notices.append((at, int(words.line[start] - first_lines[at]), FAMILIES[family] if sure else UNKNOWN, chance, held))
+    return sorted(notices)
+
+
+def text_groups(texts: Texts) -> Iterator[tuple[int, Texts]]:
+    """Consecutive texts of about ``GROUP`` bytes together, and the number of the first."""
+    first, size = 0, 0
+    for at, text in enumerate(texts):
+        if size and size + len(text) > GROUP:
+            yield first, texts[first:at]
+            first, size = at, 0
+        size += len(text)
+    if texts:
+        yield first, texts[first:]
+
+
 def fit(docs: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """Train with the paragraphs of the ``sample`` documents whose ids hash lowest as examples without a licence.
+    """Train with passages of the ``sample`` documents whose ids hash lowest as examples without a licence.
 
-    Paragraphs that name a licence are left out of these.
+    Lines that name a licence are left out of these.
     """
     rows = docs.select(id_col, text_col).where(F.col(text_col).isNotNull())
     least = rows.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample).distinct()
     texts = [r[0] for r in rows.join(F.broadcast(least), id_col).orderBy(F.xxhash64(id_col), text_col).select(text_col).limit(sample).collect()]
     named = re.compile(r"licen[cs]e|copyright|creative commons|public domain", re.IGNORECASE)
-    return train([line.encode() for text in texts for line in text.split("\n") if line.strip() and not named.search(line)][:5000])
+    return train([line.encode() for text in texts for line in text.split("\n") if line.strip() and not named.search(line)])
 
 
 def find_licenses(docs: DataFrame, model: Model, threshold: float = 0.5, share: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per paragraph with a licence: id, ``paragraph`` (its line, from 0), ``license`` (the family),
+    """One row per licence notice: id, ``paragraph`` (the line where it begins, from 0), ``license`` (the family),
     ``probability`` and ``template_share``.
 
-    A paragraph that is likelier a notice than not, but stays below ``threshold`` or ``share`` (of a template's
+    A passage that is likelier a notice than not, but stays below ``threshold`` or ``share`` (of a template's
     words), has the licence ``unknown``; with less than half of ``share`` it is no notice. Null and empty texts
     return nothing; repeated rows are scanned each.
     """
@@ -174,17 +257,8 @@ def find_licenses(docs: DataFrame, model: Model, threshold: float = 0.5, share:
 
     def run(batches):
         for batch in batches:
-            found = []
-            for at, text in enumerate(batch_texts(batch.column(1))):
-                chances = softmax(line_odds(text, shared.value))
-                lines = text.split(b"\n")
-                for line in np.flatnonzero(chances[:, 0] < 0.5).tolist():
-                    family = int(chances[line, 1:].argmax()) + 1
-                    chance = float(chances[line, family])
-                    held = template_share(lines[line].decode("utf-8", "replace"), FAMILIES[family])
-                    sure = chance >= threshold and held >= share
-                    if held >= share / 2:
-                        found.append((at, line, FAMILIES[family] if sure else UNKNOWN, chance, held))
+            found = [(first + at, *notice) for first, texts in text_groups(batch_texts(batch.column(1)))
+                     for at, *notice in find_notices(texts, shared.value, threshold, share)]
             columns = list(zip(*found, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(columns[0], type=pa.int64())), pa.array(columns[1], type=pa.int64()),

@@ -66,3 +66,10 @@ def test_licences_are_found_and_other_paragraphs_left(spark):
     known = {(r.doc_id, r.paragraph, r.license) for r in found.where(F.col("license") != "unknown").collect()}
     assert known == {(2000, 1, "Apache-2.0"), (2001, 1, "GPL"), (2002, 1, "MIT")}
     assert licenses.find_licenses(no_documents(spark), licenses.fit(no_documents(spark))).count() == 0
+
+
+def test_notices_inside_long_lines_are_found(spark):
+    inner = f"{sentence(1, 400)} Licensed under the Apache License, Version 2.0. {sentence(2, 400)} Released under the MIT License. {sentence(3, 90)}"
+    docs = odd_documents(spark, [(2000, inner, None, None, 1, None)])
+    found = licenses.find_licenses(docs, licenses.fit(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.license) for r in found) == [(2000, 0, "Apache-2.0"), (2000, 0, "MIT")]
