@@ -1,6 +1,7 @@
 """Licence notices in documents, found by a trained paragraph classifier and confirmed against templates.
 
-A paragraph is a line of text. Windows of about a notice's length run over it, whatever its own length. Their words and pairs of words weigh for each licence
+A paragraph goes on until a line without words, so notices may be wrapped and stand behind comment marks. Windows of
+about a notice's length run over it, whatever its own length. Their words and pairs of words weigh for each licence
 family in a sparse logistic regression, trained on variations of known notices against passages of the corpus.
 Probabilities are calibrated by a temperature on passages left out of the training; below a threshold the licence is
 unknown. A prediction counts only if the window also holds most of the words of one of the family's templates, in order.
@@ -89,7 +90,7 @@ def split_words(text: bytes) -> Words:
     words = word_hashes(data, starts, ends)
     line = np.searchsorted(np.flatnonzero(data == 10), starts)
     single, pairs = ((x >> np.uint64(48)).astype(np.int64) for x in (words, mix(words[:-1] * np.uint64(3) + words[1:])))
-    return Words(starts, ends, line, single, pairs, np.array([0, *(np.flatnonzero(np.diff(line) > 0) + 1), len(words)]))
+    return Words(starts, ends, line, single, pairs, np.array([0, *(np.flatnonzero(np.diff(line) > 1) + 1), len(words)]))
 
 
 def likely_windows(words: Words, model: Model) -> Iterator[tuple[int, int, int, float]]:

@@ -73,3 +73,15 @@ def test_notices_inside_long_lines_are_found(spark):
     docs = odd_documents(spark, [(2000, inner, None, None, 1, None)])
     found = licenses.find_licenses(docs, licenses.fit(docs)).collect()
     assert sorted((r.doc_id, r.paragraph, r.license) for r in found) == [(2000, 0, "Apache-2.0"), (2000, 0, "MIT")]
+
+
+def test_wrapped_notices_are_found(spark):
+    # Documents made up for the test around usual source headers.
+    gpl = ("# This program is free software; you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation.\n#\n")
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions\n * are met:\n")
+    rows = [(2000, f"{gpl}{sentence(4, 50)}", None, None, 1, None), (2001, f"/*\n{bsd} */\n{sentence(5, 50)}", None, None, 1, None)]
+    docs = odd_documents(spark, rows)
+    found = licenses.find_licenses(docs, licenses.fit(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.license) for r in found) == [(2000, 0, "GPL"), (2001, 1, "BSD")]
