@@ -1,7 +1,8 @@
 """Packing of documents into training sequences of fixed length, beside their lexical neighbours.
 
-Documents become token ids and are dealt into shards by their rarest token: vocabularies of merged pairs number
-frequent tokens first, so that is the highest id. Each shard is one BM25 inverted index. Starting from a seed
+Documents become token ids and are dealt into shards in the order of their rarest tokens: vocabularies of merged pairs
+number frequent tokens first, so these are the highest ids. Documents that share the first few stay together, however
+many shards the rarest one fills. Each shard is one BM25 inverted index. Starting from a seed
 document, its best unused neighbours fill the window; the document that does not fit is cut, and its rest is the
 seed of the next window. Document frequencies cover the whole corpus.
 """
@@ -29,6 +30,7 @@ from cadenza.llm.token_counts import byte_alphabet
 from cadenza.session import cut_lineage
 
 SHARD_TOKENS = 2_000_000  # of a shard on average; tasks hold one shard each
+RAREST = 8  # tokens of a document that place it among the others
 K1, B = 1.2, 0.75  # how BM25 damps repeated tokens and long documents
 # A word of Latin letters and the punctuation after it, without apostrophes, which may belong to a word.
 PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!#-&(-/:;=?@\[-`{-~]*)")
@@ -104,6 +106,11 @@ def text_tokenizer(spec: str, end_id: int):
     return encode
 
 
+def rarest_tokens(ids: np.ndarray) -> bytes:
+    """The highest distinct ids, falling, as bytes that sort like them."""
+    return np.unique(ids)[: -RAREST - 1 : -1].astype(">u4").tobytes()
+
+
 def bm25_weights(ids: np.ndarray, statistics: Statistics) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of a document that under half of all documents hold, and their BM25 weights."""
     tokens, times = np.unique(ids, return_counts=True)
@@ -177,10 +184,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, id_co
             found = run(batch_texts(batch.column(1)))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([x.tobytes() for x in found], type=pa.binary()),
-                pa.array([x.itemsize for x in found], type=pa.int32()), pa.array([int(x.max()) for x in found], type=pa.int64()),
+                pa.array([x.itemsize for x in found], type=pa.int32()), pa.array(map(rarest_tokens, found), type=pa.binary()),
             ], ["id", "ids", "width", "rarest"])
 
-    encoded = cut_lineage(docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, ids binary, width int, rarest long"))
+    encoded = cut_lineage(docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, ids binary, width int, rarest binary"))
 
     def read(batch):
         kinds = {2: "<u2", 4: "<u4"}
@@ -219,7 +226,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, id_co
         columns = [owners, *map(pa.array, (start, length, np.array(sums, dtype=np.int64), sizes[document], first + sequence, offset))]
         yield pa.RecordBatch.from_arrays(columns, names=[id_col, *(p.split()[0] for p in PIECES.split(", "))])
 
-    # The hash spreads documents that share their rarest token, such as copies, over several shards.
+    # The hash spreads copies, which share all their rarest tokens, over several shards if one can't hold them.
     order = ["rarest", F.xxhash64("ids", "id")]
     shards = encoded.repartitionByRange(total // SHARD_TOKENS + 1, *order).sortWithinPartitions(*order)
     return shards.select("id", "ids", "width").mapInArrow(fill, f"`{id_col}` {kind}, {PIECES}")

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -54,3 +55,20 @@ def test_neighbours_share_words():
 
 def test_empty_table(spark):
     assert packing.pack(no_documents(spark), TOKENIZER, end_id=2).count() == 0
+
+
+def test_related_documents_with_one_rarest_token_share_a_shard(spark, monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    words = sorted((t.removesuffix("</w>") for t in vocabulary if t.endswith("</w>") and t[:-4].isascii() and t[:-4].isalpha()), key=lambda w: vocabulary[w + "</w>"])
+    rng, rows = random.Random(0), []
+    for i in range(400):
+        topic = words[-200 + i % 20 * 8 :][:8]
+        rows.append((i, " ".join([words[-1], *rng.sample(topic, 7), *rng.choices(words[:500], k=40)]), None, None, 1, None))
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2000)
+    pieces = packing.pack(spark.createDataFrame(rows, no_documents(spark).schema), TOKENIZER, end_id=2, window=256).collect()
+    shards = defaultdict(set)
+    for p in pieces:
+        shards[p.doc_id % 20].add(p.sequence_id >> 33)
+    assert len(set().union(*shards.values())) > 8
+    assert sum(map(len, shards.values())) / len(shards) < 4
