@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tiktoken import Encoding
 
 from cadenza.llm.texts import batch_texts, small_batches
@@ -106,6 +107,21 @@ def text_tokenizer(spec: str, end_id: int):
     return encode
 
 
+def with_token_counts(docs: DataFrame, tokenizer: str, end_id: int, name: str, text_col: str = "text") -> DataFrame:
+    """``docs`` and a column ``name``: the tokens that ``pack`` makes of each text, with the end token."""
+    with open(tokenizer, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    schema, at = StructType([*docs.schema, StructField(name, LongType())]), docs.columns.index(text_col)
+
+    def run(batches):
+        encode = text_tokenizer(shared.value, end_id)
+        for batch in small_batches(batches):
+            counts = pa.array(map(len, encode(batch_texts(batch.column(at)))), type=pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, counts], names=schema.names)
+
+    return docs.mapInArrow(run, schema)
+
+
 def rarest_tokens(ids: np.ndarray) -> bytes:
     """The highest distinct ids, falling, as bytes that sort like them."""
     return np.unique(ids)[: -RAREST - 1 : -1].astype(">u4").tobytes()

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import lattice_lm, licenses, mixing, near_vectors, packing, quality, simhash, token_counts, toxicity
 from cadenza.llm.texts import in_fold
+from cadenza.session import cut_lineage
 
+PACKED_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2  # token id that ends a packed document
 DOMAINS = ("web", "books", "forums", "news")
 # Target shares: by domain, by language within a domain; sources within these share alike.
@@ -47,7 +49,7 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 4096 tokens."""
-    return packing.pack(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+    return packing.pack(table(spark, folder, "documents"), tokenizer_file(PACKED_TOKENIZER), END_OF_DOCUMENT)
 
 
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +77,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed to the target shares of domains, languages and sources; words count as tokens."""
+    """``docs`` mixed to the target shares of domains, languages and sources, in tokens as they are packed."""
     levels = {"domain": source_domain(), "language": F.col("lang"), "source": F.col("source")}
-    words = F.size(F.split(F.coalesce("text", F.lit("")), " "))
-    return mixing.mix_sources(docs, levels, WEIGHTS, words)
+    counted = packing.with_token_counts(docs, tokenizer_file(PACKED_TOKENIZER), END_OF_DOCUMENT, "packed_tokens")
+    # The mixture reads its rows several times; tokens are counted once.
+    return mixing.mix_sources(cut_lineage(counted), levels, WEIGHTS, F.col("packed_tokens")).drop("packed_tokens")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4096 tokens."""
-    return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"), queries.END_OF_DOCUMENT)
+    return packing.pack(docs, queries.tokenizer_file(queries.PACKED_TOKENIZER), queries.END_OF_DOCUMENT)
 
 
 STAGES = [

@@ -1,10 +1,12 @@
+import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from cadenza.llm import mixing
-from tests.llm.rows import no_documents, odd_documents
+from cadenza.llm import mixing, queries
+from tests.llm.rows import no_documents, odd_documents, sentence
 
 
 def mix(docs, weights, tokens="n_chars", **options):
@@ -54,3 +56,19 @@ def test_total_is_met(spark):
     docs = corpus(spark, {("en", "a"): 70, ("en", "b"): 200, ("de", "c"): 30, ("fr", "c"): 5}, tokens=7)
     found = sum(taken(mix(docs, [{"en": 0.5, "de": 0.3, "fr": 0.2}, {}], total=1500)).values())
     assert found == pytest.approx(1500, abs=4 * 7)
+
+
+def test_shares_hold_in_packed_tokens(spark):
+    # All in one domain; German has no spaces, so its texts are one word each.
+    texts = {"en": lambda i: "the house and the dog " * 12, "es": lambda i: sentence(i, 40), "de": lambda i: sentence(i, 40).replace(" ", "\n")}
+    rows = [(i, f"{make(i)} {i}", lang, "a4", 1, None) for lang, make in texts.items() for i in range(300)]
+    docs = spark.createDataFrame(rows, no_documents(spark).schema)
+    found = queries.mix_documents(docs)
+    assert found.columns == [*docs.columns, "epoch"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens = Counter()
+    for r in found.collect():
+        tokens[r.lang] += len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1
+    wanted = {lang: queries.WEIGHTS[1][lang] for lang in texts}
+    shares = {lang: n / tokens.total() for lang, n in tokens.items()}
+    assert shares == pytest.approx({lang: w / sum(wanted.values()) for lang, w in wanted.items()}, abs=0.01)
