@@ -131,7 +131,8 @@ def popularity_reports(spark: SparkSession, root: str) -> DataFrame:
     """The notebook's report set in one long table: report name, measure label and a JSON row.
 
     Each report keeps its own columns inside ``row`` (as JSON), so the set can be stored, filtered per
-    report and charted without a schema per report.
+    report and charted without a schema per report. ``title_histories`` follows every title by day;
+    ``song_history`` adds the single readings of one work.
     """
     cat = load_catalog(spark, root)
     parts = {
@@ -143,6 +144,8 @@ def popularity_reports(spark: SparkSession, root: str) -> DataFrame:
             "_m", F.col("pop_measure_type_id").cast("string")),
         "song_history": rankings.song_history(cat, HISTORY_TITLE).withColumn(
             "_m", F.col("pop_measure_type_id").cast("string")),
+        "title_histories": rankings.title_histories(cat).withColumn(
+            "_m", F.col("pop_measure_type_id").cast("string")),
         "composer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "composer", False), TOP_N).withColumn(
             "_m", F.col("pop_measure_type").cast("string")),
         "performer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "performer", False), TOP_N).withColumn(

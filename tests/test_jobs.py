@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from cadenza.catalog import load_catalog
-from cadenza.operators import resolve, snapshots
+from cadenza.operators import rankings, resolve, snapshots
 from cadenza.plans import refresh, reports, snapshot_jobs
 from cadenza.sources import catalog_store
 from tests.helpers import assert_same_rows
@@ -31,6 +31,8 @@ def test_report_set_holds_every_report(spark, tiny):
     assert got["top_recordings"] == reports.top_recordings(spark, tiny).count()
     assert got["top_composers"] == reports.top_composers(spark, tiny).count()
     assert got.get("song_history", 0) == reports.song_history(spark, tiny).count()
+    titled = load_catalog(spark, tiny)
+    assert got["title_histories"] == rankings.title_histories(titled).count() > 0
     assert got["composer_movers"] == reports.top_bottom_movers(spark, tiny).count()
 
 
