@@ -70,11 +70,11 @@ def number_rows(rows: DataFrame, group: Column, order: list[Column], name: str)
     return ranged.mapInArrow(number, schema)
 
 
-def map_groups(rows: DataFrame, keys: list[str], order: list[str], schema: str,
+def map_groups(rows: DataFrame, keys: list[str], order: list[str], schema: str | StructType,
                compute: Callable[[tuple, Iterator[dict]], Iterator[tuple]], rows_at_once: int = 2000) -> DataFrame:
     """``compute`` gets a group's keys and its rows in order, one by one, and yields rows of ``schema``."""
     sorted_rows = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    types = to_arrow_schema(StructType.fromDDL(schema))
+    types = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (row for batch in batches for at in range(0, batch.num_rows, rows_at_once)
