@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import lattice_lm, licenses, mixing, near_vectors, packing, quality, simhash, token_counts, toxicity
+from cadenza.llm import language, lattice_lm, licenses, mixing, near_vectors, packing, quality, simhash, token_counts, toxicity
 from cadenza.llm.texts import in_fold
 from cadenza.session import cut_lineage
 
@@ -100,3 +100,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents by SimHash over four-word shingles, at most four bits apart."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, a fifth of them held out of the training."""
+    docs, held_out = table(spark, folder, "documents"), in_fold("doc_id", 5, 0)
+    found = language.predict_language(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
