@@ -134,7 +134,7 @@ def spotify_staging(landed: DataFrame, keyword: str = PLAYLIST_KEYWORD) -> tuple
     # Keep only lookups of chosen tracks before picking the latest one per track.
     wanted = _spotify_track_rows(landed).filter(F.col("problem").isNull()).join(
         ids.withColumnRenamed("track_id", "request_key"), "request_key", "left_semi")
-    found = latest_per_key(wanted)
+    found = latest_per_key(wanted, SPOTIFY, "track")
     names = split_artist_names(F.col("doc.artists"))
     with_names = found.withColumn("_names", names)
     staged = with_names.filter(F.size("_names") > 0).select(*_staged(
@@ -155,11 +155,11 @@ def spotify_tracks(landed: DataFrame) -> DataFrame:
 def deezer_chart_tracks(landed: DataFrame) -> DataFrame:
     """Track ids of the latest chart (album_id null) plus each track of its charted albums, repeats kept."""
     chart = usable(parsed(landed, DEEZER, "chart")).withColumn("_one", F.lit(1))
-    latest = latest_per_key(chart, "_one")
+    latest = latest_per_key(chart, DEEZER, "chart", "_one")
     chart_tracks = latest.select(F.explode("doc.tracks.data").alias("_t")).select(
         F.col("_t.id").alias("track_id"), F.lit(None).cast("long").alias("album_id"))
     album_ids = latest.select(F.explode("doc.albums.data").alias("_a")).select(F.col("_a.id").alias("album_id"))
-    albums = latest_per_key(usable(parsed(landed, DEEZER, "album")))
+    albums = latest_per_key(usable(parsed(landed, DEEZER, "album")), DEEZER, "album")
     album_tracks = (
         album_ids.join(albums, F.col("album_id").cast("string") == albums["request_key"])
         .select("album_id", F.explode("doc.tracks.data").alias("_t"))
@@ -186,7 +186,7 @@ def deezer_tracks(landed: DataFrame) -> DataFrame:
     ids = deezer_chart_tracks(landed).select(F.col("track_id").cast("string").alias("request_key"))
     # Keep only lookups of listed tracks before picking the latest one per track.
     lookups = latest_per_key(_deezer_track_rows(landed).filter(F.col("problem").isNull()).join(
-        ids.distinct(), "request_key", "left_semi"))
+        ids.distinct(), "request_key", "left_semi"), DEEZER, "track")
     credit = F.col("doc.artist.name")
     return ids.join(lookups, "request_key").select(*_staged(
         DEEZER, F.col("request_key"), F.col("doc.title"), F.lit(None),

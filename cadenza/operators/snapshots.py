@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.ids import assign_ids, max_id
-from cadenza.sources.payloads import DEEZER, LASTFM, SPOTIFY, TIDAL, envelope, parse_body, problem
+from cadenza.sources.payloads import DEEZER, LASTFM, SPOTIFY, TIDAL, parse_body, problem
 
 LOOKUP_KIND = {DEEZER: "track", SPOTIFY: "track", LASTFM: "track_info", TIDAL: "track"}
 EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -81,7 +81,7 @@ def parsed_lookups(landed: DataFrame) -> DataFrame:
     missing = F.exists(F.col("_values"), lambda v: v["value"].isNull())
     return (
         lookups.select("source_id", "kind", "request_key", "fetched_at", payload_key().alias("_payload"),
-                       values.alias("_values"), problem(envelope()).alias("_problem"))
+                       values.alias("_values"), problem().alias("_problem"))
         .withColumn("reason", F.coalesce(F.col("_problem"), F.when(missing, F.lit("missing_value"))))
         .drop("_problem")
         .dropDuplicates(["_payload"])

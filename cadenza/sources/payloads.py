@@ -42,7 +42,7 @@ SCHEMAS: dict[tuple[int, str], T.StructType] = {
     (TIDAL, "track"): _s(("id", L), ("name", S), ("popularity", S), ("artists", _ARTISTS), ("album", _s(("release_date", S)))),
 }
 
-# Read from every body, whatever its kind: the lists that decide whether a page is empty.
+# The lists that decide whether a page is empty.
 ENVELOPE = _s(
     ("items", T.ArrayType(S)), ("tracks", _s(("track", T.ArrayType(S)), ("data", T.ArrayType(S)))),
     ("albums", _s(("data", T.ArrayType(S)))),
@@ -58,36 +58,48 @@ def parse_body(source_id: int, kind: str) -> Column:
     return F.from_json(F.col("body"), schema_for(source_id, kind))
 
 
-def envelope() -> Column:
-    return F.from_json(F.col("body"), ENVELOPE)
+PAGES = ("user_playlists", "playlist_items", "playlist_tracks", "tag_page", "album", "chart")
 
 
 def _is_one_object() -> Column:
-    """Whether the body is one JSON object and nothing else: in brackets it must make a list of one, in strict
-    JSON. ``json_object_keys`` is null for truncated bodies and for values that are no object."""
-    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(S), {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False)) & F.json_object_keys("body").isNotNull()
+    """Whether the body is one JSON object and nothing else.
 
+    The parser ignores what follows the first complete value. So the body goes into a list, before an object with a
+    number that no body can foresee, and both must come back. Members of the body aren't read.
+    """
+    end = F.xxhash64("body")
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(', {"end": '), end.cast("string"), F.lit("}]")),
+                         T.ArrayType(_s(("end", L))), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(listed) == 2) & listed[0].isNotNull() & (listed[1]["end"] == end), F.lit(False))
+
+
+def _has_error() -> Column:
+    """Whether there is a top-level error or status member, whatever its value, null included. Keys are only read from
+    bodies that hold such a word, or an escape that may spell it."""
+    words = F.col("body").rlike(r"error|status|\\u")
+    return F.when(words, F.arrays_overlap(F.json_object_keys("body"), F.array(F.lit("error"), F.lit("status")))).otherwise(F.lit(False))
 
-def _empty(c: Column) -> Column:
-    return F.coalesce(F.size(c) == 0, F.lit(True))
 
+def _is_empty_page() -> Column:
+    kind, env = F.col("kind"), F.from_json(F.col("body"), ENVELOPE)
 
-def problem(env: Column) -> Column:
+    def empty(c: Column) -> Column:
+        return F.coalesce(F.size(c) == 0, F.lit(True))
+
+    return (
+        F.when(kind == "tag_page", empty(env["tracks"]["track"])).when(kind == "album", empty(env["tracks"]["data"]))
+        .when(kind == "chart", empty(env["tracks"]["data"]) & empty(env["albums"]["data"])).otherwise(empty(env["items"]))
+    )
+
+
+def problem() -> Column:
     """Why a landed body cannot be used: 'unparsable' (not a JSON object), 'error' (a top-level error or
     status member), 'empty' (a page of its kind with nothing on it), or null when it is usable."""
-    kind = F.col("kind")
-    empty_page = (
-        (kind.isin("user_playlists", "playlist_items", "playlist_tracks") & _empty(env["items"]))
-        | ((kind == "tag_page") & _empty(env["tracks"]["track"]))
-        | ((kind == "album") & _empty(env["tracks"]["data"]))
-        | ((kind == "chart") & _empty(env["tracks"]["data"]) & _empty(env["albums"]["data"]))
-    )
-    failed = F.arrays_overlap(F.json_object_keys("body"), F.array(F.lit("error"), F.lit("status")))
     return (
         F.when(~_is_one_object(), F.lit("unparsable"))
-        .when(failed, F.lit("error"))  # whatever the member's value, null included
-        .when(empty_page, F.lit("empty"))
+        .when(_has_error(), F.lit("error"))
+        .when(~F.col("kind").isin(*PAGES), F.lit(None))
+        .when(_is_empty_page(), F.lit("empty"))
     )
 
 
@@ -97,7 +109,7 @@ def parsed(landed: DataFrame, source_id: int, kind: str) -> DataFrame:
     The service and kind predicates reach the Parquet scan.
     """
     rows = landed.filter((F.col("source_id") == F.lit(source_id)) & (F.col("kind") == F.lit(kind)))
-    return rows.withColumn("doc", parse_body(source_id, kind)).withColumn("problem", problem(envelope()))
+    return rows.withColumn("doc", parse_body(source_id, kind)).withColumn("problem", problem())
 
 
 def usable(df: DataFrame) -> DataFrame:
@@ -105,23 +117,24 @@ def usable(df: DataFrame) -> DataFrame:
     return df.filter(F.col("problem").isNull() | (F.col("problem") == "empty"))
 
 
-def latest_per_key(df: DataFrame, key: str = "request_key") -> DataFrame:
-    """Per ``key``, the row with the latest ``fetched_at``; ties go to the smaller body. Combined map-side."""
-    pick = F.min(F.struct((-F.unix_micros("fetched_at")).alias("_age"), F.col("body"), F.col("fetched_at"), F.col("doc")))
+def latest_per_key(df: DataFrame, source_id: int, kind: str, key: str = "request_key") -> DataFrame:
+    """Per ``key``, the row with the latest ``fetched_at``; ties go to the smaller body. Combined map-side; only the
+    body travels, and those that remain are parsed again."""
+    pick = F.min(F.struct((-F.unix_micros("fetched_at")).alias("_age"), F.col("body"), F.col("fetched_at")))
     return df.groupBy(key).agg(pick.alias("_p")).select(
-        key, F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.body").alias("body"), F.col("_p.doc").alias("doc"))
+        key, F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.body").alias("body")).withColumn("doc", parse_body(source_id, kind))
 
 
 def payload_scan(landed: DataFrame) -> DataFrame:
     """Distinct landed rows whose body is a usable, non-empty JSON object; columns unchanged."""
-    return landed.distinct().withColumn("_reason", problem(envelope())).filter(
+    return landed.distinct().withColumn("_reason", problem()).filter(
         F.col("_reason").isNull()).drop("_reason")
 
 
 def payload_scan_report(landed: DataFrame) -> DataFrame:
     """Rows dropped by reason: 'duplicate' (identical redelivered copies), 'unparsable', 'error', 'empty'."""
     # Bodies are judged where they lie and grouped by their hash, so none is shuffled.
-    judged = landed.select("source_id", "kind", "request_key", "fetched_at", F.sha2("body", 256).alias("_sha"), problem(envelope()).alias("_why"))
+    judged = landed.select("source_id", "kind", "request_key", "fetched_at", F.sha2("body", 256).alias("_sha"), problem().alias("_why"))
     copies = judged.groupBy("source_id", "kind", "request_key", "fetched_at", "_sha").agg(F.count(F.lit(1)).alias("_n"), F.first("_why").alias("_why"))
     reasons = copies.select(
         F.explode(F.array(

@@ -25,11 +25,13 @@ def landed(spark, *rows):
     ('{"id":1}', None), ('{"id":1,"items":5,"tracks":"x"}', None), ('{"a":{"error":1}}', None),
     ('{"error":null}', "error"), ('{"status":404}', "error"),
     ("{'id':1}", "unparsable"), ('{"id":1} xx', "unparsable"), ('{"id":1}{"id":2}', "unparsable"), ('{"id":1', "unparsable"),
-    ("", "unparsable"), ("[1]", "unparsable"), ("null", "unparsable"),
+    ("", "unparsable"), ("[1]", "unparsable"), ("null", "unparsable"), ('{"id":1}]', "unparsable"), ('{"id":1}] junk', "unparsable"),
+    ('{"id":1}, {"end": 5}], [{"id":1}', "unparsable"), ('{"id":NaN}', "unparsable"), ('{"error":null}', "error"), ('{"\\u0065rror":1}', "error"),
+    ('{"id":"no error, no status"}', None), (' {"end":[{"id":1}], "items":5} ', None),
 ])
 def test_reason_to_drop_a_body(spark, body, reason):
     rows = landed(spark, (1, "track", "1", body))
-    assert rows.select(payloads.problem(payloads.envelope())).first()[0] == reason
+    assert rows.select(payloads.problem()).first()[0] == reason
     assert payloads.payload_scan(rows).count() == (reason is None)
     assert [tuple(r) for r in payloads.payload_scan_report(rows).collect()] == ([(reason, 1)] if reason else [])
 
