@@ -271,6 +271,25 @@ def dedupe_catalog(cat: Catalog, checkpoint: bool = True) -> DedupeResult:
     return DedupeResult(cat, reduce(DataFrame.unionByName, counts), mappings)
 
 
+MERGED_KINDS = {"composer": "composer_id", "performer": "performer_id", "song": "song_id", "recording": "recording_id"}
+
+
+def merge_map(mappings: dict[str, DataFrame]) -> DataFrame:
+    """``kind``, ``old_id`` and ``keep_id`` of every row that a merge removed, from its stages' mappings.
+
+    Within a stage a row is merged straight into one that stays, so no ``keep_id`` is itself an ``old_id`` of its kind.
+    """
+    return reduce(DataFrame.unionByName, [
+        mappings[kind].select(F.lit(kind).alias("kind"), F.col(id_col).alias("old_id"), "keep_id") for kind, id_col in MERGED_KINDS.items()])
+
+
+def compose_merge_maps(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One map for two merges in turn: what the first one kept may have been merged again by the second."""
+    again = later.select("kind", F.col("old_id").alias("keep_id"), F.col("keep_id").alias("_now"))
+    moved = earlier.join(again, ["kind", "keep_id"], "left").select("kind", "old_id", F.coalesce("_now", "keep_id").alias("keep_id"))
+    return moved.unionByName(later)
+
+
 def _stage_count(cat: Catalog, stage: str) -> DataFrame:
     return duplicate_groups_of(cat, stage).groupBy().count().select(
         F.lit(stage).alias("stage"), F.col("count").alias("groups"))
@@ -384,3 +403,18 @@ UNION ALL SELECT 'recording', (SELECT count(*) FROM (SELECT song_id FROM recordi
 UNION ALL SELECT 'recording_source', (SELECT count(*) FROM (SELECT recording_id, source_id, source_song_id FROM links3
                                                             GROUP BY ALL HAVING count(*) > 1))
 """
+
+# What became of the removed ids in the chained merge.
+CATALOG_MERGE_MAP_SQL = f"""
+WITH pm AS (SELECT performer_id, min(performer_id) OVER (PARTITION BY {_NAME_KEY.format(c='performer_name')}) AS keep_id
+            FROM performer),
+bridge2 AS (SELECT DISTINCT rp.recording_id, coalesce(pm.keep_id, rp.performer_id) AS performer_id
+            FROM recording_performer rp LEFT JOIN pm ON pm.performer_id = rp.performer_id),
+sm AS ({DEDUPE_SONGS_SQL}),
+recording2 AS (SELECT r.recording_id, coalesce(sm.keep_id, r.song_id) AS song_id, r.recorded_date
+               FROM recording r LEFT JOIN sm ON sm.song_id = r.song_id)
+SELECT 'composer' AS kind, composer_id AS old_id, keep_id FROM ({DEDUPE_COMPOSERS_SQL})
+UNION ALL SELECT 'performer', performer_id, keep_id FROM pm WHERE keep_id <> performer_id
+UNION ALL SELECT 'song', song_id, keep_id FROM sm
+UNION ALL SELECT 'recording', recording_id, keep_id FROM ({_dedupe_recordings_sql('recording2', 'bridge2', 'recording_source')})
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.ids import assign_ids, max_id
+from cadenza.session import cut_lineage
 from cadenza.sources.payloads import DEEZER, LASTFM, SPOTIFY, TIDAL, parse_body, problem
 
 LOOKUP_KIND = {DEEZER: "track", SPOTIFY: "track", LASTFM: "track_info", TIDAL: "track"}
@@ -131,6 +132,29 @@ def rejects_from_lookups(worklist: DataFrame, lookups: DataFrame, include_unfetc
     return failed.unionByName(unfetched).distinct()
 
 
+def failing_links(worklist: DataFrame, landed: DataFrame) -> DataFrame:
+    """Links whose lookups have failed ever since the last usable one: since when, how often and why.
+
+    Lookups are grouped by what they asked for, before they meet the links. The order in which they landed doesn't matter.
+    """
+    key = ["source_id", "kind", "request_key"]
+    lookups = cut_lineage(parsed_lookups(landed).select(*key, "fetched_at", "reason"))
+    usable = lookups.filter(F.col("reason").isNull()).groupBy(*key).agg(F.max("fetched_at").alias("last_success"))
+    failing = (
+        lookups.filter(F.col("reason").isNotNull())
+        .join(usable, key, "left")
+        .filter(F.col("last_success").isNull() | (F.col("fetched_at") > F.col("last_success")))
+        .groupBy(*key)
+        .agg(F.max("last_success").alias("last_success"), F.min("fetched_at").alias("failing_since"),
+             F.max("fetched_at").alias("last_failure"), F.count(F.lit(1)).alias("failures"),
+             F.array_sort(F.collect_set("reason")).alias("reasons"))
+        .withColumnRenamed("request_key", "source_song_id")
+    )
+    links = worklist.select("recording_id", "source_id", "source_song_id", "kind").distinct()
+    return links.join(failing, ["source_id", "kind", "source_song_id"]).select(
+        "recording_id", "source_id", "source_song_id", "last_success", "failing_since", "last_failure", "failures", "reasons")
+
+
 @dataclass(frozen=True)
 class AppendResult:
     fact: DataFrame  # the whole fact after the append
@@ -187,7 +211,8 @@ JOIN recording_source r ON r.source_id = v.source_id AND r.source_song_id = v.re
 JOIN source_service s ON s.source_id = r.source_id
 """
 
-SNAPSHOT_REJECTS_SQL = """
+# Failed lookups, with a reason.
+_FAILED_SQL = """
 WITH lk AS (SELECT DISTINCT * FROM landed_payload
             WHERE (kind = 'track' AND source_id IN (1, 2, 4)) OR (kind = 'track_info' AND source_id = 3)),
 v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS valid_body FROM lk),
@@ -209,6 +234,9 @@ missing AS (SELECT source_id, request_key, fetched_at, body FROM raws
                                                              AND TRY_CAST(v AS BIGINT) IS NOT NULL, false))) > 0),
 failed AS (SELECT source_id, request_key, fetched_at, r0 AS reason FROM r WHERE r0 IS NOT NULL
            UNION ALL SELECT source_id, request_key, fetched_at, 'missing_value' FROM missing),
+"""
+
+SNAPSHOT_REJECTS_SQL = _FAILED_SQL + """
 links AS (SELECT DISTINCT rs.recording_id, rs.source_id, rs.source_song_id
           FROM recording_source rs JOIN source_service s ON s.source_id = rs.source_id)
 SELECT DISTINCT l.recording_id, l.source_id, l.source_song_id, f.fetched_at, f.reason
@@ -218,6 +246,21 @@ SELECT l.recording_id, l.source_id, l.source_song_id, CAST(NULL AS TIMESTAMPTZ),
 FROM links l WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.source_id = l.source_id AND lk.request_key = l.source_song_id)
 """
 
+FAILING_LINKS_SQL = _FAILED_SQL + """
+links AS (SELECT DISTINCT rs.recording_id, rs.source_id, rs.source_song_id
+          FROM recording_source rs JOIN source_service s ON s.source_id = rs.source_id),
+usable AS (SELECT source_id, request_key, max(fetched_at) AS last_success FROM (
+             SELECT source_id, kind, request_key, fetched_at, body FROM ok
+             EXCEPT SELECT m.source_id, ok.kind, m.request_key, m.fetched_at, m.body
+                    FROM missing m JOIN ok USING (source_id, request_key, fetched_at, body)) GROUP BY ALL)
+SELECT l.recording_id, l.source_id, l.source_song_id, u.last_success, min(f.fetched_at) AS failing_since,
+       max(f.fetched_at) AS last_failure, count(*) AS failures, list_sort(list(DISTINCT f.reason)) AS reasons
+FROM failed f JOIN links l ON l.source_id = f.source_id AND l.source_song_id = f.request_key
+LEFT JOIN usable u ON u.source_id = f.source_id AND u.request_key = f.request_key
+WHERE u.last_success IS NULL OR f.fetched_at > u.last_success
+GROUP BY l.recording_id, l.source_id, l.source_song_id, u.last_success
+"""
+
 # The append stated directly: every existing row, plus each extracted measurement under the next id in
 # (payload key, recording, type, copy) order, the payload key being SHA-256 over the key columns and the
 # body's SHA-256.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.catalog import load_catalog, load_table, table_path
-from cadenza.operators import quality, rankings, trends
+from cadenza.operators import quality, rankings, standings, trends
 from cadenza.session import job_output_dir
 from cadenza.sources import catalog_store, seeds
 
@@ -68,6 +68,21 @@ def song_history(spark: SparkSession, root: str) -> DataFrame:
     return rankings.song_history(load_catalog(spark, root), HISTORY_TITLE)
 
 
+def title_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Daily history of every title on every measure."""
+    return rankings.title_histories(load_catalog(spark, root))
+
+
+def cross_service_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Each recording's standing on the services, to find music that is popular on one of them only."""
+    return standings.cross_service_standing(load_catalog(spark, root))
+
+
+def monthly_composer_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Composers ranked month by month on each measure, with last month's position."""
+    return standings.monthly_composer_chart(load_catalog(spark, root), MINIMUM_SONGS)
+
+
 def current_popularity(spark: SparkSession, root: str) -> DataFrame:
     return trends.current_popularity(load_catalog(spark, root).popularity_measure)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.catalog import load_catalog
-from cadenza.operators import resolve
+from cadenza.catalog import Catalog, load_catalog
+from cadenza.operators import resolve, review
 from cadenza.session import cut_lineage, job_output_dir
 from cadenza.sources import catalog_store
 
@@ -58,3 +60,34 @@ def catalog_dedupe_job(spark: SparkSession, root: str, catalog_root: str | None
     result = resolve.dedupe_catalog(load_catalog(spark, root))
     catalog_store.write_catalog(result.catalog, catalog_root)
     return result.stage_groups
+
+
+MERGE_MAP = "merge_map"  # side table of a catalog version that came from a merge
+
+
+def catalog_merge_map(spark: SparkSession, root: str, catalog_root: str | None = None) -> DataFrame:
+    """Merge duplicates, publish the merged catalog with a map from removed ids to those that took their place, and
+    return the map."""
+    catalog_root = catalog_root or job_output_dir(spark, "merged-catalog")
+    publish_merge(spark, load_catalog(spark, root), catalog_root)
+    return catalog_store.read_side_table(spark, catalog_root, MERGE_MAP)
+
+
+def publish_merge(spark: SparkSession, cat: Catalog, catalog_root: str) -> None:
+    """Merge ``cat`` and write it, with its merge map, as the next version under ``catalog_root``."""
+    result = resolve.dedupe_catalog(cat)
+    catalog_store.write_catalog(result.catalog, catalog_root, extra={MERGE_MAP: resolve.merge_map(result.mappings)})
+
+
+def ids_merged_since(spark: SparkSession, catalog_root: str, version: int) -> DataFrame:
+    """For holders of ids from an older ``version``: what each id removed since then has become by now."""
+    maps = [catalog_store.read_side_table(spark, catalog_root, MERGE_MAP, later)
+            for later in catalog_store.committed_versions(spark, catalog_root)
+            if later > version and catalog_store.has_side_table(spark, catalog_root, MERGE_MAP, later)]
+    nothing = spark.createDataFrame([], "kind string, old_id long, keep_id long")
+    return reduce(resolve.compose_merge_maps, maps, nothing)
+
+
+def name_merge_review(spark: SparkSession, root: str) -> DataFrame:
+    """Composers and performers whose names are nearly the same, for review before a merge."""
+    return review.name_merge_review(load_catalog(spark, root))

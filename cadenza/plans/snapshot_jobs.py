@@ -33,6 +33,12 @@ def snapshot_rejects(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_rejects(worklist, landed)
 
 
+def failing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Service links whose lookups have failed ever since their last usable reading."""
+    _, landed, worklist = _inputs(spark, root)
+    return snapshots.failing_links(worklist, landed)
+
+
 def snapshot_append(spark: SparkSession, root: str) -> DataFrame:
     """The whole fact after appending the landed lookups once."""
     cat, landed, worklist = _inputs(spark, root)

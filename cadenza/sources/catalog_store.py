@@ -70,8 +70,12 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v{version:08d}"
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return [v for v, ok in _versions(spark, root) if ok]
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    committed = [v for v, ok in _versions(spark, root) if ok]
+    committed = committed_versions(spark, root)
     return committed[-1] if committed else None
 
 
@@ -125,6 +129,10 @@ def read_side_table(spark: SparkSession, root: str, name: str, version: int | No
     return spark.read.parquet(f"{version_path(root, version)}/_side/{name}")
 
 
+def has_side_table(spark: SparkSession, root: str, name: str, version: int) -> bool:
+    return path_exists(spark, f"{version_path(root, version)}/_side/{name}")
+
+
 def catalog_write_report(cat: Catalog, root: str) -> DataFrame:
     """Write ``cat`` as a new version, then count the rows read back per table."""
     spark = cat.composer.sparkSession

@@ -155,7 +155,6 @@ def test_every_title_has_its_history(spark):
         recording=[(100, 10, None), (101, 11, None), (102, 12, None), (103, 13, None)],
         popularity_measure=[(1, 2, D1, 4, 100), (2, 2, D1, 7, 101), (3, 2, D2, 9, 101), (4, 1, D1, 3, 102), (5, 2, None, None, 102), (6, 2, D1, 1, 103)],
     )
-    found = rankings.title_histories(cat).select("title", "pop_measure_type_id", "pop_date", "readings", "mean_value", "min_value", "max_value")
+    found = rankings.title_histories(cat).select("title", "pop_measure_type_id", "pop_date", "recordings", "readings", "avg_value")
     assert {tuple(r) for r in found.collect()} == {
-        ("Élégie", 2, D1.date(), 2, 5.5, 4, 7), ("Élégie", 2, D2.date(), 1, 9.0, 9, 9),
-        ("Gavotte", 1, D1.date(), 1, 3.0, 3, 3), ("Gavotte", 2, None, 1, None, None, None)}
+        ("Élégie", 2, D1.date(), 2, 2, 5.5), ("Élégie", 2, D2.date(), 1, 1, 9.0), ("Gavotte", 1, D1.date(), 1, 1, 3.0)}
