@@ -294,3 +294,52 @@ SELECT (SELECT max(popularity_measure_id) FROM popularity_measure)
        pop_measure_type_id, date, value, recording_id
 FROM m
 """
+
+# The fact with every extracted measurement, whose new ids don't matter.
+_GROWN_FACT_SQL = f"""
+WITH fact AS (SELECT pop_measure_type_id, date, value, recording_id FROM popularity_measure
+              UNION ALL SELECT * FROM ({SNAPSHOT_EXTRACT_SQL}))"""
+
+POPULARITY_TOTALS_SQL = f"""{_GROWN_FACT_SQL}
+SELECT recording_id, pop_measure_type_id, count(*) AS readings, count(value) AS valued, avg(value) AS avg_value,
+       min(date) AS first_date, first(value ORDER BY date, value DESC NULLS LAST) FILTER (date IS NOT NULL) AS first_value,
+       max(date) AS last_date, first(value ORDER BY date DESC, value DESC NULLS LAST) FILTER (date IS NOT NULL) AS last_value
+FROM fact GROUP BY recording_id, pop_measure_type_id
+"""
+
+# Every day is far below the size of one file here.
+SNAPSHOT_STORE_COMPACTION_SQL = f"""{_GROWN_FACT_SQL}
+SELECT CAST(date AS DATE) AS pop_date, count(*) AS measurements, count(*) - count(value) AS empty_values,
+       count(DISTINCT recording_id) AS recordings, 1 AS files
+FROM fact GROUP BY 1
+"""
+
+SNAPSHOT_REPORT_SQL = f"""{_GROWN_FACT_SQL},
+labels AS (SELECT t.pop_measure_type_id AS t, t.type_name, s.name FROM pop_measure_type t JOIN source_service s USING (source_id)),
+today AS (
+  SELECT f.*, s.title, l.type_name, l.name FROM fact f
+  JOIN recording r USING (recording_id) JOIN song s USING (song_id) JOIN composer c ON c.composer_id = s.composer_id
+  JOIN labels l ON l.t = f.pop_measure_type_id
+  WHERE CAST(f.date AS DATE) = (SELECT max(CAST(date AS DATE)) FROM fact)
+    AND f.recording_id IN (SELECT recording_id FROM recording_performer JOIN performer USING (performer_id))),
+boards AS (
+  SELECT 'top_composers' AS report, f.pop_measure_type_id, c.composer_id AS id, c.composer_name AS label, round(avg(f.value)) AS value
+  FROM fact f JOIN recording r USING (recording_id) JOIN song s USING (song_id) JOIN composer c ON c.composer_id = s.composer_id
+  GROUP BY ALL HAVING count(DISTINCT s.song_id) > 1
+  UNION ALL
+  SELECT 'top_performers', f.pop_measure_type_id, p.performer_id, p.performer_name, round(avg(f.value))
+  FROM fact f JOIN recording r USING (recording_id) JOIN recording_performer USING (recording_id) JOIN performer p USING (performer_id)
+  GROUP BY ALL HAVING count(DISTINCT f.recording_id) > 1),
+ranked AS (
+  SELECT 'top_recordings' AS report, pop_measure_type_id, type_name, name, recording_id AS id, title AS label, CAST(value AS DOUBLE) AS value,
+         row_number() OVER (PARTITION BY pop_measure_type_id ORDER BY value DESC NULLS LAST, recording_id, date) AS position FROM today
+  UNION ALL
+  SELECT 'bottom_recordings', pop_measure_type_id, type_name, name, recording_id, title, value,
+         row_number() OVER (PARTITION BY pop_measure_type_id ORDER BY value NULLS FIRST, recording_id, date) FROM today
+  UNION ALL
+  SELECT report, pop_measure_type_id, type_name, name, id, label, value,
+         row_number() OVER (PARTITION BY report, pop_measure_type_id ORDER BY value DESC NULLS LAST, id)
+  FROM boards LEFT JOIN labels ON t = pop_measure_type_id)
+SELECT report, pop_measure_type_id, type_name AS measure_type, name AS service_name, position, id AS entity_id, label, value
+FROM ranked WHERE position <= 10
+"""

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.catalog import fact_columns
 from cadenza.operators import snapshots
 from cadenza.schema import LANDED_PAYLOAD
-from cadenza.sources.catalog_store import path_exists
+from cadenza.sources import snapshot_store
 
 KEY_COLUMNS = ["source_id", "kind", "request_key", "fetched_at", "_body_sha"]
 
@@ -51,51 +50,28 @@ def run_redelivery_dedupe(spark: SparkSession, source_dir: str, out_dir: str, ch
     return spark.read.schema(LANDED_PAYLOAD).parquet(out_dir)
 
 
-def _read_runs(spark: SparkSession, path: str, schema: str, without: str | None = None) -> DataFrame:
-    """Rows of all runs but one; none if no run has written there yet. Any other fault is raised."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(f"{schema}, run string").parquet(path)
-    return (df.filter(F.col("run") != without) if without else df).drop("run")
-
-
-FACT_SCHEMA = "popularity_measure_id bigint, pop_measure_type_id bigint, date timestamp_ntz, value bigint, recording_id bigint"
-REJECT_SCHEMA = "recording_id bigint, source_id bigint, source_song_id string, fetched_at timestamp, reason string"
-
-
 def append_run(spark: SparkSession, store: str, run: str, lookups: DataFrame, worklist: DataFrame, fact_max_id: int) -> None:
-    """Append one run's measurements to the store, by calendar day; rewriting the same run is idempotent.
+    """Append one run's measurements to the snapshot store; a run that is already committed changes nothing.
 
-    Batch and streaming runs share the store. Ids continue after the largest id of the original fact and of
-    every other run, read from a one-row-per-run high-water table. The ledger holds which payload was applied
-    to which recording, so a link added later still gets its measurements; only entries of the days being
-    appended are read. ``lookups`` are parsed lookup payloads (``snapshots.parsed_lookups``), read several times.
+    Batch and streaming runs share the store. Ids continue after the largest id of the original fact and of every other
+    run. The ledger holds which payload was applied to which recording, so a link added later still gets its
+    measurements; only entries of the days being appended are read. ``lookups`` are parsed lookup payloads
+    (``snapshots.parsed_lookups``), read several times.
     """
-    marks = _read_runs(spark, f"{store}/runs", "max_id bigint", run).agg(F.max("max_id")).first()[0]
-    base = max(fact_max_id, marks or 0)
+    state = snapshot_store.read_state(spark, store)
+    if run in state.runs:
+        return
     day = F.to_date("fetched_at").alias("fetched_day")
-    ledger = _read_runs(spark, f"{store}/ledger", f"{snapshots.LEDGER_SCHEMA}, fetched_day date", run).join(
+    ledger = snapshot_store.read_ledger(spark, store, state).join(
         F.broadcast(lookups.select(day).distinct()), "fetched_day", "left_semi").select("payload_key", "recording_id")
-    result = snapshots.snapshot_append(spark.createDataFrame([], FACT_SCHEMA), worklist, None, ledger, base_id=base, lookups=lookups)
-    appended = result.appended.persist()
-    try:
-        appended.withColumn("pop_date", F.to_date("date")).write.mode("overwrite").partitionBy("pop_date").parquet(
-            f"{store}/appended/run={run}")
-        top = appended.agg(F.max("popularity_measure_id")).first()[0]
-        spark.createDataFrame([(top if top is not None else base,)], "max_id bigint").write.mode("overwrite").parquet(
-            f"{store}/runs/run={run}")
-    finally:
-        appended.unpersist()
+    nothing = spark.createDataFrame([], snapshot_store.FACT_SCHEMA)
+    result = snapshots.snapshot_append(nothing, worklist, None, ledger, base_id=max(fact_max_id, state.top_id), lookups=lookups)
     snapshots.rejects_from_lookups(worklist, lookups, include_unfetched=False).write.mode(
         "overwrite").parquet(f"{store}/rejects/run={run}")
     applied = result.ledger.join(ledger, ["payload_key", "recording_id"], "left_anti")
     applied.join(lookups.select(F.col("_payload").alias("payload_key"), day), "payload_key").write.mode(
         "overwrite").parquet(f"{store}/ledger/run={run}")
-
-
-def read_appended(spark: SparkSession, store: str) -> DataFrame:
-    """The measurements that all runs have appended."""
-    return fact_columns(_read_runs(spark, f"{store}/appended", FACT_SCHEMA))
+    snapshot_store.write_run(spark, store, run, result.appended)
 
 
 def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: DataFrame, fact_max_id: int,
@@ -104,9 +80,9 @@ def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: Dat
     """Append measurements as payloads land; returns every row appended so far.
 
     Bodies are parsed as they stream in, and the stateful dedupe keys on the payload hash, so neither
-    the shuffle into the state store nor the state holds JSON bodies. Each micro-batch is written under
-    its batch id with overwrite, so a batch replayed after a failure replaces its own partial output
-    instead of adding to it (exactly-once together with the checkpoint).
+    the shuffle into the state store nor the state holds JSON bodies. Each micro-batch is a run named by
+    its batch id, so a batch replayed after a failure replaces its own partial output, or adds nothing if it
+    was committed (exactly-once together with the checkpoint).
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -123,7 +99,7 @@ def run_incremental_snapshot(spark: SparkSession, source_dir: str, worklist: Dat
         .start()
     )
     query.awaitTermination()
-    return read_appended(spark, store)
+    return snapshot_store.read_appended(spark, store)
 
 
 # Reference SQL (DuckDB): each distinct landed row once.
