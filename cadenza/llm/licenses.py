@@ -25,13 +25,17 @@ SAMPLE = 200  # documents whose paragraphs serve as examples without a licence,
 PASSAGES = 5000  # of these documents, at most
 UNKNOWN = "unknown"
 
-# Usual notices of common licences.
-TEMPLATES = {
+# Usual notices of common licences. Each family also has its line in the notation of SPDX.
+NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "This file is distributed under the terms of the Apache License 2.0.",
@@ -40,8 +44,20 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Licensed under the GPL, version 2 or later.",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+    ),
+    "LGPL": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "Licensed under the LGPL.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ),
+    "AGPL": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "Licensed under the AGPL.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
     ),
-    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version 3.", "Licensed under the LGPL."),
     "BSD": (
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -49,9 +65,29 @@ TEMPLATES = {
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA": ("Licensed under CC BY-SA 4.0.", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "CC-BY-ND": ("Licensed under CC BY-ND 4.0.", "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     "CC-BY-NC": ("Licensed under CC BY-NC 4.0.", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
     "CC0": ("Released under CC0 1.0 Universal.", "Dedicated to the public domain under CC0."),
 }
+TEMPLATES = {family: (*notices, f"SPDX-License-Identifier: {family}") for family, notices in NOTICES.items()}
+
+# Related licences differ in a few words. A notice that holds these is of the family with just these, whatever else it says.
+TELLING = {
+    "lesser": "L", "lgpl": "L", "affero": "A", "agpl": "A", "sharealike": "SA", "sa": "SA",
+    "noncommercial": "NC", "nc": "NC", "noderivatives": "ND", "noderivs": "ND", "nd": "ND",
+}
+RELATED = (
+    {"": "GPL", "L": "LGPL", "A": "AGPL"},
+    {"": "CC-BY", "SA": "CC-BY-SA", "ND": "CC-BY-ND", "NC": "CC-BY-NC", "NC SA": "CC-BY-NC-SA", "NC ND": "CC-BY-NC-ND"},
+)
 FAMILIES = (UNKNOWN, *TEMPLATES)
 WINDOWS = (5, 8, 12, 18)  # words; each template fits one of them with at most five other words
 GROUP = 1 << 18  # bytes of short texts that are searched together
@@ -167,6 +203,7 @@ def plain_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
+_TELLING = {word.encode() for word in TELLING}
 _TEMPLATE_WORDS = {family: [plain_words(t) for t in templates] for family, templates in TEMPLATES.items()}
 
 
@@ -190,6 +227,14 @@ def template_share(words: list[str], family: str, least: float = 0.0) -> tuple[f
     return best
 
 
+def exact_family(family: str, words: list[str]) -> str:
+    """The family among the relatives of ``family`` that the telling ``words`` of a notice name."""
+    for relatives in RELATED:
+        if family in relatives.values():
+            return relatives.get(" ".join(sorted({TELLING[w] for w in words if w in TELLING})), UNKNOWN)
+    return family
+
+
 def find_notices(texts: Texts, model: Model, threshold: float, share: float) -> list[tuple[int, int, str, float, float]]:
     """Number of the text, line, family, probability and template share of each notice, in order.
 
@@ -199,11 +244,20 @@ def find_notices(texts: Texts, model: Model, threshold: float, share: float) ->
     words, found = split_words(text), []
     for begin, end, family, chance in likely_windows(words, model):
         # Signs of other scripts may part a word further.
+        while end < len(words.single) and end not in words.paragraphs and text[words.starts[end] : words.ends[end]].lower() in _TELLING:
+            end += 1  # what tells the licence apart may follow the window
         parts = [(part, at) for at in range(begin, end)
                  for part in plain_words(text[words.starts[at] : words.ends[at]].decode("utf-8", "replace"))]
-        held, start, stop = template_share([part for part, _ in parts], FAMILIES[family], share / 2)
+        heard, name = [part for part, _ in parts], FAMILIES[family]
+        held, start, stop = template_share(heard, name, share / 2)
         if held and held >= share / 2:
-            found.append((chance >= threshold and held >= share, held, chance, parts[start][1], parts[stop - 1][1] + 1, family))
+            while stop < len(heard) and heard[stop] in TELLING:
+                stop += 1
+            exact = exact_family(name, heard[start:stop])
+            if exact not in (name, UNKNOWN):
+                held, start, stop = max(template_share(heard, exact), (share / 2, start, stop))
+            sure = chance >= threshold and held >= share and exact != UNKNOWN
+            found.append((sure, held, chance, parts[start][1], parts[stop - 1][1] + 1, exact))
     taken, notices = np.zeros(len(words.line), dtype=bool), []
     first_lines = np.cumsum([0, *(t.count(b"\n") + 2 for t in texts[:-1])])
     for sure, held, chance, start, stop, family in sorted(found, key=lambda f: (-f[0], -f[1], -f[2], f[3])):
@@ -215,7 +269,7 @@ def find_notices(texts: Texts, model: Model, threshold: float, share: float) ->
         if not taken[low:high].any():
             taken[start:stop] = True
             at = int(np.searchsorted(first_lines, words.line[start], side="right")) - 1
-            notices.append((at, int(words.line[start] - first_lines[at]), FAMILIES[family] if sure else UNKNOWN, chance, held))
+            notices.append((at, int(words.line[start] - first_lines[at]), family if sure else UNKNOWN, chance, held))
     return sorted(notices)
 
 

@@ -85,3 +85,32 @@ def test_wrapped_notices_are_found(spark):
     docs = odd_documents(spark, rows)
     found = licenses.find_licenses(docs, licenses.fit(docs)).collect()
     assert sorted((r.doc_id, r.paragraph, r.license) for r in found) == [(2000, 0, "GPL"), (2001, 1, "BSD")]
+
+
+HEADERS = {  # usual source headers and footers
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+           "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+            "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+            "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+               "with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+           "that the above copyright notice and this permission notice appear in all copies.",
+    "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-NC-SA": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-ND": "This work is licensed under CC BY-ND 4.0.",
+    "CC-BY-NC": "Licensed under CC BY-NC 4.0.",
+    "MIT": "SPDX-License-Identifier: MIT",
+}
+MARKS = {"GPL": "GPL-3.0-only", "LGPL": "LGPL-2.1-or-later", "Apache-2.0": "Apache-2.0", "CC-BY-NC-SA": "CC-BY-NC-SA-4.0", "BSD": "BSD-3-Clause"}
+
+
+def test_related_licences_are_told_apart(spark):
+    texts = [*HEADERS.items(), *((family, f"// SPDX-License-Identifier: {mark}") for family, mark in MARKS.items())]
+    rows = [(2000 + i, f"{sentence(i, 30)}\n\n{text}\n\n{sentence(i + 50, 30)}", None, None, 1, None) for i, (_, text) in enumerate(texts)]
+    docs = odd_documents(spark, rows)
+    found = licenses.find_licenses(docs, licenses.fit(docs)).where(F.col("license") != "unknown").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(2000 + i, family) for i, (family, _) in enumerate(texts)]
