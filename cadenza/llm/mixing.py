@@ -57,8 +57,9 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: list[dict[str, f
 
 
 def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: list[dict[str, float]], tokens: Column,
-                total: float | None = None, epochs: int = 4, seed: int = 17, id_col: str = "doc_id") -> DataFrame:
-    """The chosen rows of ``docs`` with all their columns, and ``epoch`` (from 0) in which each was taken.
+                total: float | None = None, epochs: int = 4, seed: int = 17, id_col: str = "doc_id", epoch: str = "epoch") -> DataFrame:
+    """The chosen rows of ``docs`` with all their columns, and the epoch (from 0) in which each was taken, in a column
+    that ``epoch`` names and that ``docs`` must not have.
 
     ``levels`` names the levels of the tree from the root down and says how a row gets its branch there; a null
     branch is a branch of its own. ``tokens`` counts a row's tokens. ``total`` is the budget, by default all
@@ -100,4 +101,4 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: list[dict[s
     partly = (bucket < F.col("cut_place")) | ((F.col("mix_bucket") == F.col("cut_bucket")) & (row <= F.col("cut_row")))
     times = (F.col("whole") + F.coalesce(partly, F.lit(False)).cast("long")).cast("int")
     taken = F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))
-    return chosen.select(*docs.columns, F.explode(taken).alias("epoch"))
+    return chosen.select(*docs.columns, F.explode(taken).alias(epoch))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import language, lattice_lm, licenses, mixing, near_vectors, packing, quality, simhash, token_counts, toxicity
-from cadenza.llm.texts import in_fold
+from cadenza.llm.texts import in_fold, unused_name
 from cadenza.session import cut_lineage
 
 PACKED_TOKENIZER = "word_bpe_49k.json"
@@ -71,17 +71,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that a mixture of domains, languages and sources takes, once for each epoch."""
-    docs = table(spark, folder, "documents")
-    chosen = mix_documents(docs)
+    chosen = mix_documents(table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
     return chosen.select("doc_id", source_domain().alias("domain"), "lang", "source", "epoch")
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed to the target shares of domains, languages and sources, in tokens as they are packed."""
+def mix_documents(docs: DataFrame, epoch: str = "epoch") -> DataFrame:
+    """``docs`` mixed to the target shares of domains, languages and sources, in tokens as they are packed.
+
+    A column that ``epoch`` names, and that ``docs`` must not have, tells in which epoch a row was taken.
+    """
+    tokens = unused_name(docs, "packed_tokens")
     levels = {"domain": source_domain(), "language": F.col("lang"), "source": F.col("source")}
-    counted = packing.with_token_counts(docs, tokenizer_file(PACKED_TOKENIZER), END_OF_DOCUMENT, "packed_tokens")
+    counted = packing.with_token_counts(docs, tokenizer_file(PACKED_TOKENIZER), END_OF_DOCUMENT, tokens)
     # The mixture reads its rows several times; tokens are counted once.
-    return mixing.mix_sources(cut_lineage(counted), levels, WEIGHTS, F.col("packed_tokens")).drop("packed_tokens")
+    return mixing.mix_sources(cut_lineage(counted), levels, WEIGHTS, F.col(tokens), epoch=epoch).drop(tokens)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import components, map_buckets, merge_labels, split_buckets
-from cadenza.llm.texts import map_texts
+from cadenza.llm.texts import map_texts, unused_name
 from cadenza.session import cut_lineage
 
 BITS = 64
@@ -156,8 +156,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """
     found = grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle_words, max_bits, None)
     named = F.coalesce(F.col("id").cast("string"), F.lit(""))
+    names = [unused_name(docs, "kept_id"), unused_name(docs, "kept_hash")]
     kept = found.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
-        F.min(F.struct(named.alias("kept_id"), F.col("text_hash").alias("kept_hash"))).alias("kept")
+        F.min(F.struct(named.alias(names[0]), F.col("text_hash").alias(names[1]))).alias("kept")
     ).select("kept.*")
-    keyed = docs.withColumns({"kept_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")), "kept_hash": F.xxhash64(text_col)})
-    return keyed.join(kept, ["kept_id", "kept_hash"], "left_semi").dropDuplicates(["kept_id", "kept_hash"]).select(docs.columns)
+    keyed = docs.withColumns({names[0]: F.coalesce(F.col(id_col).cast("string"), F.lit("")), names[1]: F.xxhash64(text_col)})
+    return keyed.join(kept, names, "left_semi").dropDuplicates(names).select(docs.columns)

@@ -22,6 +22,14 @@ def in_fold(id_col: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def batch_texts(column: pa.Array) -> Texts:
     """The texts of an Arrow string column as UTF-8 bytes."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
