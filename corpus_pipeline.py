@@ -2,6 +2,11 @@
 
 Each stage takes the rows that the one before it kept; its result is written as Parquet and read again, so a lost
 executor repeats part of one stage only.
+
+Null and empty texts, missing ids and repeated rows go through all stages: the classifiers score such texts like any
+other, all texts without words are copies of each other, of rows with the same id and text one stays, and what is left is
+packed as a single end mark. Other columns of ``documents`` are kept until the last stage, whatever their names. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -9,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.llm import packing, quality, queries, simhash, toxicity
+from cadenza.llm.texts import unused_name
 from cadenza.session import job_output_dir
 
 
@@ -31,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring domains, languages and sources to their target shares; small ones repeat, large ones are cut."""
-    return queries.mix_documents(docs).select(docs.columns)
+    return queries.mix_documents(docs, unused_name(docs, "epoch")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
