@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog, load_catalog, load_input
-from cadenza.operators import ingest, shred
-from cadenza.session import job_output_dir
+from cadenza.operators import catalog_update, ingest, shred
+from cadenza.session import cut_lineage, job_output_dir
 from cadenza.sources import catalog_store, payloads, seeds
 
 
@@ -131,6 +133,32 @@ def catalog_ingest_all(spark: SparkSession, root: str, catalog_root: str | None
     return counts
 
 
+SERVICE_TRACKS = (ingest.spotify_tracks, ingest.deezer_tracks, ingest.lastfm_tracks, ingest.tidal_tracks)
+
+
+def catalog_update_job(spark: SparkSession, root: str, catalog_root: str | None = None) -> DataFrame:
+    """Add the landed tracks service by service, each as a new catalog version, and report what became of their names.
+
+    Names are merged once, in the first version; each ingest then only looks up those of its own tracks.
+    """
+    catalog_root = catalog_root or job_output_dir(spark, "updated-catalog")
+    given, landed = load_catalog(spark, root), _landed(spark, root)
+
+    def publish(cat: Catalog, ids: dict[str, int]) -> None:
+        marks = spark.createDataFrame(list(ids.items()), "kind string, id long")
+        catalog_store.write_catalog(cat, catalog_root, extra={"last_ids": marks}, reuse=True)
+
+    if catalog_store.latest_version(spark, catalog_root) is None:
+        publish(catalog_update.merge_names(_seeded(given)), catalog_update.last_ids(given))
+    staged = [cut_lineage(tracks(landed)) for tracks in SERVICE_TRACKS]
+    for tracks in staged:
+        merged = catalog_store.read_catalog(spark, catalog_root)
+        ids = dict(map(tuple, catalog_store.read_side_table(spark, catalog_root, "last_ids").collect()))
+        grown = catalog_update.add_tracks(merged, tracks, ids)
+        publish(grown, catalog_update.last_ids(grown, ids))
+    return catalog_update.name_report(given, catalog_store.read_catalog(spark, catalog_root), reduce(DataFrame.unionByName, staged))
+
+
 def catalog_write(spark: SparkSession, root: str, catalog_root: str | None = None) -> DataFrame:
     catalog_root = catalog_root or job_output_dir(spark, "catalog")
     return catalog_store.catalog_write_report(load_catalog(spark, root), catalog_root)
