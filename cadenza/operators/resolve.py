@@ -211,12 +211,19 @@ def apply_recording_merge(cat: Catalog, mapping: DataFrame) -> Catalog:
     )
 
 
-def merged_recording_summary(cat: Catalog) -> DataFrame:
-    """Per recording: sorted distinct performer ids, link count and measurement count."""
+def merged_measurement_counts(fact: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Measurements per surviving recording. They are counted first, so the mapping meets a row for each recording."""
+    counts = fact.groupBy("recording_id").agg(F.count(F.lit(1)).alias("measurements"))
+    return _repoint(counts, "recording_id", mapping, "recording_id").groupBy("recording_id").agg(F.sum("measurements").alias("measurements"))
+
+
+def merged_recording_summary(cat: Catalog, measurements: DataFrame | None = None) -> DataFrame:
+    """Per recording: sorted distinct performer ids, link count and measurement count (``measurements``, if known)."""
     performers = cat.recording_performer.groupBy("recording_id").agg(
         F.array_sort(F.collect_set("performer_id")).alias("performers"))
     links = cat.recording_source.groupBy("recording_id").agg(F.count(F.lit(1)).alias("links"))
-    measurements = cat.popularity_measure.groupBy("recording_id").agg(F.count(F.lit(1)).alias("measurements"))
+    if measurements is None:
+        measurements = cat.popularity_measure.groupBy("recording_id").agg(F.count(F.lit(1)).alias("measurements"))
     return (
         cat.recording.select("recording_id")
         .join(performers, "recording_id", "left")

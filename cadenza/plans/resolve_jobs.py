@@ -41,8 +41,9 @@ def dedupe_recordings(spark: SparkSession, root: str) -> DataFrame:
 def merge_recording_children(spark: SparkSession, root: str) -> DataFrame:
     cat = load_catalog(spark, root)
     # The mapping feeds four repoints; materialise it once instead of recomputing its shuffles.
-    merged = resolve.apply_recording_merge(cat, cut_lineage(resolve.dedupe_recordings_mapping(cat)))
-    return resolve.merged_recording_summary(merged)
+    mapping = cut_lineage(resolve.dedupe_recordings_mapping(cat))
+    measurements = resolve.merged_measurement_counts(cat.popularity_measure, mapping)
+    return resolve.merged_recording_summary(resolve.apply_recording_merge(cat, mapping), measurements)
 
 
 def dedupe_recording_sources(spark: SparkSession, root: str) -> DataFrame:
