@@ -150,21 +150,22 @@ def popularity_reports(spark: SparkSession, root: str) -> DataFrame:
     ``song_history`` adds the single readings of one work.
     """
     cat = load_catalog(spark, root)
+    types = cat.pop_measure_type.select(F.col("pop_measure_type_id").alias("_t"), "type_name")
+
+    def labelled(df: DataFrame, type_col: str = "pop_measure_type_id") -> DataFrame:
+        """The measure's name, or its number if the lookup has none."""
+        return df.join(types, F.col(type_col) == F.col("_t"), "left").withColumn(
+            "_m", F.coalesce("type_name", F.col(type_col).cast("string"))).drop("_t", "type_name")
+
     parts = {
         "top_recordings": rankings.top_recordings(cat, TOP_N).withColumnRenamed("measure_type", "_m"),
         "bottom_recordings": rankings.bottom_recordings(cat, TOP_N).withColumnRenamed("measure_type", "_m"),
-        "top_composers": rankings.top_composers(cat, MINIMUM_SONGS, TOP_N).withColumn(
-            "_m", F.col("pop_measure_type_id").cast("string")),
-        "top_performers": rankings.top_performers(cat, MINIMUM_RECORDINGS, TOP_N).withColumn(
-            "_m", F.col("pop_measure_type_id").cast("string")),
-        "song_history": rankings.song_history(cat, HISTORY_TITLE).withColumn(
-            "_m", F.col("pop_measure_type_id").cast("string")),
-        "title_histories": rankings.title_histories(cat).withColumn(
-            "_m", F.col("pop_measure_type_id").cast("string")),
-        "composer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "composer", False), TOP_N).withColumn(
-            "_m", F.col("pop_measure_type").cast("string")),
-        "performer_movers": trends.top_bottom_movers(trends.change_all_measures(cat, "performer", False), TOP_N).withColumn(
-            "_m", F.col("pop_measure_type").cast("string")),
+        "top_composers": labelled(rankings.top_composers(cat, MINIMUM_SONGS, TOP_N)),
+        "top_performers": labelled(rankings.top_performers(cat, MINIMUM_RECORDINGS, TOP_N)),
+        "song_history": labelled(rankings.song_history(cat, HISTORY_TITLE)),
+        "title_histories": rankings.title_histories(cat).withColumnRenamed("measure_type", "_m"),
+        "composer_movers": labelled(trends.top_bottom_movers(trends.change_all_measures(cat, "composer", False), TOP_N), "pop_measure_type"),
+        "performer_movers": labelled(trends.top_bottom_movers(trends.change_all_measures(cat, "performer", False), TOP_N), "pop_measure_type"),
     }
     framed = [
         df.select(F.lit(name).alias("report"), F.col("_m").alias("measure"),

@@ -27,7 +27,10 @@ def test_refresh_publishes_one_merged_version(spark, tiny, scratch):
 
 
 def test_report_set_holds_every_report(spark, tiny):
-    got = {r.report: r["count"] for r in reports.popularity_reports(spark, tiny).groupBy("report").count().collect()}
+    found = reports.popularity_reports(spark, tiny)
+    names = {r.type_name for r in load_catalog(spark, tiny).pop_measure_type.collect()}
+    assert {r.measure for r in found.select("measure").distinct().collect()} <= names
+    got = {r.report: r["count"] for r in found.groupBy("report").count().collect()}
     assert got["top_recordings"] == reports.top_recordings(spark, tiny).count()
     assert got["top_composers"] == reports.top_composers(spark, tiny).count()
     assert got.get("song_history", 0) == reports.song_history(spark, tiny).count()
