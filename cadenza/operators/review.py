@@ -1,9 +1,12 @@
-"""Names that exact merging keeps apart though they are nearly the same, for a person to look at before a merge.
+"""Names and recordings that exact merging keeps apart though they are nearly the same, for a person to look at before a merge.
 
-All pairs within one edit are found without comparing all names. Two forms differ in one character exactly when they
+All pairs of names within one edit are found without comparing all names. Two forms differ in one character exactly when they
 share a string with at most one character left out. Every form is indexed under the hashes of these strings, those that
 meet are compared, and only distinct forms take part: how many of them can share a string depends on the alphabet, not
 on the size of the catalog.
+
+Recordings are alike if one has all words of the other's title and their performers agree. Whatever contains a set also
+contains the rarest member of it, so recordings meet only where they share a rare word and a rare performer.
 """
 
 from __future__ import annotations
@@ -70,6 +73,61 @@ def name_merge_review(cat: Catalog) -> DataFrame:
     return equal.select("kind", "id", "other_id", "name", "other_name", "distance").unionByName(apart.select("kind", *columns, "distance"))
 
 
+def with_rarest(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the member of the array ``column`` that the fewest distinct arrays hold."""
+    members = df.select(column).distinct().select(column, F.explode(column).alias(name))
+    counts = members.groupBy(name).agg(F.count(F.lit(1)).alias("_n"))
+    rarest = members.join(counts, name).groupBy(column).agg(F.min(F.struct("_n", name)).getField(name).alias(name))
+    return df.join(rarest, column)
+
+
+def titles_and_performers(cat: Catalog) -> DataFrame:
+    """``recording_id``, ``title``, its ``words`` and the ``performers`` of recordings that have all of them.
+
+    Equal titles share a ``title_id``; performers of equal names count as the one of the lowest id.
+    """
+    songs = cat.song.where(F.col("title").isNotNull())
+    equal = songs.groupBy(name_key("title").alias("_k")).agg(F.min("song_id").alias("title_id"))
+    works = songs.select("song_id", "title", name_key("title").alias("_k")).join(equal, "_k").drop("_k")
+    worded = works.withColumn("words", F.array_distinct(F.split(plain_words(F.col("title")), " "))).where("words[0] <> ''")
+    names = cat.performer.select("performer_id", name_key("performer_name").alias("_k"))
+    people = names.join(names.groupBy("_k").agg(F.min("performer_id").alias("_person")), "_k").drop("_k")
+    credits = cat.recording_performer.join(people, "performer_id").groupBy("recording_id").agg(
+        F.array_sort(F.collect_set("_person")).alias("performers"))
+    return cat.recording.select("recording_id", "song_id").join(worded, "song_id").join(credits, "recording_id").drop("song_id")
+
+
+def recording_match_review(cat: Catalog) -> DataFrame:
+    """Pairs of recordings with unequal titles where one title has all words of the other, and all performers of one
+    recording, whichever it is, perform on the other.
+
+    ``recording_id`` is the one whose words are contained, or the lower id if both have the same words. Recordings that share
+    title and performers are compared once and listed each.
+    """
+    recordings = cut_lineage(titles_and_performers(cat))
+    kind = ["title_id", "words", "performers"]
+    kinds = cut_lineage(with_rarest(with_rarest(recordings.select(kind).distinct(), "words", "word"), "performers", "performer"))
+    inner = kinds.select(*kind, "word", "performer")
+    outer = kinds.select(*(F.col(c).alias(f"other_{c}") for c in (*kind, "performer")))
+    each_word = outer.withColumn("word", F.explode("other_words"))
+    # Either the performers of the contained title are part of the others, or there are more of them.
+    fewer = inner.join(each_word.withColumn("performer", F.explode("other_performers")), ["word", "performer"]).where(
+        F.size(F.array_except("performers", "other_performers")) == 0)
+    more = inner.withColumn("other_performer", F.explode("performers")).join(each_word, ["word", "other_performer"]).where(
+        (F.size("performers") > F.size("other_performers")) & (F.size(F.array_except("other_performers", "performers")) == 0))
+    columns = [*kind, *(f"other_{c}" for c in kind)]
+    alike = fewer.select(columns).unionByName(more.select(columns)).where(
+        (F.col("title_id") != F.col("other_title_id")) & (F.size(F.array_except("words", "other_words")) == 0))
+    others = recordings.select(F.col("recording_id").alias("other_id"), F.col("title").alias("other_title"), *(F.col(c).alias(f"other_{c}") for c in kind))
+    return (
+        alike.join(recordings, kind).join(others, [f"other_{c}" for c in kind])
+        .where((F.size("words") < F.size("other_words")) | (F.col("recording_id") < F.col("other_id")))
+        .select("recording_id", "other_id", "title", "other_title",
+                F.size(F.array_intersect("performers", "other_performers")).cast("long").alias("shared_performers"),
+                (F.size("words") / F.size("other_words")).alias("title_share"))
+    )
+
+
 # Reference SQL (DuckDB): all pairs of names, with the equality of names that the merges use.
 _KEY = "lower(strip_accents(nfc_normalize(translate(name, 'ØøŁłĐđ', 'OoLlDd'))))"
 NAME_MERGE_REVIEW_SQL = f"""
@@ -86,3 +144,16 @@ WHERE f = g OR len(list_filter(range(1, greatest(length(f), length(g)) + 1), lam
   CASE WHEN length(f) = length(g) THEN f[:i - 1] || f[i + 1:] = g[:i - 1] || g[i + 1:]
        WHEN length(f) > length(g) THEN f[:i - 1] || f[i + 1:] = g ELSE g[:i - 1] || g[i + 1:] = f END)) > 0
 """
+
+_TITLE_KEY, _PERFORMER_KEY = _KEY.replace("name", "title"), _KEY.replace("name", "performer_name")
+RECORDING_MATCH_REVIEW_SQL = f"""
+WITH p AS (SELECT performer_id, min(performer_id) OVER (PARTITION BY {_PERFORMER_KEY}) AS person FROM performer),
+c AS (SELECT recording_id, list(DISTINCT person) AS people FROM recording_performer JOIN p USING (performer_id) GROUP BY ALL),
+r AS (SELECT recording_id AS id, title, {_TITLE_KEY} AS k, people, list_distinct(list_filter(string_split(
+        regexp_replace(lower(strip_accents(title)), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g'), ' '), lambda w: w <> '')) AS words
+      FROM recording JOIN song USING (song_id) JOIN c USING (recording_id) WHERE title IS NOT NULL)
+SELECT a.id AS recording_id, b.id AS other_id, a.title, b.title AS other_title,
+       len(list_intersect(a.people, b.people)) AS shared_performers, len(a.words) / len(b.words) AS title_share
+FROM r a JOIN r b ON a.k <> b.k AND len(a.words) > 0 AND list_has_any(a.people, b.people) AND list_has_all(b.words, a.words)
+WHERE (list_has_all(b.people, a.people) OR list_has_all(a.people, b.people)) AND (len(a.words) < len(b.words) OR a.id < b.id)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.catalog import load_catalog, load_table, table_path
-from cadenza.operators import quality, rankings, standings, trends
+from cadenza.operators import growth, quality, rankings, standings, trends
 from cadenza.session import job_output_dir
 from cadenza.sources import catalog_store, seeds
 
@@ -83,6 +83,16 @@ def monthly_composer_chart(spark: SparkSession, root: str) -> DataFrame:
     return standings.monthly_composer_chart(load_catalog(spark, root), MINIMUM_SONGS)
 
 
+def seasonal_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces that become more popular in the same month every year, as holiday music does."""
+    return growth.seasonal_titles(load_catalog(spark, root))
+
+
+def weekly_listening_growth(spark: SparkSession, root: str) -> DataFrame:
+    """How much new listening each composer gains week by week, which ever-growing counts hide."""
+    return growth.weekly_listening_growth(load_catalog(spark, root))
+
+
 def current_popularity(spark: SparkSession, root: str) -> DataFrame:
     return trends.current_popularity(load_catalog(spark, root).popularity_measure)
 

@@ -92,3 +92,8 @@ def ids_merged_since(spark: SparkSession, catalog_root: str, version: int) -> Da
 def name_merge_review(spark: SparkSession, root: str) -> DataFrame:
     """Composers and performers whose names are nearly the same, for review before a merge."""
     return review.name_merge_review(load_catalog(spark, root))
+
+
+def recording_match_review(spark: SparkSession, root: str) -> DataFrame:
+    """Recordings that may be the same track loaded from several services, for review before a merge."""
+    return review.recording_match_review(load_catalog(spark, root))

@@ -7,7 +7,7 @@ import unicodedata
 
 import pytest
 
-from cadenza.operators import rankings, resolve, review, snapshots, standings
+from cadenza.operators import growth, rankings, resolve, review, snapshots, standings
 from cadenza.plans import reports, resolve_jobs, snapshot_jobs
 from cadenza.sources import catalog_store
 from tests.catalog_builder import make_catalog
@@ -18,6 +18,9 @@ D = dt.datetime(2022, 1, 5, 6)
 
 REFERENCE = {
     "name_merge_review": (resolve_jobs.name_merge_review, review.NAME_MERGE_REVIEW_SQL),
+    "recording_match_review": (resolve_jobs.recording_match_review, review.RECORDING_MATCH_REVIEW_SQL),
+    "seasonal_titles": (reports.seasonal_titles, growth.SEASONAL_TITLES_SQL),
+    "weekly_listening_growth": (reports.weekly_listening_growth, growth.WEEKLY_LISTENING_GROWTH_SQL),
     "catalog_merge_map": (resolve_jobs.catalog_merge_map, resolve.CATALOG_MERGE_MAP_SQL),
     "cross_service_standing": (reports.cross_service_standing, standings.CROSS_SERVICE_STANDING_SQL),
     "monthly_composer_chart": (reports.monthly_composer_chart, standings.MONTHLY_COMPOSER_CHART_SQL),
@@ -132,3 +135,39 @@ def test_failures_since_the_last_success(spark):
 
     assert tuple(got[1])[3:] == (at(day), at(3 * day), at(4 * day), 2, ["error", "unparsable"])
     assert tuple(got[2])[3:] == (None, at(0), at(0), 1, ["missing_value"])
+
+
+def test_recordings_whose_titles_and_performers_contain_each_other(spark):
+    titles = ["Air in D", "Air in D (live)", "AIR IN D", "in D: Air, Air", "Gavotte", "?!", None]
+    trio = [(r, p) for r in (1, 2) for p in (1, 2, 3)]
+    cat = make_catalog(
+        spark, song=[(i, None, t, None) for i, t in enumerate(titles)], recording=[(i + 1, i, None) for i in range(len(titles))],
+        performer=[(1, "Ana"), (2, "Ben"), (3, "Cy"), (4, "ANA")],
+        recording_performer=[*trio, (3, 4), (4, 3), (4, 99), (5, 1), (6, 1), (7, 1)])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in review.recording_match_review(cat).collect()}
+    assert got == {
+        (1, 2): ("Air in D", "Air in D (live)", 3, 0.75), (3, 2): ("AIR IN D", "Air in D (live)", 1, 0.75),
+        (1, 4): ("Air in D", "in D: Air, Air", 1, 1.0), (4, 2): ("in D: Air, Air", "Air in D (live)", 1, 0.75)}
+
+
+def test_a_season_needs_the_same_month_of_two_years(spark):
+    months = [(2020, 11, 40), (2020, 12, 60), (2021, 1, 40), (2021, 2, 10), (2021, 11, 10), (2021, 12, 30), (2022, 1, 10), (2022, 3, 90)]
+    fact = [(i, t, dt.datetime(y, m, 9), v * t, 1) for t in (1, 2) for i, (y, m, v) in enumerate(months, 10 * t)]
+    cat = make_catalog(spark, popularity_measure=[*fact, (90, 1, None, 5, 1), (91, 1, D, None, 1)],
+                       song=[(7, None, "Carol", None), (8, None, "CAROL", None)], recording=[(1, 8, None)])
+    assert {tuple(r) for r in growth.seasonal_titles(cat).collect()} == {("Carol", t, 12, 2, 1.25) for t in (1, 2)}
+
+
+def test_growth_is_spread_over_the_time_between_readings(spark):
+    monday = dt.datetime(2022, 1, 3)
+
+    def at(days):
+        return monday + dt.timedelta(days=days)
+
+    rows = [(0, 100, 1), (14, 240, 1), (14, 200, 1), (15, 90, 1), (16, 250, 1), (3, 50, 2), (10, 57, 2), (1, 9, 3)]
+    fact = [(i, 3, at(d), v, r) for i, (d, v, r) in enumerate(rows)]
+    cat = make_catalog(spark, popularity_measure=[*fact, (50, 1, at(0), 1, 1), (51, 1, at(9), 9, 1)], composer=[(5, "A")],
+                       song=[(7, 5, "Air", None)], recording=[(r, 7, None) for r in (1, 2, 3)])
+    got = {r.week.day: (r.pop_measure_type_id, r.composer_id, r.composer_name, round(r.growth, 6), r.recordings)
+           for r in growth.weekly_listening_growth(cat).collect()}
+    assert got == {3: (3, 5, "A", 74, 2), 10: (3, 5, "A", 73, 2), 17: (3, 5, "A", 10, 1)}
