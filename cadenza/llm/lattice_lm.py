@@ -2,9 +2,12 @@
 
 The pieces of an existing subword vocabulary weight every way to cut a word; a forward recursion in log space sums
 them to the word's probability. The vocabulary's own scores give the first weights, and expected counts over the
-distinct training words fit them to the corpus. A word of the training texts also counts as one piece, with its
-discounted frequency; what the discount frees goes to the cuts into smaller pieces. Texts reuse their words, so
-each text's probabilities move from these towards its own frequencies (a Dirichlet prior of ``OWN`` tokens).
+distinct training words fit them to the corpus. Each training word is a further piece of the lattice, an arc over the
+whole word weighted by its discounted frequency; what the discount frees weights the cuts into smaller pieces. A text's
+score is the sum over all its segmentations.
+
+Texts also reuse their words. A second score, ``adapted_score``, therefore moves each text's probabilities from these
+towards its own frequencies (a Dirichlet prior of ``OWN`` tokens).
 
 No piece runs across words, so distinct words are worked out once. Counts of all words stay in Spark.
 """
@@ -131,8 +134,8 @@ def recursion(scores: np.ndarray, starts: np.ndarray, ends: np.ndarray, backward
     return sums
 
 
-def word_scores(words: list[bytes], lattice: Lattice, weights: np.ndarray) -> np.ndarray:
-    """Log-probability of each word, summed over its segmentations."""
+def word_scores(words: list[bytes], lattice: Lattice, weights: np.ndarray, whole: np.ndarray | None = None) -> np.ndarray:
+    """Log-probability of each word, summed over its segmentations. ``whole``: log-weights of the words as one piece."""
     result = np.zeros(len(words))
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     for at in range(0, len(order), 20_000):
@@ -140,7 +143,7 @@ def word_scores(words: list[bytes], lattice: Lattice, weights: np.ndarray) -> np
         found, starts, ends = lattice.arcs([words[i] for i in part])
         scores = np.where(found >= 0, weights[found], -np.inf)
         result[part] = recursion(scores, starts, ends)[ends + np.arange(len(part))]
-    return result
+    return result if whole is None else np.logaddexp(result, whole)
 
 
 def expected_counts(words: list[bytes], lattice: Lattice, weights: np.ndarray) -> np.ndarray:
@@ -200,8 +203,8 @@ def score_texts(docs: DataFrame, vocabulary: str, parts: int = 5, part: int = 1,
     """Score every text by a model learned from those whose id is not in the held-out fold.
 
     Returns per document: id, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens that training
-    texts hold), ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequencies) and ``score``
-    (log10 probability by the lattice model). ``vocabulary`` is the path of a sentencepiece file, read here.
+    texts hold), ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequencies), ``score`` (log10
+    probability, summed over all segmentations) and ``adapted_score`` (the same, adapted to the text's own words). ``vocabulary`` is the path of a sentencepiece file, read here.
     A null text counts as empty and has only its end; repeated rows are scored each; without training texts the
     vocabulary's own weights score.
     """
@@ -218,26 +221,31 @@ def score_texts(docs: DataFrame, vocabulary: str, parts: int = 5, part: int = 1,
     freed = discount * kinds + 1
     # At most 1 / HEAD_SHARE words reach this count, whatever the size of the corpus.
     head = {bytes(r.word): r.n for r in words.where(F.col("n") > max(int(tokens * HEAD_SHARE), 1)).toLocalIterator()}
-    spelled = np.exp(word_scores([b" " + w for w in head], Lattice(pieces.pieces), pieces.weights))
-    common = {w: (float(np.log10(n + 0.5)) - bottom, OWN * (n - discount + freed * p) / (tokens + 1))
-              for (w, n), p in zip(head.items(), spelled.tolist(), strict=True)}
-    end = OWN * (texts + freed * float(np.exp(pieces.weights[-1]))) / (tokens + 1)
+    # Log-weight of every cut into smaller pieces, and those of whole words relative to it.
+    cutting = log(freed / (tokens + 1))
+    whole = np.log((np.fromiter(head.values(), np.float64, len(head)) - discount) / freed)
+    summed = cutting + word_scores([b" " + w for w in head], Lattice(pieces.pieces), pieces.weights, whole)
+    common = {w: (float(np.log10(n + 0.5)) - bottom, p / log(10), OWN * float(np.exp(p)))
+              for (w, n), p in zip(head.items(), summed.tolist(), strict=True)}
+    end = log((texts + freed * float(np.exp(pieces.weights[-1]))) / (tokens + 1))
     shared = rows.sparkSession.sparkContext.broadcast((pieces, common))
 
     def start():
         common = shared.value[1]
 
         def compute(texts):
-            columns = [[], [], [], []]
+            columns = [[], [], [], [], []]
             for text in texts:
                 split = text.lower().split()
-                known, base, score = 0, 0.0, lgamma(OWN) - lgamma(OWN + len(split) + 1) + log(end)
+                known, base, score = 0, 0.0, end / log(10)
+                adapted = lgamma(OWN) - lgamma(OWN + len(split) + 1) + log(OWN) + end
                 for word, n in Counter(split).items():
                     if found := common.get(word):
                         known += n
                         base += n * found[0]
-                        score += log(found[1]) if n == 1 else lgamma(found[1] + n) - lgamma(found[1])
-                for column, value in zip(columns, (len(split) + 1, known, base, score / log(10)), strict=True):
+                        score += n * found[1]
+                        adapted += log(found[2]) if n == 1 else lgamma(found[2] + n) - lgamma(found[2])
+                for column, value in zip(columns, (len(split) + 1, known, base, score, adapted / log(10)), strict=True):
                     column.append(value)
             return columns
 
@@ -262,22 +270,24 @@ def score_texts(docs: DataFrame, vocabulary: str, parts: int = 5, part: int = 1,
             ], ["id", "text_hash", "word", "times", "spelled", "copies"])
 
     hashed = rows.select("id", F.xxhash64("text").alias("text_hash"), "text")
-    scored = map_texts(hashed, ["id", "text_hash"], "text", "n_tokens long, n_common long, common_base double, common_score double", start)
+    scored = map_texts(hashed, ["id", "text_hash"], "text", "n_tokens long, n_common long, common_base double, common_score double, common_adapted double", start)
     kind = rows.schema["id"].dataType.simpleString()
     uses = hashed.mapInArrow(rare, f"id {kind}, text_hash long, word binary, times long, spelled double, copies long")
     n = F.coalesce("n", F.lit(0))
-    # Long words are less likely than the smallest number, so weights are added as logarithms.
-    seen, cut = F.log(n - F.lit(discount)), F.col("spelled") + log(freed)
-    both = F.greatest(seen, cut) + F.log1p(F.exp(-F.abs(seen - cut)))
-    weight = F.when(n > discount, both).otherwise(cut) + log(OWN / (tokens + 1))
+    # The arc over a whole word is added here to the sum over its cuts. Long words are less likely than the smallest number,
+    # so this is done with logarithms.
+    arc, cut = F.log((n - F.lit(discount)) / freed), F.col("spelled")
+    both = F.greatest(arc, cut) + F.log1p(F.exp(-F.abs(arc - cut)))
+    weight = F.when(n > discount, both).otherwise(cut) + cutting + log(OWN)
     repeats = F.col("weight") / log(10) + F.when(F.col("times") == 1, 0.0).otherwise(
         F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("times") - 1), F.lit(0.0), lambda total, i: total + F.log10(i + F.exp("weight"))))
     rated = uses.join(words, "word", "left").select(
         "id", "text_hash", "copies", F.when(n > 0, F.col("times")).otherwise(0).alias("known"),
-        (F.col("times") * (F.log10(n + 0.5) - bottom)).alias("base"), weight.alias("weight"), "times").withColumn("score", repeats)
+        (F.col("times") * (F.log10(n + 0.5) - bottom)).alias("base"), weight.alias("weight"), "times").withColumns(
+        {"score": F.col("times") * (F.col("weight") - log(OWN)) / log(10), "adapted": repeats})
     # Rows that repeat an id and text add up here, so their sums are divided by their number.
     mean = lambda name: (F.sum(name) / F.sum("copies")).alias(f"rare_{name}")
-    rest = rated.groupBy(F.col("id").alias("rare_id"), F.col("text_hash").alias("rare_hash")).agg(*map(mean, ("known", "base", "score")))
+    rest = rated.groupBy(F.col("id").alias("rare_id"), F.col("text_hash").alias("rare_hash")).agg(*map(mean, ("known", "base", "score", "adapted")))
     joined = scored.join(rest, scored["id"].eqNullSafe(rest["rare_id"]) & (scored["text_hash"] == rest["rare_hash"]), "left")
     ended = float(np.log10(texts + 0.5)) - bottom
     rare_part = lambda name: F.coalesce(f"rare_{name}", F.lit(0.0))
@@ -285,4 +295,5 @@ def score_texts(docs: DataFrame, vocabulary: str, parts: int = 5, part: int = 1,
         F.col("id").alias(id_col), in_fold("id", parts, part).alias("held_out"), "n_tokens",
         (F.col("n_common") + F.round(rare_part("known")).cast("long") + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (F.col("common_base") + rare_part("base") + ended).alias("base_score"),
-        (F.col("common_score") + rare_part("score")).alias("score"))
+        (F.col("common_score") + rare_part("score")).alias("score"),
+        (F.col("common_adapted") + rare_part("adapted")).alias("adapted_score"))
