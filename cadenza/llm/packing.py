@@ -127,13 +127,20 @@ def rarest_tokens(ids: np.ndarray) -> bytes:
     return np.unique(ids)[: -RAREST - 1 : -1].astype(">u4").tobytes()
 
 
-def bm25_weights(ids: np.ndarray, statistics: Statistics) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens of a document that under half of all documents hold, and their BM25 weights."""
-    tokens, times = np.unique(ids, return_counts=True)
-    telling = statistics.rarity[tokens] > 0
-    tokens, times = tokens[telling], times[telling]
-    damped = times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / statistics.mean_length))
-    return tokens, statistics.rarity[tokens] * damped
+def bm25_postings(documents: list[np.ndarray], statistics: Statistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, token and BM25 weight for each distinct token of each document, in this order.
+
+    Tokens that half of all documents hold, or more, tell nothing and are left out.
+    """
+    sizes = np.fromiter(map(len, documents), np.int64, len(documents))
+    span, telling = len(statistics.rarity), statistics.rarity > 0
+    keys = np.concatenate([ids[telling[ids]] + np.int64(i * span) for i, ids in enumerate(documents)])
+    keys.sort()
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    times = np.diff(first, append=len(keys))
+    owner, token = np.divmod(keys[first], span)
+    damped = times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[owner] / statistics.mean_length))
+    return owner, token, statistics.rarity[token] * damped
 
 
 def arrange(documents: list[np.ndarray], statistics: Statistics, window: int) -> list[tuple[int, int, int, int, int]]:
@@ -141,17 +148,16 @@ def arrange(documents: list[np.ndarray], statistics: Statistics, window: int) ->
 
     Sequences are full but for the last tokens of the shard, which make sequences of powers of two.
     """
-    weighted = [bm25_weights(ids, statistics) for ids in documents]
-    owner = np.repeat(np.arange(len(documents)), [len(t) for t, _ in weighted])
-    token, weight = (np.concatenate(x) for x in zip(*weighted, strict=True))
-    order = np.argsort(token, kind="stable")
-    token, owner, weight = token[order], owner[order], weight[order]
-    unused = np.ones(len(documents), dtype=bool)
+    owner, held, weight = bm25_postings(documents, statistics)
+    bounds = np.searchsorted(owner, np.arange(len(documents) + 1)).tolist()
+    order = np.argsort(held, kind="stable")
+    token, owner, weight = held[order], owner[order], weight[order]
+    unused, waiting, indexed = np.ones(len(documents), dtype=bool), len(documents) - 1, len(documents)
     left = int(sum(map(len, documents)))
     pieces, sequence, offset, room = [], 0, 0, 0
     document, start = 0, 0
     unused[0] = False
-    neighbours = iter(())
+    scores = None
     while True:
         if not room:
             room, offset = window if left >= window else 1 << left.bit_length() - 1, 0
@@ -162,21 +168,23 @@ def arrange(documents: list[np.ndarray], statistics: Statistics, window: int) ->
             return pieces
         if not room:
             sequence += 1
-            neighbours = None
+            scores = None
         if start < len(documents[document]):
             continue
-        if neighbours is None or (found := next(neighbours, None)) is None:
+        if scores is None:
             # The document just placed asks the index for unused neighbours.
-            asked = weighted[document][0]
+            if waiting < indexed * 7 // 8:  # used documents leave the index from time to time
+                kept, indexed = unused[owner], waiting
+                token, owner, weight = token[kept], owner[kept], weight[kept]
+            asked = held[bounds[document] : bounds[document + 1]]
             low, high = np.searchsorted(token, asked), np.searchsorted(token, asked, side="right")
             sizes = high - low
             at = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            scores = np.bincount(owner[at], weight[at], len(documents))
-            free = np.flatnonzero(unused)
-            neighbours = iter(free[np.argsort(-scores[free], kind="stable")].tolist())
-            found = next(neighbours)
-        document, start = found, 0
+            scores = np.where(unused, np.bincount(owner[at], weight[at], len(documents)), -1.0)
+        document, start = int(scores.argmax()), 0
+        scores[document] = -1.0
         unused[document] = False
+        waiting -= 1
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
