@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog
+from cadenza.session import job_output_dir
+from cadenza.sources.catalog_store import path_exists
 
 
 @dataclass(frozen=True)
@@ -34,28 +36,35 @@ def _checks(cat: Catalog) -> list[tuple[str, DataFrame, str, DataFrame, str]]:
 def catalog_orphans(cat: Catalog) -> OrphanCheck:
     """Per check, rows whose reference is absent and the distinct missing ids.
 
-    Rows are first counted per referenced id (combined map-side), and only the distinct ids meet the
-    parent table, so an id referenced by a large share of the rows never reaches one task whole.
+    Rows are counted per referenced id together with the parent's ids (combined map-side), so an id referenced by a large
+    share of the rows never reaches one task whole. The missing ids are stored, so that Spark knows their size before they
+    meet the rows again: a few are broadcast, and the rows need neither a shuffle nor a sort. A check without missing ids
+    doesn't read its rows again.
     Failing rows go to ``quarantine`` for a side table; the report has one row per check, zeros included.
     """
     spark = cat.song.sparkSession
-    names = [c[0] for c in _checks(cat)]
-    counts, bad = [], []
-    for name, child, fk, parent, pk in _checks(cat):
-        per_id = child.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
-        missing = per_id.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
-        counts.append(missing.select(F.lit(name).alias("check_name"), F.col("_rows"), F.col(fk).alias("bad_id")))
-        rows = child.join(missing.select(fk), fk, "left_semi")
-        bad.append(rows.select(F.lit(name).alias("check_name"), F.col(fk).alias("bad_id"),
-                               F.to_json(F.struct(*child.columns)).alias("row")))
-    quarantine = reduce(DataFrame.unionByName, bad)
-    totals = reduce(DataFrame.unionByName, counts).groupBy("check_name").agg(
-        F.sum("_rows").alias("bad_rows"), F.count(F.lit(1)).alias("bad_ids"))
-    all_checks = spark.createDataFrame([(n,) for n in names], "check_name string")
-    report = all_checks.join(totals, "check_name", "left").select(
-        "check_name", F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
-        F.coalesce("bad_ids", F.lit(0)).cast("long").alias("bad_ids"))
-    return OrphanCheck(report, quarantine)
+    checks = _checks(cat)
+    counts = []
+    for name, child, fk, parent, pk in checks:
+        ids = child.select(F.col(fk).alias("bad_id"), F.lit(1).alias("_row")).unionByName(
+            parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias("bad_id"), F.lit(0).alias("_row")))
+        missing = ids.groupBy("bad_id").agg(F.sum("_row").alias("_rows"), F.min("_row").alias("_least")).where("_least = 1")
+        counts.append(missing.select(F.lit(name).alias("check_name"), "_rows", "bad_id"))
+    stored = job_output_dir(spark, "missing-ids")
+    reduce(DataFrame.unionByName, counts).write.partitionBy("check_name").parquet(stored)
+    schema = "_rows long, bad_id long"
+    missing = {name: spark.read.schema(schema).parquet(f"{stored}/check_name={name}") for name, *_ in checks
+               if path_exists(spark, f"{stored}/check_name={name}")}
+    bad, totals = [spark.createDataFrame([], "check_name string, bad_id long, row string")], []
+    for name, child, fk, *_ in checks:
+        if name in missing:
+            rows = child.join(missing[name].select(F.col("bad_id").alias(fk)), fk, "left_semi")
+            bad.append(rows.select(F.lit(name).alias("check_name"), F.col(fk).alias("bad_id"),
+                                   F.to_json(F.struct(*child.columns)).alias("row")))
+        ids = missing.get(name, spark.createDataFrame([], schema))
+        totals.append(ids.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("bad_rows"), F.count(F.lit(1)).alias("bad_ids"))
+                      .select(F.lit(name).alias("check_name"), "bad_rows", "bad_ids"))
+    return OrphanCheck(reduce(DataFrame.unionByName, totals), reduce(DataFrame.unionByName, bad))
 
 
 CATALOG_ORPHANS_SQL = """

@@ -2,7 +2,9 @@
 
 import pytest
 
+from cadenza.operators import quality
 from cadenza.plans import backfill_jobs, ingest_jobs, reports, resolve_jobs, snapshot_jobs
+from tests.catalog_builder import make_catalog
 
 PLANNED = {
     "top_recordings": reports.top_recordings,
@@ -45,6 +47,25 @@ def test_top_n_is_limited_before_the_shuffle(spark, tiny, name):
     assert "WindowGroupLimit" in plan_text(PLANNED[name](spark, tiny))
 
 
+def test_rows_with_missing_references_are_found_without_a_sort(spark):
+    """A few missing ids are broadcast, however large the tables that they are missing from."""
+    cat = make_catalog(spark, recording=[(i, 1, None) for i in range(3000)], song=[(1, None, "Air", None)],
+                       popularity_measure=[(i, 1 if i else 9, None, i, i) for i in range(3001)])
+    settings = {key: spark.conf.get(key) for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for key in settings:
+            spark.conf.set(key, "20000")
+        check = quality.catalog_orphans(cat)
+        assert "SortMergeJoin" not in plan_text(check.quarantine)
+        assert {(r.check_name, r.bad_id) for r in check.quarantine.collect()} == {
+            ("popularity_measure.recording_id", 3000), ("popularity_measure.pop_measure_type_id", 9)}
+        assert {r.check_name: (r.bad_rows, r.bad_ids) for r in check.report.collect() if r.bad_rows} == {
+            "popularity_measure.recording_id": (1, 1), "popularity_measure.pop_measure_type_id": (1, 1)}
+    finally:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, tiny):
     text = plan_text(reports.top_recordings(spark, tiny))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in text
