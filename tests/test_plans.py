@@ -85,3 +85,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert results[0] == results[3] and results[1] == results[4] and results[2] == results[5]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@pytest.mark.parametrize("job", [reports.weekly_listening_growth])
+def test_sorted_rows_are_spread_over_all_tasks(spark, tiny, job):
+    """Small compressed partitions may hold many rows, so these shuffles keep their number of partitions."""
+    assert "REPARTITION_BY_NUM" in plan_text(job(spark, tiny))
