@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cadenza.catalog import Catalog
 from cadenza.functions.names import name_key
-from cadenza.session import cut_lineage
+from cadenza.session import cut_lineage, spread
 
 
 def plain_words(name: Column) -> Column:
@@ -48,10 +48,10 @@ def _shortened(form: Column) -> Column:
 
 def one_edit_apart(forms: DataFrame) -> DataFrame:
     """Pairs ``form``, ``other_form`` of one ``kind`` that differ by one inserted, deleted or replaced character."""
-    index = forms.select("kind", "form", F.explode(_shortened(F.col("form"))).alias("_cut"))
+    index = spread(forms.select("kind", "form", F.explode(_shortened(F.col("form"))).alias("_cut")), "kind", "_cut")
     other = index.withColumnRenamed("form", "other_form")
     return (
-        index.join(other, ["kind", "_cut"])
+        index.join(other.hint("merge"), ["kind", "_cut"])  # its size is that of all strings, not of the forms
         .where((F.col("form") < F.col("other_form")) & (F.levenshtein("form", "other_form", 1) == 1))
         .select("kind", "form", "other_form").distinct()
     )

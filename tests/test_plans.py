@@ -87,7 +87,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-@pytest.mark.parametrize("job", [reports.weekly_listening_growth])
+@pytest.mark.parametrize("job", [reports.weekly_listening_growth, resolve_jobs.name_merge_review])
 def test_sorted_rows_are_spread_over_all_tasks(spark, tiny, job):
     """Small compressed partitions may hold many rows, so these shuffles keep their number of partitions."""
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, tiny))
