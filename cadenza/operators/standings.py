@@ -9,6 +9,7 @@ from cadenza.catalog import Catalog
 from cadenza.functions.running import total_before
 from cadenza.operators.rankings import rounded_mean
 from cadenza.operators.trends import current_popularity
+from cadenza.session import spread
 
 # Measure types in the order of their columns, and the service that each belongs to. last.fm has two.
 STANDINGS = {1: "deezer_rank", 2: "spotify_popularity", 3: "lastfm_playcount", 4: "lastfm_listeners", 5: "tidal_popularity"}
@@ -48,24 +49,32 @@ def cross_service_standing(cat: Catalog) -> DataFrame:
     )
 
 
-def monthly_composer_chart(cat: Catalog, minimum_songs: int = 1) -> DataFrame:
-    """Composers with more than ``minimum_songs`` measured songs, ranked by month and measure by their rounded mean.
+def monthly_means(cat: Catalog) -> DataFrame:
+    """Rounded mean and number of measured songs of each composer by month and measure.
 
-    ``previous_position`` is the place in the calendar month directly before, null if the composer had none. Readings are
-    summed by recording and month before they meet the catalog.
+    Readings are summed by recording and month before they meet the catalog.
     """
     month = F.trunc(F.col("date").cast("date"), "month").alias("month")
     sums = cat.popularity_measure.where(F.col("date").isNotNull()).groupBy("recording_id", "pop_measure_type_id", month).agg(
         F.sum(F.col("value").cast("decimal(38,0)")).alias("_sum"), F.count("value").alias("_cnt"))
-    ranked = (
-        sums.join(cat.recording.select("recording_id", "song_id"), "recording_id")
-        .join(cat.song.select("song_id", "composer_id"), "song_id")
-        .join(cat.composer.select("composer_id", "composer_name"), "composer_id")
-        .groupBy("month", "pop_measure_type_id", "composer_id", "composer_name")
-        .agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"), F.count_distinct("song_id").alias("num_songs"))
+    works = cat.recording.select("recording_id", "song_id").join(cat.song.select("song_id", "composer_id"), "song_id").join(
+        cat.composer.select("composer_id"), "composer_id", "left_semi")
+    by_song = spread(sums, "recording_id").join(works, "recording_id").groupBy("month", "pop_measure_type_id", "composer_id", "song_id").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
+    return (
+        by_song.groupBy("month", "pop_measure_type_id", "composer_id")
+        .agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"), F.count(F.lit(1)).alias("num_songs"))
+        .join(cat.composer.select("composer_id", "composer_name").distinct(), "composer_id")
         .withColumn("avg_popularity", rounded_mean())
-        .where(F.col("num_songs") > minimum_songs)
     )
+
+
+def monthly_composer_chart(cat: Catalog, minimum_songs: int = 1) -> DataFrame:
+    """Composers with more than ``minimum_songs`` measured songs, ranked by month and measure by their rounded mean.
+
+    ``previous_position`` is the place in the calendar month directly before, null if the composer had none.
+    """
+    ranked = monthly_means(cat).where(F.col("num_songs") > minimum_songs)
     order = [F.col("avg_popularity").desc_nulls_last(), F.col("composer_id")]
     placed = total_before(ranked, ["month", "pop_measure_type_id"], order, F.lit(1), "_above").withColumn(
         "position", (F.col("_above") + 1).cast("int"))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from cadenza.operators import quality
+from cadenza.catalog import load_catalog
+from cadenza.operators import quality, standings
 from cadenza.plans import backfill_jobs, ingest_jobs, reports, resolve_jobs, snapshot_jobs
 from tests.catalog_builder import make_catalog
 
@@ -87,7 +88,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-@pytest.mark.parametrize("job", [reports.weekly_listening_growth, resolve_jobs.name_merge_review])
+def monthly_means(spark, root):
+    return standings.monthly_means(load_catalog(spark, root))
+
+
+@pytest.mark.parametrize("job", [reports.weekly_listening_growth, resolve_jobs.name_merge_review, monthly_means])
 def test_sorted_rows_are_spread_over_all_tasks(spark, tiny, job):
     """Small compressed partitions may hold many rows, so these shuffles keep their number of partitions."""
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, tiny))
