@@ -74,11 +74,13 @@ def name_merge_review(cat: Catalog) -> DataFrame:
 
 
 def with_rarest(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name``: the member of the array ``column`` that the fewest distinct arrays hold."""
-    members = df.select(column).distinct().select(column, F.explode(column).alias(name))
+    """Add ``name``, the member of the array ``column`` that the fewest distinct arrays hold, and ``telling_<name>s``, those of
+    its members that are the rarest one of any array. Only by these can another array be found in it."""
+    members = cut_lineage(spread(df.select(column), column).distinct().select(column, F.explode(column).alias(name)))
     counts = members.groupBy(name).agg(F.count(F.lit(1)).alias("_n"))
-    rarest = members.join(counts, name).groupBy(column).agg(F.min(F.struct("_n", name)).getField(name).alias(name))
-    return df.join(rarest, column)
+    rarest = cut_lineage(members.join(counts, name).groupBy(column).agg(F.min(F.struct("_n", name)).getField(name).alias(name)))
+    telling = members.join(rarest.select(name).distinct(), name, "left_semi").groupBy(column).agg(F.collect_list(name).alias(f"telling_{name}s"))
+    return df.join(rarest.join(telling, column), column)
 
 
 def titles_and_performers(cat: Catalog) -> DataFrame:
@@ -107,13 +109,12 @@ def recording_match_review(cat: Catalog) -> DataFrame:
     recordings = cut_lineage(titles_and_performers(cat))
     kind = ["title_id", "words", "performers"]
     kinds = cut_lineage(with_rarest(with_rarest(recordings.select(kind).distinct(), "words", "word"), "performers", "performer"))
-    inner = kinds.select(*kind, "word", "performer")
-    outer = kinds.select(*(F.col(c).alias(f"other_{c}") for c in (*kind, "performer")))
-    each_word = outer.withColumn("word", F.explode("other_words"))
+    inner = kinds.select(*kind, "word", "performer", "telling_performers")
+    outer = kinds.select(*(F.col(c).alias(f"other_{c}") for c in (*kind, "performer", "telling_performers")), F.explode("telling_words").alias("word"))
     # Either the performers of the contained title are part of the others, or there are more of them.
-    fewer = inner.join(each_word.withColumn("performer", F.explode("other_performers")), ["word", "performer"]).where(
+    fewer = inner.drop("telling_performers").join(outer.withColumn("performer", F.explode("other_telling_performers")), ["word", "performer"]).where(
         F.size(F.array_except("performers", "other_performers")) == 0)
-    more = inner.withColumn("other_performer", F.explode("performers")).join(each_word, ["word", "other_performer"]).where(
+    more = inner.withColumn("other_performer", F.explode("telling_performers")).join(outer.drop("other_telling_performers"), ["word", "other_performer"]).where(
         (F.size("performers") > F.size("other_performers")) & (F.size(F.array_except("other_performers", "performers")) == 0))
     columns = [*kind, *(f"other_{c}" for c in kind)]
     alike = fewer.select(columns).unionByName(more.select(columns)).where(

@@ -171,3 +171,10 @@ def test_growth_is_spread_over_the_time_between_readings(spark):
     got = {r.week.day: (r.pop_measure_type_id, r.composer_id, r.composer_name, round(r.growth, 6), r.recordings)
            for r in growth.weekly_listening_growth(cat).collect()}
     assert got == {3: (3, 5, "A", 74, 2), 10: (3, 5, "A", 73, 2), 17: (3, 5, "A", 10, 1)}
+
+
+def test_only_telling_words_are_looked_up(spark):
+    """Words that are the rarest of no title find nothing, so titles aren't indexed under them."""
+    titles = spark.createDataFrame([(["air", "in", "d"],), (["air", "in", "d", "live"],), (["gavotte", "in"],)], "words array<string>")
+    got = {" ".join(r.words): (r.word, set(r.telling_words)) for r in review.with_rarest(titles, "words", "word").collect()}
+    assert got == {"air in d": ("air", {"air"}), "air in d live": ("live", {"air", "live"}), "gavotte in": ("gavotte", {"gavotte"})}
