@@ -84,7 +84,10 @@ def snapshot_store_compaction(spark: SparkSession, root: str, store: str | None
     store = store or job_output_dir(spark, "compacted-store")
     _, landed, worklist = _inputs(spark, root)
     top_id = keep_fact(spark, root, store).top_id
-    lookups = cut_lineage(snapshots.parsed_lookups(landed))
+    parsed = snapshots.parsed_lookups(landed)
+    parts = job_output_dir(spark, "parsed-lookups")  # by service, as each run reads those of one several times
+    parsed.write.partitionBy("source_id").parquet(parts)
+    lookups = spark.read.schema(parsed.schema).parquet(parts).select(parsed.columns)
     for source_id in snapshots.LOOKUP_KIND:
         payload_stream.append_run(spark, store, _next_run(spark, store), lookups.filter(F.col("source_id") == source_id), worklist, top_id)
     snapshot_store.compact(spark, store)

@@ -216,7 +216,12 @@ def compact(spark: SparkSession, store: str, file_bytes: int = FILE_BYTES) -> St
 
 def day_report(spark: SparkSession, store: str) -> DataFrame:
     """Per calendar day of the store: rows, those without a value, distinct recordings, and the files that hold them."""
-    rows = read_fact(spark, store).select("pop_date", "value", "recording_id", F.col("_metadata.file_path").alias("file"))
-    return rows.groupBy("pop_date").agg(
-        F.count(F.lit(1)).alias("measurements"), F.count_if(F.col("value").isNull()).alias("empty_values"),
-        F.count_distinct("recording_id").alias("recordings"), F.count_distinct("file").alias("files"))
+    fact = read_fact(spark, store)
+    # Two small sets of groups: counting two kinds of distinct values at once would copy every row for each of them.
+    recordings = fact.groupBy("pop_date", "recording_id").agg(
+        F.count(F.lit(1)).alias("measurements"), F.count_if(F.col("value").isNull()).alias("empty_values")).select(
+        "pop_date", "measurements", "empty_values", F.col("recording_id").isNotNull().cast("long").alias("recordings"), F.lit(0).alias("files"))
+    files = fact.select("pop_date", F.col("_metadata.file_path").alias("file")).distinct().select(
+        "pop_date", *(F.lit(0).alias(c) for c in ("measurements", "empty_values", "recordings")), F.lit(1).alias("files"))
+    return recordings.unionByName(files).groupBy("pop_date").agg(
+        *(F.sum(c).alias(c) for c in ("measurements", "empty_values", "recordings", "files")))

@@ -110,3 +110,13 @@ def test_totals_take_readings_in_any_order(spark, scratch):
     whole = snapshot_store.totals_of(snapshot_store.read_fact(spark, scratch)).collect()
     assert snapshot_store.read_totals(spark, scratch).collect() == whole
     assert (whole[0].readings, whole[0].valued, whole[0].first_value, whole[0].last_value) == (7, 5, None, 90)
+
+
+def test_the_day_report_does_not_copy_its_rows(spark, scratch):
+    """Distinct recordings and files are counted apart; together, Spark copies each row for either count."""
+    snapshot_store.write_run(spark, scratch, "a", facts(spark, (1, 0, 5), (2, 0, None), (3, 1, 5), (4, None, 5)))
+    snapshot_store.write_run(spark, scratch, "b", facts(spark, (5, 0, 5)))
+    report = snapshot_store.day_report(spark, scratch)
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    day = MONDAY.date()
+    assert {tuple(r) for r in report.collect()} == {(day, 3, 1, 1, 2), (day + dt.timedelta(days=1), 1, 0, 1, 1), (None, 1, 0, 1, 1)}
