@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.sources.payloads import DEEZER, LASTFM, SPOTIFY, TIDAL, latest_per_key, parsed, usable
+from cadenza.session import cut_lineage
+from cadenza.sources.payloads import DEEZER, LASTFM, SPOTIFY, TIDAL, latest_per_key, parse_body, parsed, usable
 
 STAGED_COLUMNS = ["source_id", "source_song_id", "title", "composer_name", "performers", "recorded_date",
                   "date_precision"]
@@ -91,7 +92,7 @@ def playlist_track_ids(landed: DataFrame, playlists: DataFrame) -> DataFrame:
 
 def _spotify_track_rows(landed: DataFrame) -> DataFrame:
     """Usable Spotify track lookups (repeats included; callers keep one per id)."""
-    return usable(parsed(landed, SPOTIFY, "track"))
+    return parsed(landed, SPOTIFY, "track").filter(F.col("problem").isNull())
 
 
 def _parsable(df: DataFrame) -> DataFrame:
@@ -127,14 +128,16 @@ def release_date_parse(landed: DataFrame) -> DataFrame:
         parse_release_date(value, precision).alias("recorded_date"))
 
 
-def spotify_staging(landed: DataFrame, keyword: str = PLAYLIST_KEYWORD) -> tuple[DataFrame, DataFrame]:
+def spotify_staging(landed: DataFrame, keyword: str = PLAYLIST_KEYWORD, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
     """(staged, rejects): one staged track per chosen id with a usable lookup; tracks without artists
-    go to rejects with reason 'no_artists'."""
+    go to rejects with reason 'no_artists'. With ``checkpoint`` the lookups are found once for both."""
     ids = playlist_track_ids(landed, playlist_filter(landed, keyword))
     # Keep only lookups of chosen tracks before picking the latest one per track.
-    wanted = _spotify_track_rows(landed).filter(F.col("problem").isNull()).join(
+    wanted = _spotify_track_rows(landed).join(
         ids.withColumnRenamed("track_id", "request_key"), "request_key", "left_semi")
     found = latest_per_key(wanted, SPOTIFY, "track")
+    if checkpoint:
+        found = cut_lineage(found.drop("doc")).withColumn("doc", parse_body(SPOTIFY, "track"))
     names = split_artist_names(F.col("doc.artists"))
     with_names = found.withColumn("_names", names)
     staged = with_names.filter(F.size("_names") > 0).select(*_staged(
@@ -170,7 +173,7 @@ def deezer_chart_tracks(landed: DataFrame) -> DataFrame:
 
 def _deezer_track_rows(landed: DataFrame) -> DataFrame:
     """Usable Deezer track lookups (repeats included; callers keep one per id)."""
-    return usable(parsed(landed, DEEZER, "track"))
+    return parsed(landed, DEEZER, "track").filter(F.col("problem").isNull())
 
 
 def performer_split(landed: DataFrame) -> DataFrame:
@@ -185,7 +188,7 @@ def deezer_tracks(landed: DataFrame) -> DataFrame:
     """One staged track per chart or album occurrence whose track lookup is usable."""
     ids = deezer_chart_tracks(landed).select(F.col("track_id").cast("string").alias("request_key"))
     # Keep only lookups of listed tracks before picking the latest one per track.
-    lookups = latest_per_key(_deezer_track_rows(landed).filter(F.col("problem").isNull()).join(
+    lookups = latest_per_key(_deezer_track_rows(landed).join(
         ids.distinct(), "request_key", "left_semi"), DEEZER, "track")
     credit = F.col("doc.artist.name")
     return ids.join(lookups, "request_key").select(*_staged(
@@ -215,17 +218,16 @@ def tidal_tracks(landed: DataFrame) -> DataFrame:
         parse_day(F.col("_t.album.release_date")), F.lit("day")))
 
 
-def staged_tracks(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged, rejects) over all four services."""
-    spotify, rejects = spotify_staging(landed)
+def staged_tracks(landed: DataFrame, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(staged, rejects) over all four services. With ``checkpoint`` the payloads are parsed once, however often both are read."""
+    spotify, rejects = spotify_staging(landed, checkpoint=checkpoint)
     staged = spotify.unionByName(deezer_tracks(landed)).unionByName(lastfm_tracks(landed)).unionByName(tidal_tracks(landed))
-    return staged, rejects
+    return cut_lineage(staged) if checkpoint else staged, rejects
 
 
-def ingest_counts(landed: DataFrame) -> DataFrame:
+def ingest_counts(staged: DataFrame, rejects: DataFrame) -> DataFrame:
     """Staged and rejected tracks per service."""
-    staged, rejects = staged_tracks(landed)
-    spark = landed.sparkSession
+    spark = staged.sparkSession
     services = spark.createDataFrame([(s,) for s in (DEEZER, SPOTIFY, LASTFM, TIDAL)], "source_id long")
     s = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("staged"))
     r = rejects.groupBy("source_id").agg(F.count(F.lit(1)).alias("rejected"))

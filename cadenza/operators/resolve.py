@@ -171,9 +171,10 @@ def dedupe_recordings_mapping(cat: Catalog) -> DataFrame:
     without pairing every two sets of a song: each set is joined only to the sets holding its rarest
     performer, since every superset must hold that performer.
     """
-    sets = recording_performer_sets(cat)
+    sets = cut_lineage(recording_performer_sets(cat))
     distinct_sets = sets.groupBy("song_id", "performer_ids").agg(F.min("recording_id").alias("rep_id")).withColumn(
         "set_size", F.size("performer_ids"))
+    distinct_sets = cut_lineage(distinct_sets)  # three branches below read it
     index = distinct_sets.select("song_id", "performer_ids", "rep_id", "set_size",
                                  F.explode("performer_ids").alias("performer_id"))
     frequency = index.groupBy("song_id", "performer_id").agg(F.count(F.lit(1)).alias("_freq"))
@@ -211,6 +212,12 @@ def apply_recording_merge(cat: Catalog, mapping: DataFrame) -> Catalog:
     )
 
 
+def repoint_measurements(fact: DataFrame, *mappings: DataFrame) -> DataFrame:
+    """Measurements after recording merges in turn. The mappings are joined into one, so that the fact is joined once."""
+    maps = [m.select(F.lit("recording").alias("kind"), F.col("recording_id").alias("old_id"), "keep_id") for m in mappings]
+    return _repoint(fact, "recording_id", reduce(compose_merge_maps, maps), "old_id")
+
+
 def merged_measurement_counts(fact: DataFrame, mapping: DataFrame) -> DataFrame:
     """Measurements per surviving recording. They are counted first, so the mapping meets a row for each recording."""
     counts = fact.groupBy("recording_id").agg(F.count(F.lit(1)).alias("measurements"))

@@ -120,9 +120,9 @@ def tidal_catalog_ingest(spark: SparkSession, root: str, catalog_root: str | Non
 def ingest_all(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame, DataFrame]:
     """The four service loads shredded together: (grown catalog, per-service counts, rejects)."""
     landed = _landed(spark, root)
-    staged, rejects = ingest.staged_tracks(landed)
+    staged, rejects = ingest.staged_tracks(landed, checkpoint=True)
     result = shred.catalog_shred(_seeded(load_catalog(spark, root)), staged)
-    return result.catalog, ingest.ingest_counts(landed), rejects
+    return result.catalog, ingest.ingest_counts(staged, rejects), rejects
 
 
 def catalog_ingest_all(spark: SparkSession, root: str, catalog_root: str | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def catalog_refresh(spark: SparkSession, root: str, catalog_root: str | None = N
     first = resolve.dedupe_catalog(cat)
     filled, metrics = backfill.composer_backfill(first.catalog, load_input(spark, root, "search_results"))
     second = resolve.dedupe_catalog(filled.catalog)
-    catalog_store.write_catalog(second.catalog, catalog_root,
+    measurements = resolve.repoint_measurements(cat.popularity_measure, first.mappings["recording"], second.mappings["recording"])
+    catalog_store.write_catalog(second.catalog.replace(popularity_measure=measurements), catalog_root,
                                 extra={"ingest_rejects": rejects, "backfill_applied": filled.applied})
     ingest_rows = counts.select(F.lit("ingest").alias("step"),
                                 F.concat(F.lit("source_"), F.col("source_id").cast("string"), F.lit("_staged")).alias("item"),

@@ -94,12 +94,11 @@ def write_catalog(cat: Catalog, root: str, extra: dict[str, DataFrame] | None =
         df = getattr(cat, name)
         target = f"{path}/{name}"
         if name == "popularity_measure":
-            # Range partitioning on the day gives each task a contiguous run of days, so a task writes a few day
-            # folders instead of one file per day it happens to hold. The id splits days of a busy recording.
+            # A day's rows go to one task, so a task writes a few day folders instead of one file per day it happens to
+            # hold; adaptive execution splits large days. Ranges would need a sample, so all of the fact's joins twice.
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
             fact = fact_columns(df).withColumn("pop_date", F.to_date("date"))
-            fact.repartitionByRange(n, "pop_date", "recording_id", "popularity_measure_id").write.mode("errorifexists").partitionBy(
-                "pop_date").parquet(target)
+            fact.hint("rebalance", n, F.col("pop_date")).write.mode("errorifexists").partitionBy("pop_date").parquet(target)
         else:
             df.write.mode("errorifexists").parquet(target)
     for name, df in (extra or {}).items():

@@ -9,6 +9,8 @@ object ('unparsable': empty, truncated, an array or a scalar), carries a top-lev
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,16 +63,26 @@ def parse_body(source_id: int, kind: str) -> Column:
 PAGES = ("user_playlists", "playlist_items", "playlist_tracks", "tag_page", "album", "chart")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once for a row, and only if it is asked for.
+
+    Spark works out a value that a filter names more than once before the filter's other conditions, so for every row of the table.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _is_one_object() -> Column:
     """Whether the body is one JSON object and nothing else.
 
     The parser ignores what follows the first complete value. So the body goes into a list, before an object with a
     number that no body can foresee, and both must come back. Members of the body aren't read.
     """
-    end = F.xxhash64("body")
-    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(', {"end": '), end.cast("string"), F.lit("}]")),
-                         T.ArrayType(_s(("end", L))), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((F.size(listed) == 2) & listed[0].isNotNull() & (listed[1]["end"] == end), F.lit(False))
+    def both(end: Column) -> Column:
+        listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(', {"end": '), end.cast("string"), F.lit("}]")),
+                             T.ArrayType(_s(("end", L))), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+        return _once(listed, lambda x: (F.size(x) == 2) & x[0].isNotNull() & (x[1]["end"] == end))
+
+    return F.coalesce(_once(F.xxhash64("body"), both), F.lit(False))
 
 
 def _has_error() -> Column:
@@ -81,15 +93,15 @@ def _has_error() -> Column:
 
 
 def _is_empty_page() -> Column:
-    kind, env = F.col("kind"), F.from_json(F.col("body"), ENVELOPE)
+    kind = F.col("kind")
 
     def empty(c: Column) -> Column:
         return F.coalesce(F.size(c) == 0, F.lit(True))
 
-    return (
+    return _once(F.from_json(F.col("body"), ENVELOPE), lambda env: (
         F.when(kind == "tag_page", empty(env["tracks"]["track"])).when(kind == "album", empty(env["tracks"]["data"]))
         .when(kind == "chart", empty(env["tracks"]["data"]) & empty(env["albums"]["data"])).otherwise(empty(env["items"]))
-    )
+    ))
 
 
 def problem() -> Column:
@@ -114,7 +126,7 @@ def parsed(landed: DataFrame, source_id: int, kind: str) -> DataFrame:
 
 def usable(df: DataFrame) -> DataFrame:
     """Rows whose body is a JSON object without an error member (empty pages included)."""
-    return df.filter(F.col("problem").isNull() | (F.col("problem") == "empty"))
+    return df.filter(F.coalesce("problem", F.lit("empty")) == "empty")
 
 
 def latest_per_key(df: DataFrame, source_id: int, kind: str, key: str = "request_key") -> DataFrame:

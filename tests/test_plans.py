@@ -48,6 +48,16 @@ def test_top_n_is_limited_before_the_shuffle(spark, tiny, name):
     assert "WindowGroupLimit" in plan_text(PLANNED[name](spark, tiny))
 
 
+def test_a_filter_judges_a_payload_once(spark, tiny):
+    """A condition that names a parsed body more than once has the bodies of all other kinds parsed too."""
+    assert plan_text(ingest_jobs.playlist_filter(spark, tiny)).count('{"end": ') == 1
+
+
+def test_ingest_reports_do_not_read_the_payloads_again(spark, tiny):
+    _, counts, rejects = ingest_jobs.ingest_all(spark, tiny)
+    assert "FileScan" not in plan_text(counts) and "FileScan" not in plan_text(rejects)
+
+
 def test_rows_with_missing_references_are_found_without_a_sort(spark):
     """A few missing ids are broadcast, however large the tables that they are missing from."""
     cat = make_catalog(spark, recording=[(i, 1, None) for i in range(3000)], song=[(1, None, "Air", None)],

@@ -80,3 +80,11 @@ def test_chain_preserves_measurements_creates_no_orphans_and_is_idempotent(spark
     for stage in ("composer", "performer", "song", "recording"):
         assert second.mappings[stage].count() == 0, stage
     assert merged.recording_source.count() == merged.recording_source.distinct().count()
+
+
+def test_measurements_follow_two_merges_in_one_join(spark):
+    fact = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 4), (5, None)], "popularity_measure_id long, recording_id long")
+    first = spark.createDataFrame([(1, 2, 9)], "recording_id long, keep_id long, song_id long")
+    second = spark.createDataFrame([(2, 3, 9)], "recording_id long, keep_id long, song_id long")
+    moved = resolve.repoint_measurements(fact, first, second)
+    assert sorted(map(tuple, moved.collect())) == [(1, 3), (2, 3), (3, 3), (4, 4), (5, None)]
