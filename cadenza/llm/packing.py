@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
+import unicodedata
 from functools import lru_cache
-from itertools import pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -33,8 +31,8 @@ from cadenza.session import cut_lineage
 SHARD_TOKENS = 2_000_000  # of a shard on average; tasks hold one shard each
 RAREST = 8  # tokens of a document that place it among the others
 K1, B = 1.2, 0.75  # how BM25 damps repeated tokens and long documents
-# A word of Latin letters and the punctuation after it, without apostrophes, which may belong to a word.
-PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!#-&(-/:;=?@\[-`{-~]*)")
+ODD, SPACE, SIGN, DIGIT, LETTER = range(5)  # kinds of characters
+KINDS = {"L": LETTER, "N": DIGIT, "P": SIGN, "S": SIGN}  # by the first letter of their Unicode category
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -46,63 +44,100 @@ class Statistics(NamedTuple):
     mean_length: float
 
 
-def word_tokenizer(spec: str):
-    """A function from words to their token ids on end, and an array that tells the ids that end a word.
+@lru_cache(maxsize=1)
+def character_kinds(odd: str) -> tuple[np.ndarray, np.ndarray]:
+    """Kind and lower case of each UTF-16 unit.
 
-    Merging by rank needs no more than the vocabulary if its pairs are numbered in order of merging. A zero byte
-    takes the place of the end mark ``</w>``; words can't hold one.
+    Only characters that mean the same beside any others have a kind: not those that join with the one before, change
+    in normal form or have several letters in lower case, halves of a pair, nor those of ``odd``.
     """
-    model, byte = json.loads(spec)["model"], byte_alphabet()
+    kinds, lower = np.full(1 << 16, ODD, dtype=np.uint8), np.arange(1 << 16, dtype="<u2")
+    for number, c in enumerate(map(chr, range(1 << 16))):
+        kind, small = KINDS.get(unicodedata.category(c)[0]), c.lower()
+        if kind and len(small) == 1 and unicodedata.is_normalized("NFC", c) and not 0x1100 <= number < 0x1200:
+            kinds[number], lower[number] = kind, ord(small)
+    kinds[np.frombuffer(odd.encode("utf-16-le"), dtype="<u2")] = ODD
+    kinds[[ord(c) for c in " \t\n\v\f\r"]] = SPACE
+    return kinds, lower
+
+
+def word_encoding(spec: dict) -> Encoding:
+    """The merges of a tokenizer for text whose words each end in a space; a line feed is the token after the last.
+
+    Merging by rank needs no more than the vocabulary if its pairs are numbered in order of merging. The space takes
+    the place of the end mark ``</w>``; words can't hold one.
+    """
+    model, byte = spec["model"], byte_alphabet()
     vocabulary = model["vocab"]
     made = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
     if model.get("end_of_word_suffix") != "</w>" or made != sorted(made):
         raise ValueError("the tokenizer must mark word ends with </w> and number its pairs in order of merging")
-    ends, ranks = np.zeros(max(vocabulary.values()) + 1, dtype=bool), {}
+    ranks = {}
     for token, number in vocabulary.items():
         letters = token.removesuffix("</w>")
-        if all(c in byte for c in letters):
-            ends[number] = letters != token
-            ranks[bytes(byte[c] for c in letters) + b"\0" * int(ends[number])] = number
-    encoding = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
-    return lambda words: encoding.encode_to_numpy("\0".join([*words, ""])), ends
+        if all(byte.get(c, 32) != 32 for c in letters):
+            ranks[bytes(byte[c] for c in letters) + b" " * (letters != token)] = number
+    return Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={"\n": max(vocabulary.values()) + 1})
 
 
-@lru_cache(maxsize=1)  # a worker process keeps what it has looked up for its next tasks
+@lru_cache(maxsize=1)  # a worker process keeps the tokenizer for its next tasks
 def text_tokenizer(spec: str, end_id: int):
     """A function from texts to arrays of token ids, each ended by ``end_id``, in the smallest unsigned type.
 
-    The tokenizer must drop white space and case and part letters from ASCII punctuation, so that the parts of a
-    text between spaces, and plain words with their punctuation, can be looked up one by one.
+    The tokenizer must drop white space and case and split texts into runs of letters, single digits and runs of other
+    signs. Parts of a text between spaces that hold an apostrophe, the start of a special token or a character
+    without a kind are left to the tokenizer's own library.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_str(spec), {}
-    encode_words, ends_word = word_tokenizer(spec)
+    tokenizer, rules = Tokenizer.from_str(spec), json.loads(spec)
+    words, known = word_encoding(rules), {}
+    kinds, lower = character_kinds("".join(["'", *(t["content"][0] for t in rules.get("added_tokens") or [])]))
     kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
     end = np.array([end_id], dtype=kind).tobytes()
 
-    def learn(parts: set[str]) -> None:
-        new = list(parts.difference(known))
-        for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[part] = array(kind.char, found.ids).tobytes()
-
-    def learn_words(words: set[str]) -> None:
-        new = list(words.difference(known))
-        found = encode_words(new)
-        data, ends = found.astype(kind).tobytes(), ((np.flatnonzero(ends_word[found]) + 1) * kind.itemsize).tolist()
-        known.update(zip(new, (data[a:b] for a, b in pairwise([0, *ends])), strict=True))
+    def learn(parts: list[bytes]) -> None:
+        if len(known) > 400_000:
+            known.clear()
+        new = list(set(parts).difference(known))
+        found = tokenizer.encode_batch_fast([part.decode("utf-16-le") for part in new], add_special_tokens=False)
+        known.update({part: np.array(x.ids, dtype=kind).tobytes() for part, x in zip(new, found, strict=True)})
+
+    def encode_some(texts: list[bytes]) -> list[np.ndarray]:
+        """All texts go through the merges as one string; the ids of odd parts are put in afterwards."""
+        coded = [t.decode("utf-8", "replace").encode("utf-16-le") for t in texts]
+        ends = np.cumsum([len(t) // 2 + 1 for t in coded]) - 1
+        units = np.frombuffer(b"\n\0".join([*coded, b""]), dtype="<u2")
+        found = kinds[units]
+        # Each character and the space that may follow it; a line feed stands for the end of a text or an odd part.
+        line, kept = np.full((len(units), 2), 32, dtype="<u2"), np.zeros((len(units), 2), dtype=bool)
+        line[:, 0], kept[:, 0] = lower[units], found != SPACE
+        kept[:-1, 1] = kept[:-1, 0] & ((found[:-1] != found[1:]) | (found[:-1] == DIGIT))
+        spaces = np.flatnonzero(found == SPACE)
+        after = np.unique(np.searchsorted(spaces, np.flatnonzero(found == ODD)))
+        starts, stops = np.append(-1, spaces)[after] + 1, spaces[after]
+        parts = []
+        for a, b in zip(starts.tolist(), stops.tolist(), strict=True):
+            parts.append(units[a:b].tobytes())
+            kept[a:b] = False
+        marks = np.concatenate([ends, starts])
+        line[marks, 0], kept[marks, 0] = 10, True
+        ids = words.encode_to_numpy(line[kept].tobytes().decode("utf-16-le"), allowed_special="all")
+        learn(parts)
+        fill = [*[end] * len(texts), *map(known.__getitem__, parts)]
+        data, done, text, result = ids.astype(kind).tobytes(), 0, [], []
+        cuts = np.flatnonzero(ids == words.max_token_value) * kind.itemsize
+        for at, mark in zip(cuts.tolist(), np.argsort(marks).tolist(), strict=True):
+            text += data[done:at], fill[mark]
+            done = at + kind.itemsize
+            if mark < len(texts):
+                result.append(np.frombuffer(b"".join(text), dtype=kind))
+                text = []
+        return result
 
     def encode(texts: list[bytes]) -> list[np.ndarray]:
-        if len(known) > 800_000:
-            known.clear()
-        split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(known)
-        plain = {part: (m[1].lower(), m[2]) for part in new if (m := PLAIN.fullmatch(part))}
-        learn_words({word for word, _ in plain.values()})
-        learn({signs for _, signs in plain.values()} | new.difference(plain))
-        known.update({part: known[word] + known[signs] for part, (word, signs) in plain.items()})
-        return [np.frombuffer(b"".join(map(known.__getitem__, parts)) + end, dtype=kind) for parts in split]
+        return [ids for at in range(0, len(texts), 100) for ids in encode_some(texts[at : at + 100])]
 
     return encode
 
@@ -124,7 +159,8 @@ def with_token_counts(docs: DataFrame, tokenizer: str, end_id: int, name: str, t
 
 def rarest_tokens(ids: np.ndarray) -> bytes:
     """The highest distinct ids, falling, as bytes that sort like them."""
-    return np.unique(ids)[: -RAREST - 1 : -1].astype(">u4").tobytes()
+    ids = np.sort(ids, kind="stable")  # the fastest for short numbers
+    return ids[np.append(ids[1:] != ids[:-1], True)][: -RAREST - 1 : -1].astype(">u4").tobytes()
 
 
 def bm25_postings(documents: list[np.ndarray], statistics: Statistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -46,6 +47,33 @@ def test_texts_have_the_ids_of_the_tokenizer_library():
         assert found.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
+def test_every_character_has_the_ids_of_the_tokenizer_library():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    characters = [chr(i) for i in range(0x10400) if not 0xD800 <= i < 0xE000]
+    texts = [*(f"a{c}B{c}{c}1 {c} .{c}, É{c}" for c in characters), "a<|endoftext|> <|ENDOFTEXT|> <b>", "it's 'tis don't! 're"]
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encode = packing.text_tokenizer(file.read(), 2)
+    expected = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for text, found, ids in zip(texts, encode([t.encode() for t in texts]), expected, strict=True):
+        assert found.tolist() == [*ids.ids, 2], repr(text)
+
+
+def test_words_never_seen_before_take_little_time():
+    rng, tokenizer = random.Random(1), Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encode = packing.text_tokenizer(file.read(), 2)
+
+    def seconds(run):
+        texts = [" ".join("".join(rng.choices("adeinorst", k=9)) for _ in range(500)) for _ in range(100)]
+        start = time.process_time()
+        run(texts)
+        return time.process_time() - start
+
+    own = min(seconds(lambda texts: encode([t.encode() for t in texts])) for _ in range(5))
+    library = min(seconds(lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)) for _ in range(5))
+    assert own < library / 2
+
+
 def test_neighbours_share_words():
     statistics = packing.Statistics(np.ones(100), 10.0)
     near, far = np.arange(10, 20), np.arange(50, 60)
